@@ -160,3 +160,142 @@ def rolling_stats(spark, base):
 
 def rolling_stats_session(spark, base):
     return rolling_ops.rolling_stats_session(_ticks(spark, base))
+
+
+# ---- tick messages ------------------------------------------------------------
+
+def decode_ticks(spark, base):
+    from bourse.operators.decode import decode_ticks as op
+    return op(_t(spark, base, "tick_feed"))
+
+
+def quarantine_tick_messages(spark, base):
+    from bourse.operators.decode import quarantine_tick_messages as op
+    return op(_t(spark, base, "tick_feed"))
+
+
+def publish_ticks(spark, base):
+    """Encode stored ticks as keyed messages, write them to a message sink in the
+    shared folder and return what was written."""
+    from bourse.plans.jobs import publish_ticks_job
+    from bourse.session import fresh_dir
+    sink = fresh_dir(spark, "tick-messages")
+    publish_ticks_job(spark, _t(spark, base, "tick_archive"), sink)
+    return spark.read.parquet(sink).select("seq", "key", "value")
+
+
+# ---- vendor quotes ------------------------------------------------------------
+
+YEAR = 2026  # year of the vendor quote times in these tables
+
+
+def extract_quotes(spark, base):
+    from bourse.operators.quotes import extract_quotes as op
+    return op(_t(spark, base, "quote_payloads"))
+
+
+def normalize_quote_times(spark, base):
+    from bourse.operators.quotes import normalize_quote_times as op
+    return op(_t(spark, base, "quote_payloads"), YEAR)
+
+
+def explode_quote_batches(spark, base):
+    from bourse.operators.quotes import explode_quote_batches as op
+    return op(_t(spark, base, "quote_batches")).select("batch_id", "pos", "symbol", "code", "price")
+
+
+def latest_vendor_quotes(spark, base):
+    from bourse.operators.quotes import latest_vendor_quotes as op
+    return op(_t(spark, base, "quote_payloads"), YEAR)
+
+
+def payload_quality_report(spark, base):
+    from bourse.operators.quotes import payload_quality_report as op
+    return op(_t(spark, base, "quote_payloads"), YEAR)
+
+
+def tick_producer_job(spark, base):
+    from bourse.plans.jobs import tick_producer_job as job
+    from bourse.session import fresh_dir
+    sink, quarantine = fresh_dir(spark, "quote-messages"), fresh_dir(spark, "quote-quarantine")
+    job(spark, _t(spark, base, "quote_payloads"), sink, quarantine, YEAR)
+    return spark.read.parquet(sink).select("fetch_id", "key", "value")
+
+
+def batch_tick_producer_job(spark, base):
+    from bourse.plans.jobs import batch_tick_producer_job as job
+    from bourse.session import fresh_dir
+    sink, quarantine = fresh_dir(spark, "batch-messages"), fresh_dir(spark, "batch-quarantine")
+    job(spark, _t(spark, base, "quote_batches"), sink, quarantine)
+    return spark.read.parquet(sink).select("batch_id", "pos", "key", "value")
+
+
+# ---- daily history documents -------------------------------------------------
+
+def flatten_daily_json(spark, base):
+    from bourse.operators.history import flatten_daily_json as op
+    return op(_t(spark, base, "daily_series_docs"))
+
+
+def daily_history_import_job(spark, base):
+    from bourse.plans.jobs import daily_history_import_job as job
+    from bourse.session import fresh_dir
+    bars, quarantine = fresh_dir(spark, "history-bars"), fresh_dir(spark, "history-quarantine")
+    return job(spark, _t(spark, base, "daily_series_docs"), bars, quarantine)
+
+
+def history_growth_report(spark, base):
+    from bourse.operators.history import import_daily_history
+    bars = import_daily_history(_t(spark, base, "daily_series_docs"))
+    return growth_ops.growth_report(bars, clean=False)
+
+
+def history_reconcile(spark, base):
+    from bourse.operators.history import import_daily_history
+    hist = import_daily_history(_t(spark, base, "daily_series_docs"))
+    return growth_ops.history_reconcile(_t(spark, base, "daily_bars"), hist)
+
+
+# ---- quote statistics table -----------------------------------------------------
+
+CHART_SYMBOL = "ZQX"  # the symbol the chart queries show for these tables
+
+
+def _writes(spark, base):
+    return _t(spark, base, "stat_writes")
+
+
+def _stats(spark, base):
+    from bourse.operators.statistics import latest_writes
+    return latest_writes(_writes(spark, base))
+
+
+def stats_upsert_job(spark, base):
+    from bourse.plans.jobs import stats_upsert_job as job
+    from bourse.session import fresh_dir
+    return job(spark, _writes(spark, base), fresh_dir(spark, "quote-stats"), reset=True)
+
+
+def price_trace(spark, base):
+    from bourse.operators.statistics import price_trace as op
+    return op(_stats(spark, base), CHART_SYMBOL)
+
+
+def change_trace(spark, base):
+    from bourse.operators.statistics import change_trace as op
+    return op(_stats(spark, base), CHART_SYMBOL)
+
+
+def quote_board(spark, base):
+    from bourse.operators.statistics import quote_board as op
+    return op(_stats(spark, base))
+
+
+def latest_quote_per_symbol(spark, base):
+    from bourse.operators.statistics import latest_quote_per_symbol as op
+    return op(_stats(spark, base))
+
+
+def validate_stat_writes(spark, base):
+    from bourse.operators.statistics import validate_stat_writes as op
+    return op(_writes(spark, base))
