@@ -52,3 +52,25 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` does.
+
+    Only jobs that run Python on executors need it. The package is zipped once
+    per session into the shared folder and added with ``addPyFile``; an
+    installation that already provides the package on every node can skip it.
+    """
+    if spark.conf.get("bourse.shipped", "false") == "true":
+        return
+    import shutil
+
+    import bourse
+
+    pkg_dir = os.path.dirname(os.path.abspath(bourse.__file__))
+    out = fresh_dir(spark, "pyfiles")
+    local = out if "://" not in out else tempfile.mkdtemp(prefix="bourse-zip-")
+    archive = shutil.make_archive(os.path.join(local, "bourse"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="bourse")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("bourse.shipped", "true")

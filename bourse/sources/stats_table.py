@@ -20,6 +20,8 @@ from bourse.session import fresh_dir
 
 TABLE_COLUMNS = [*STAT_COLUMNS, "write_id"]
 PARTITION = "date"
+TABLE_SCHEMA = ("symbol string, time timestamp, open double, min double, max double, close double, "
+                "mean double, per double, write_id bigint, date date")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,16 +40,14 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
     """The stored table without its bookkeeping columns."""
-    return spark.read.parquet(path).select(*STAT_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*STAT_COLUMNS)
 
 
 def create_stats_table(spark: SparkSession, path: str) -> None:
     """Create an empty table with the right schema if none exists."""
     if _exists(spark, path):
         return
-    empty = spark.createDataFrame([], "symbol string, time timestamp, open double, min double, "
-                                      "max double, close double, mean double, per double, "
-                                      "write_id bigint, date date")
+    empty = spark.createDataFrame([], TABLE_SCHEMA)
     empty.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
@@ -61,13 +61,13 @@ def upsert_stats(spark: SparkSession, writes: DataFrame, path: str, reset: bool
         return
     new = latest_writes(writes).withColumn(PARTITION, F.to_date("time"))
     touched = new.select(PARTITION).distinct()
-    old = spark.read.parquet(path).join(touched, PARTITION, "left_semi")
+    old = spark.read.schema(TABLE_SCHEMA).parquet(path).join(touched, PARTITION, "left_semi")
     merged = latest_writes(old.select(*TABLE_COLUMNS).unionByName(new.select(*TABLE_COLUMNS)))
     merged = merged.withColumn(PARTITION, F.to_date("time"))
     stage = fresh_dir(spark, "stats-stage")
     (merged.select(*TABLE_COLUMNS, PARTITION).repartition(PARTITION)
      .write.mode("overwrite").partitionBy(PARTITION).parquet(stage))
-    (spark.read.parquet(stage).select(*TABLE_COLUMNS, PARTITION)
+    (spark.read.schema(TABLE_SCHEMA).parquet(stage).select(*TABLE_COLUMNS, PARTITION)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     _remove_own(spark, stage)
