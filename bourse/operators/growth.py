@@ -207,3 +207,20 @@ ranked AS (
 )
 SELECT time, direction, CAST(rank AS INTEGER) AS rank, symbol, growth FROM ranked WHERE rank <= 5
 """
+
+# DuckDB reference for the growth report over stand-in event ticks.
+EVENTS_GROWTH_REPORT_SQL = """
+WITH t AS (SELECT upper(event_type) AS symbol, value AS price, ts, event_id AS seq FROM events
+           WHERE value > 0 AND ts IS NOT NULL AND event_type IS NOT NULL),
+b AS (SELECT symbol, CAST(ts AS DATE) AS time, last(price ORDER BY ts, seq, price) AS close
+      FROM t WHERE isodow(CAST(ts AS DATE)) < 6 AND CAST(ts AS DATE) <> DATE '2024-01-15'
+      GROUP BY symbol, CAST(ts AS DATE)),
+g AS (SELECT c.symbol, c.time, c.close, c.close / NULLIF(p.close, 0) - 1 AS g
+      FROM b c LEFT JOIN b p ON p.symbol = c.symbol
+       AND p.time = CASE WHEN isodow(c.time) = 1 THEN c.time - 3 ELSE c.time - 1 END)
+SELECT symbol, time, CASE WHEN abs(g) < 1 THEN g END AS growth, close,
+       CASE WHEN abs(g) < 1 AND g > 0 THEN 'rgba(23,170,23,0.7)' ELSE 'rgba(170,23,23,0.7)' END AS color
+FROM g
+"""
+
+PRICE_SERIES_SQL = "SELECT symbol, time, close AS price FROM daily_bars"

@@ -85,3 +85,22 @@ def import_daily_history(docs: DataFrame, **keys) -> DataFrame:
 def unusable_documents(docs: DataFrame, **keys) -> DataFrame:
     """``doc_id, reason`` of documents the import cannot use."""
     return parse_documents(docs, **keys).where(F.col("reason").isNotNull()).select("doc_id", "reason")
+
+
+# DuckDB reference for flatten_daily_json, using DuckDB's JSON functions.
+FLATTEN_DAILY_JSON_SQL = r"""
+WITH d AS (SELECT doc_id, fetched_at, body FROM daily_series_docs WHERE json_valid(body)),
+u AS (SELECT doc_id, fetched_at, body->>'$."Meta Data"."2. Symbol"' AS symbol, body->'$."Time Series (Daily)"' AS series
+      FROM d
+      WHERE json_type(body) = 'OBJECT' AND json_type(body, '$."Meta Data"') = 'OBJECT'
+        AND json_type(body, '$."Meta Data"."2. Symbol"') = 'VARCHAR'
+        AND json_type(body, '$."Time Series (Daily)"') = 'OBJECT'),
+k AS (SELECT doc_id, fetched_at, symbol, series, unnest(json_keys(series)) AS name FROM u)
+SELECT doc_id, symbol, TRY_CAST(name AS DATE) AS time,
+       TRY_CAST(json_extract_string(series, '$."' || name || '"."1. open"') AS DOUBLE) AS open,
+       TRY_CAST(json_extract_string(series, '$."' || name || '"."2. high"') AS DOUBLE) AS high,
+       TRY_CAST(json_extract_string(series, '$."' || name || '"."3. low"') AS DOUBLE) AS low,
+       TRY_CAST(json_extract_string(series, '$."' || name || '"."4. close"') AS DOUBLE) AS close,
+       TRY_CAST(json_extract_string(series, '$."' || name || '"."5. volume"') AS BIGINT) AS volume
+FROM k WHERE regexp_matches(name, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(name AS DATE) IS NOT NULL
+"""

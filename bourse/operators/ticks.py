@@ -91,3 +91,35 @@ def price_series(bars: DataFrame, field: str = "close", time_col: str = "time")
     if field not in ("open", "high", "low", "close"):
         raise ValueError(f"field must be open, high, low or close, not {field!r}")
     return bars.select("symbol", time_col, F.col(field).cast("double").alias("price"))
+
+
+DEDUPE_TICKS_SQL = """
+SELECT DISTINCT ON (seq) seq, symbol, price, ts, received_at FROM tick_archive
+"""
+
+MERGE_TICKS_SQL = "SELECT symbol, price, ts, seq FROM tick_archive"
+
+FLAG_MARKET_SESSION_SQL = """
+SELECT symbol, ts, seq,
+       CAST(timezone('America/New_York', ts) AS TIME) BETWEEN TIME '09:30:00' AND TIME '16:00:00' AS in_session
+FROM tick_archive
+"""
+
+# 2026-03-18 10:15 New York is 14:15 UTC.
+FRESH_TICKS_SQL = """
+SELECT symbol, price, ts, seq FROM tick_archive
+WHERE ts <= TIMESTAMPTZ '2026-03-18 14:15:00+00'
+  AND epoch(TIMESTAMPTZ '2026-03-18 14:15:00+00') - epoch(ts) <= 1200
+"""
+
+WITH_EXCHANGE_TIME_SQL = """
+SELECT symbol, ts, seq, timezone('America/New_York', ts) AS local_ts,
+       CAST(hour(timezone('America/New_York', ts)) AS INTEGER) AS local_hour,
+       hour(timezone('America/New_York', ts)) || ':' || minute(timezone('America/New_York', ts)) AS clock
+FROM tick_archive
+"""
+
+WITH_TIME_KEYS_SQL = """
+SELECT symbol, ts, seq, date_trunc('minute', ts) AS minute, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS epoch_s
+FROM tick_archive
+"""
