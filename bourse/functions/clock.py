@@ -34,13 +34,17 @@ def hhmm_micros(text: str) -> int:
 
 
 def exchange_wall(ts, tz: str = EXCHANGE_TZ) -> Column:
-    """Instant -> exchange wall-clock ``timestamp_ntz`` (daylight saving by date)."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(ts).cast("timestamp_ntz"))
+    """Instant -> exchange wall-clock ``timestamp_ntz`` (daylight saving by date).
+
+    ``from_utc_timestamp`` shifts by the zone's offset with cached zone rules;
+    it is an order of magnitude cheaper per row than ``convert_timezone``.
+    """
+    return F.from_utc_timestamp(_col(ts), tz).cast("timestamp_ntz")
 
 
 def wall_to_instant(wall, tz: str = EXCHANGE_TZ) -> Column:
     """Exchange wall-clock ``timestamp_ntz`` -> instant."""
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(wall)).cast("timestamp")
+    return F.to_utc_timestamp(_col(wall).cast("timestamp"), tz)
 
 
 def wall_micros(wall) -> Column:

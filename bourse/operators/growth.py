@@ -76,18 +76,28 @@ def conflicting_bar_keys(bars: DataFrame) -> DataFrame:
 def pair_with_previous_day(bars: DataFrame) -> DataFrame:
     """``symbol, time, close, base_close`` where ``base_close`` is the close on the
     previous business day, if that weekday row exists. ``bars`` must have unique
-    ``(symbol, time)``."""
-    cur = bars.select("symbol", "time", "close")
+    ``(symbol, time)``.
+
+    Instead of a self-join, each weekday bar is emitted twice: as itself at its
+    own day, and as a base at its next business day. One aggregation per
+    ``(symbol, day)`` then meets every bar with its base. That is one scan and
+    one shuffle, keyed by day so no symbol lands in a single task. A weekend
+    bar emits no base and, since no business day follows into a weekend, gets
+    none.
+    """
     weekday = ~is_weekend("time")
-    base = bars.where(weekday).select(
-        F.col("symbol").alias("b_symbol"), F.col("time").alias("b_time"),
-        F.col("close").alias("base_close"))
-    probe = cur.withColumn("_prev", F.when(weekday, prev_business_day("time")))
-    joined = probe.join(
-        base,
-        (probe["symbol"] == base["b_symbol"]) & (probe["_prev"] == base["b_time"]),
-        "left")
-    return joined.select("symbol", "time", "close", "base_close")
+    entries = F.array(
+        F.struct(F.col("time").alias("day"), F.lit(True).alias("own"), F.col("close").alias("close")),
+        F.when(weekday, F.struct(next_business_day("time").alias("day"), F.lit(False).alias("own"),
+                                 F.col("close").alias("close"))),
+    )
+    e = bars.select("symbol", F.explode(entries).alias("e")).where(F.col("e").isNotNull())
+    own = F.col("e.own")
+    paired = e.groupBy("symbol", F.col("e.day").alias("time")).agg(
+        F.max(own.cast("int")).alias("has_own"),
+        F.max(F.when(own, F.col("e.close"))).alias("close"),
+        F.max(F.when(~own, F.col("e.close"))).alias("base_close"))
+    return paired.where(F.col("has_own") == 1).select("symbol", "time", "close", "base_close")
 
 
 def growth_ratio(close, base_close) -> Column:

@@ -70,9 +70,11 @@ def sliding_from_partials(partials: DataFrame, length: int = 20, step: int = 1,
     e = e.withColumn("T", _shift_minutes(F.col("m"), F.col("k")))
     if step > 1:
         e = e.where(F.pmod(F.unix_micros("T") / F.lit(MICROS_PER_MINUTE), F.lit(step)) == 0)
-    if keep is not None:
-        e = e.where(keep(F.col("T")))
     merged = e.groupBy("symbol", "T").agg(*merge_aggs(price_ties))
+    if keep is not None:
+        # A test on the window end commutes with grouping by it; applied after
+        # the merge it runs once per window rather than once per copy.
+        merged = merged.where(keep(F.col("T")))
     return merged.select("symbol", F.col("T").alias("time"), *finish_summary())
 
 
@@ -138,15 +140,8 @@ def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
         F.col("g0") <= F.col("g1"))
     grid = grid.select("symbol", "anchor_day",
                        F.explode(F.sequence("g0", "g1", one_min)).alias("T"))
-    nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(
-        PARTIAL_COLUMNS,
-        ["decimal(38,0)", "double", "decimal(38,0)", "double", "double", "double",
-         "decimal(38,8)", "long"])]
-    grid_rows = grid.select("symbol", "anchor_day", "T", F.lit(1).alias("is_grid"), *nulls)
-    part_rows = tagged.select("symbol", "anchor_day", F.col("m").alias("T"),
-                              F.lit(0).alias("is_grid"), *PARTIAL_COLUMNS)
-    both = part_rows.unionByName(grid_rows)
-    w = (Window.partitionBy("symbol", "anchor_day").orderBy("T", "is_grid")
+    # Running aggregate over the night's partials only (few rows per group)...
+    w = (Window.partitionBy("symbol", "anchor_day").orderBy("T")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if price_ties:
         o = F.min(F.struct(F.col("open_key").alias("k"), F.col("open").alias("p"))).over(w)
@@ -155,12 +150,24 @@ def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
     else:
         ends = [F.min_by("open", "open_key").over(w).alias("open"),
                 F.max_by("close", "close_key").over(w).alias("close")]
-    running = both.select(
-        "symbol", "T", "is_grid", *ends,
+    cumulative = tagged.withColumnRenamed("m", "T").select(
+        "symbol", "anchor_day", "T", *ends,
         F.min("min").over(w).alias("min"), F.max("max").over(w).alias("max"),
         F.sum("total").over(w).alias("total"), F.sum("n").over(w).alias("n"))
-    outside = running.where(F.col("is_grid") == 1).select(
-        "symbol", F.col("T").alias("time"), *finish_summary())
+    # Finish the summary where the running state changes, not on every grid minute.
+    state = F.struct(*finish_summary())
+    cum_rows = cumulative.select("symbol", "anchor_day", "T", F.lit(0).alias("is_grid"),
+                                 state.alias("s"))
+    # ...then each grid minute takes the latest running state at or before it.
+    grid_rows = grid.select("symbol", "anchor_day", "T", F.lit(1).alias("is_grid"),
+                            F.lit(None).cast(cum_rows.schema["s"].dataType).alias("s"))
+    w2 = (Window.partitionBy("symbol", "anchor_day").orderBy("T", "is_grid")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = cum_rows.unionByName(grid_rows)
+    carried = both.select("symbol", "T", "is_grid", F.last("s", ignorenulls=True).over(w2).alias("s"))
+    running = carried.where(F.col("is_grid") == 1).select("symbol", "T", "is_grid", "s.*")
+    outside = running.select("symbol", F.col("T").alias("time"),
+                             "open", "min", "max", "close", "mean", "per")
     return inside.unionByName(outside)
 
 

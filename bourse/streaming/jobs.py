@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.clock import exchange_date
-from bourse.functions.ticks import finish_summary, partial_aggs
+from bourse.functions.ticks import finish_summary, merge_aggs, partial_aggs
 from bourse.operators.decode import decoded_fields
 from bourse.operators.ticks import TICK_COLUMNS
 from bourse.session import EXCHANGE_TZ
@@ -124,10 +124,19 @@ def stream_minute_bars(messages: DataFrame, sink: str, checkpoint: str, lateness
 def rolling_stats_stream(ticks: DataFrame, length: str = "20 minutes", step: str = "1 minute",
                          lateness: str = "1 minute") -> DataFrame:
     """Quote summaries over windows ``[T - length, T)`` sliding by ``step``,
-    appended once the watermark passes ``T``."""
+    appended once the watermark passes ``T``.
+
+    Two chained stateful aggregations: ticks fold into one-minute partials,
+    and each finished partial (stamped with ``window_time``, the last instant
+    of its minute) is merged into the sliding windows it belongs to. State
+    then grows with active symbol-minutes rather than with ticks, which keeps
+    a symbol with a very high tick rate cheap.
+    """
     t = ticks.where(F.col("price").isNotNull()).withWatermark("ts", lateness)
-    part = t.groupBy("symbol", F.window("ts", length, step).alias("w")).agg(*partial_aggs())
-    return part.select("symbol", F.col("w.end").alias("time"), *finish_summary())
+    minutes = t.groupBy("symbol", F.window("ts", "1 minute").alias("w")).agg(*partial_aggs())
+    part = minutes.groupBy("symbol", F.window(F.window_time("w"), length, step).alias("w2")).agg(
+        *merge_aggs())
+    return part.select("symbol", F.col("w2.end").alias("time"), *finish_summary())
 
 
 def stream_rolling_stats(ticks: DataFrame, sink: str, checkpoint: str, length: str = "20 minutes",

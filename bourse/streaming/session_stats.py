@@ -11,11 +11,13 @@ State per symbol (``applyInPandasWithState``, grouped by symbol): minute
 partials for the last ``length`` minutes and any minutes ahead of the
 watermark, one running off-session accumulator, and the last minute emitted.
 Its size does not grow with the number of ticks or with the length of the
-night.
+night. Grouping by symbol is safe against a hot symbol because the state
+holds per-minute partials, not ticks.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 import warnings
 from datetime import datetime, timezone
@@ -32,7 +34,10 @@ from bourse.functions.ticks import SUM_SCALE
 from bourse.session import EXCHANGE_TZ, ship_package
 
 MINUTE_US = 60_000_000
-OUTPUT_SCHEMA = ("symbol string, time timestamp, open double, min double, max double, "
+HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
+OUT_COLUMNS = ["symbol", "time_us", "open", "min", "max", "close", "mean", "per"]
+OUTPUT_SCHEMA = ("symbol string, time_us bigint, open double, min double, max double, "
                  "close double, mean double, per double")
 STATE_SCHEMA = "blob string"
 _QUANT = Decimal(1).scaleb(-SUM_SCALE)
@@ -53,112 +58,112 @@ def _merge(a, b):
         return list(b)
     if b is None:
         return list(a)
-    o = a if tuple(a[0]) <= tuple(b[0]) else b
-    c = a if tuple(a[2]) >= tuple(b[2]) else b
+    o = a if a[0] <= b[0] else b
+    c = a if a[2] >= b[2] else b
     return [o[0], o[1], c[2], c[3], min(a[4], b[4]), max(a[5], b[5]), a[6] + b[6], a[7] + b[7]]
 
 
-def _row(symbol: str, t_us: int, p, digits: int = 2):
-    okey, open_, ckey, close, lo, hi, total, n = p
-    scale = 10 ** SUM_SCALE
-    num = 2 * abs(total) * 10 ** digits + n * scale
-    units = num // (2 * n * scale)
-    mean = (units if total >= 0 else -units) / 10 ** digits
-    per = (close / open_ - 1.0) * 100.0 if open_ != 0 else None
-    t = datetime.fromtimestamp(t_us / 1e6, tz=timezone.utc)
-    return (symbol, t, open_, lo, hi, close, mean, per)
-
-
 class _Calendar:
-    """Session test and last-close anchor of minute boundaries in exchange time."""
+    """Trading hours and last-close anchors of minute boundaries (epoch micros),
+    with the zone's UTC offset cached per hour."""
 
     def __init__(self, open_: str, close: str, tz: str):
         self.zone = ZoneInfo(tz)
         self.open_us, self.close_us = hhmm_micros(open_), hhmm_micros(close)
-        self.close_h, self.close_m = (int(x) for x in close.split(":")[:2])
-
-    def local(self, t_us: int) -> datetime:
-        return datetime.fromtimestamp(t_us / 1e6, tz=timezone.utc).astimezone(self.zone)
-
-    def in_session(self, t_us: int) -> bool:
-        w = self.local(t_us)
-        tod = ((w.hour * 60 + w.minute) * 60 + w.second) * 1_000_000 + w.microsecond
-        return self.open_us <= tod <= self.close_us
-
-    def anchor(self, t_us: int) -> int:
-        """Latest close strictly before an off-session ``t``, in epoch micros."""
-        w = self.local(t_us)
-        day = w.date()
-        cand = datetime(day.year, day.month, day.day, self.close_h, self.close_m, tzinfo=self.zone)
-        if int(cand.timestamp() * 1e6) >= t_us:
-            from datetime import timedelta
-            prev = day - timedelta(days=1)
-            cand = datetime(prev.year, prev.month, prev.day, self.close_h, self.close_m, tzinfo=self.zone)
-        return int(cand.timestamp() * 1e6)
+        self._offsets: dict[int, int] = {}
+
+    def offset(self, t_us: int) -> int:
+        h = t_us // HOUR_US
+        off = self._offsets.get(h)
+        if off is None:
+            d = datetime.fromtimestamp(h * HOUR_US / 1e6, tz=timezone.utc).astimezone(self.zone)
+            off = int(d.utcoffset().total_seconds() * 1_000_000)
+            self._offsets[h] = off
+        return off
+
+    def classify(self, t_us: int):
+        """``(True, None)`` in session, else ``(False, anchor)`` with the latest
+        close strictly before ``t``."""
+        off = self.offset(t_us)
+        wall = t_us + off
+        tod = wall % DAY_US
+        if self.open_us <= tod <= self.close_us:
+            return True, None
+        close_wall = wall - tod + self.close_us
+        if close_wall >= wall:
+            close_wall -= DAY_US
+        return False, close_wall - self.offset(close_wall - off)
 
 
 def _session_state_fn(length_min: int, open_: str, close: str, tz: str):
     cal = _Calendar(open_, close, tz)
     span = length_min * MINUTE_US
+    scale = 10 ** SUM_SCALE
 
     def fn(key, pdfs, state):
         symbol = key[0]
-        if state.exists:
-            st = json.loads(state.get[0])
-        else:
-            st = {"parts": {}, "acc": None, "anchor": None, "last": None}
+        st = json.loads(state.get[0]) if state.exists else {"parts": {}, "acc": None, "anchor": None, "last": None}
         parts = {int(k): v for k, v in st["parts"].items()}
         for pdf in pdfs:
             if pdf.empty:
                 continue
-            ts_us = pdf["ts_us"].to_numpy()
-            for t_us, seq, price in zip(ts_us, pdf["seq"].to_numpy(), pdf["price"].to_numpy()):
-                m = (int(t_us) // MINUTE_US + 1) * MINUTE_US
-                k = [int(t_us), int(seq)]
-                p = [k, float(price), k, float(price), float(price), float(price), _unscaled(price), 1]
-                parts[m] = _merge(parts.get(m), p)
+            for t_us, seq, price in zip(pdf["ts_us"].tolist(), pdf["seq"].tolist(), pdf["price"].tolist()):
+                m = (t_us // MINUTE_US + 1) * MINUTE_US
+                k = [t_us, seq]
+                parts[m] = _merge(parts.get(m), [k, price, k, price, price, price, _unscaled(price), 1])
         wm = state.getCurrentWatermarkMs()
         limit = (wm * 1000 // MINUTE_US) * MINUTE_US if wm and wm > 0 else None
-        rows = []
+        out = {c: [] for c in OUT_COLUMNS[1:]}
         last, acc, anchor = st["last"], st["acc"], st["anchor"]
         if limit is not None and parts:
-            t = last + MINUTE_US if last is not None else min(parts)
+            keys = sorted(parts)
+            t = last + MINUTE_US if last is not None else keys[0]
             while t <= limit:
-                if cal.in_session(t):
-                    acc, anchor = None, None
+                inside, a = cal.classify(t)
+                if inside:
+                    acc = anchor = None
+                    lo = bisect.bisect_left(keys, t - span + MINUTE_US)
+                    hi = bisect.bisect_right(keys, t)
                     p = None
-                    for m in range(t - span + MINUTE_US, t + MINUTE_US, MINUTE_US):
-                        if m in parts:
-                            p = _merge(p, parts[m])
+                    for m in keys[lo:hi]:
+                        p = _merge(p, parts[m])
+                elif anchor != a:
+                    anchor, acc = a, None
+                    for m in keys[bisect.bisect_left(keys, a - span + MINUTE_US):bisect.bisect_right(keys, t)]:
+                        acc = _merge(acc, parts[m])
+                    p = acc
                 else:
-                    a = cal.anchor(t)
-                    if anchor != a:
-                        anchor, acc = a, None
-                        for m in range(a - span + MINUTE_US, t + MINUTE_US, MINUTE_US):
-                            if m in parts:
-                                acc = _merge(acc, parts[m])
-                    elif t in parts:
+                    if t in parts:
                         acc = _merge(acc, parts[t])
                     p = acc
                 if p is not None:
-                    rows.append(_row(symbol, t, p))
+                    okey, open_p, ckey, close_p, lo_p, hi_p, total, n = p
+                    units = (2 * abs(total) * 100 + n * scale) // (2 * n * scale)
+                    out["time_us"].append(t)
+                    out["open"].append(open_p)
+                    out["min"].append(lo_p)
+                    out["max"].append(hi_p)
+                    out["close"].append(close_p)
+                    out["mean"].append((units if total >= 0 else -units) / 100)
+                    out["per"].append((close_p / open_p - 1.0) * 100.0 if open_p != 0 else None)
                 last = t
                 t += MINUTE_US
-            keep_from = (last or 0) - span
+            keep_from = last - span
             parts = {m: v for m, v in parts.items() if m > keep_from}
-        st = {"parts": {str(m): v for m, v in parts.items()}, "acc": acc, "anchor": anchor, "last": last}
-        state.update((json.dumps(st),))
+        state.update((json.dumps({"parts": {str(m): v for m, v in parts.items()}, "acc": acc,
+                                  "anchor": anchor, "last": last}),))
         nxt = (last + MINUTE_US) if last is not None else (min(parts) if parts else None)
         if nxt is not None:
             state.setTimeoutTimestamp(max(nxt // 1000, (wm or 0) + 1))
-        if rows:
-            yield pd.DataFrame(rows, columns=["symbol", "time", "open", "min", "max", "close",
-                                              "mean", "per"])
+        if out["time_us"]:
+            frame = pd.DataFrame(out)
+            frame.insert(0, "symbol", symbol)
+            yield frame
 
     return fn
 
 
-def session_stats_stream(ticks: DataFrame, length: int = 20, lateness: str = "1 minute",
+def session_stats_stream(ticks: DataFrame, length: int = 20, lateness: str | None = "1 minute",
                          open_: str = SESSION_OPEN, close: str = SESSION_CLOSE,
                          tz: str = EXCHANGE_TZ, dedupe: bool = False) -> DataFrame:
     """Trading-hours statistics of a tick stream (``symbol, price, ts, seq``),
@@ -173,6 +178,8 @@ def session_stats_stream(ticks: DataFrame, length: int = 20, lateness: str = "1
         t = t.dropDuplicatesWithinWatermark(["seq"])
     t = t.withColumn("ts_us", F.unix_micros("ts"))
     ship_package(ticks.sparkSession)
-    return t.groupBy("symbol").applyInPandasWithState(
+    rows = t.groupBy("symbol").applyInPandasWithState(
         _session_state_fn(length, open_, close, tz), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
+    return rows.select("symbol", F.timestamp_micros("time_us").alias("time"),
+                       "open", "min", "max", "close", "mean", "per")
