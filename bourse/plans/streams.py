@@ -122,3 +122,23 @@ def live_quote_stats_job(spark: SparkSession, base: str) -> DataFrame:
     live_quote_stats(spark, _messages(spark, base), spark.read.parquet(table_path(base, "watchlist")),
                      table, quarantine, ckpt)
     return read_stats(spark, table)
+
+
+def wallclock_quote_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Host-clock statistics of the decoded message feed: each offset once, one
+    row per symbol per trigger, stamped with the minute the trigger ran."""
+    from bourse.streaming.wallclock import wallclock_stats_stream
+    use_utc(spark)
+    decoded = jobs.decode_stream(jobs.once_per_offset(_messages(spark, base)))
+    good = decoded.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+    sink, ckpt = fresh_dir(spark, "wallclock"), fresh_dir(spark, "ckpt")
+    w = (wallclock_stats_stream(good).writeStream.format("parquet")
+         .option("checkpointLocation", ckpt).option("path", sink).outputMode("append"))
+    # Processing-time timeouts keep scheduling batches, so ``availableNow``
+    # would never finish; one batch over everything available is the run here,
+    # and a deployment passes ``trigger={"processingTime": "60 seconds"}``.
+    q = w.trigger(once=True).start()
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return spark.read.parquet(sink).select("symbol", "time", *SUMMARY_COLUMNS)

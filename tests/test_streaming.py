@@ -94,3 +94,22 @@ def test_decode_stream_once_per_offset_after_restart(spark, scratch):
     want = good_ticks(spark.createDataFrame(msgs, schema)).select("seq").distinct().collect()
     assert set(got) == {r["seq"] for r in want} and max(got.values()) == 1
     assert spark.read.parquet(quarantine).select("msg_offset").distinct().count() == 9
+
+
+def test_wallclock_stats_outside_hours_summarise_all_held_ticks(spark, scratch):
+    from bourse.operators.summary import quote_summary
+    from bourse.streaming.wallclock import wallclock_stats_stream
+
+    rows = ordered_ticks(dt.datetime(2026, 3, 10, 14, 0), 5, 80, 9)
+    land(spark, rows, scratch + "/in", 2)
+    stream = read_file_stream(spark, scratch + "/in")
+    # A two-second trading day at midnight: the run is outside trading hours.
+    out = wallclock_stats_stream(stream, open_="00:00:00", close="00:00:02")
+    q = (out.writeStream.format("parquet").option("path", scratch + "/out")
+         .option("checkpointLocation", scratch + "/ck").trigger(once=True).start())
+    q.awaitTermination()
+    got = {r["symbol"]: tuple(r[c] for c in ("open", "min", "max", "close", "mean", "per"))
+           for r in spark.read.parquet(scratch + "/out").collect()}
+    want = {r["symbol"]: tuple(r[c] for c in ("open", "min", "max", "close", "mean", "per"))
+            for r in quote_summary(spark.createDataFrame(rows, TICK_SCHEMA)).collect()}
+    assert got == want
