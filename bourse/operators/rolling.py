@@ -32,7 +32,7 @@ from bourse.functions.clock import (
 )
 from bourse.functions.ticks import PARTIAL_COLUMNS, mean_sql, finish_summary, merge_aggs, partial_aggs
 from bourse.operators.ticks import priced
-from bourse.session import EXCHANGE_TZ
+from bourse.session import EXCHANGE_TZ, checkpoint_root
 
 SUMMARY_OUT = ["symbol", "time", "open", "min", "max", "close", "mean", "per"]
 
@@ -104,12 +104,18 @@ def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
     after the greatest tick time.
     """
     L = _minutes(length)
+    # The partials feed three branches (in-session windows, the night groups and
+    # their running state). They are built once and checkpointed to the shared
+    # folder, so the ticks are scanned once and a lost executor does not
+    # recompute them; the default ``until`` is read off the partials as well.
+    checkpoint_root(ticks.sparkSession)
+    parts = minute_partials(ticks, price_ties).checkpoint()
     if until is None:
-        until = _max_minute_boundary(ticks)
+        until = parts.agg(F.max("m").alias("u")).first()["u"]
         if until is None:
-            return sliding_from_partials(minute_partials(ticks, price_ties), L, 1, price_ties)
+            return sliding_from_partials(parts, L, 1, price_ties)
     until_col = F.lit(until).cast("timestamp")
-    parts = minute_partials(ticks, price_ties).where(F.col("m") <= until_col)
+    parts = parts.where(F.col("m") <= until_col)
 
     def in_hours(T):
         return in_session(T, open_, close, tz) & (T <= until_col)
