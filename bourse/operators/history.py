@@ -88,7 +88,7 @@ def unusable_documents(docs: DataFrame, **keys) -> DataFrame:
 
 
 # DuckDB reference for flatten_daily_json, using DuckDB's JSON functions.
-FLATTEN_DAILY_JSON_SQL = r"""
+_FLAT_SQL = r"""
 WITH d AS (SELECT doc_id, fetched_at, body FROM daily_series_docs WHERE json_valid(body)),
 u AS (SELECT doc_id, fetched_at, body->>'$."Meta Data"."2. Symbol"' AS symbol, body->'$."Time Series (Daily)"' AS series
       FROM d
@@ -96,7 +96,7 @@ u AS (SELECT doc_id, fetched_at, body->>'$."Meta Data"."2. Symbol"' AS symbol, b
         AND json_type(body, '$."Meta Data"."2. Symbol"') = 'VARCHAR'
         AND json_type(body, '$."Time Series (Daily)"') = 'OBJECT'),
 k AS (SELECT doc_id, fetched_at, symbol, series, unnest(json_keys(series)) AS name FROM u)
-SELECT doc_id, symbol, TRY_CAST(name AS DATE) AS time,
+SELECT doc_id, fetched_at, symbol, TRY_CAST(name AS DATE) AS time,
        TRY_CAST(json_extract_string(series, '$."' || name || '"."1. open"') AS DOUBLE) AS open,
        TRY_CAST(json_extract_string(series, '$."' || name || '"."2. high"') AS DOUBLE) AS high,
        TRY_CAST(json_extract_string(series, '$."' || name || '"."3. low"') AS DOUBLE) AS low,
@@ -104,3 +104,40 @@ SELECT doc_id, symbol, TRY_CAST(name AS DATE) AS time,
        TRY_CAST(json_extract_string(series, '$."' || name || '"."5. volume"') AS BIGINT) AS volume
 FROM k WHERE regexp_matches(name, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(name AS DATE) IS NOT NULL
 """
+
+FLATTEN_DAILY_JSON_SQL = f"""
+SELECT doc_id, symbol, time, open, high, low, close, volume FROM ({_FLAT_SQL})
+"""
+
+# The newest document (then the larger doc_id) wins per upper-cased symbol and day.
+IMPORT_DAILY_HISTORY_SQL = f"""
+SELECT upper(trim(symbol)) AS symbol, time, open, high, low, close, volume, doc_id FROM ({_FLAT_SQL})
+QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol)), time ORDER BY fetched_at DESC, doc_id DESC) = 1
+"""
+
+HISTORY_GROWTH_REPORT_SQL = f"""
+WITH bars AS ({IMPORT_DAILY_HISTORY_SQL}),
+g AS (
+  SELECT c.symbol, c.time, c.close,
+         CASE WHEN isodow(c.time) < 6 THEN c.close / NULLIF(p.close, 0) - 1 END AS g
+  FROM bars c
+  LEFT JOIN bars p
+    ON p.symbol = c.symbol AND isodow(p.time) < 6
+   AND p.time = CASE WHEN isodow(c.time) = 1 THEN c.time - 3 ELSE c.time - 1 END
+)
+SELECT symbol, time, CASE WHEN abs(g) < 1 THEN g END AS growth, close,
+       CASE WHEN abs(g) < 1 AND g > 0 THEN 'rgba(23,170,23,0.7)' ELSE 'rgba(170,23,23,0.7)' END AS color
+FROM g
+"""
+
+HISTORY_RECONCILE_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM daily_bars),
+keys AS (SELECT symbol, time FROM rows GROUP BY symbol, time HAVING count(*) = 1),
+b AS (SELECT r.symbol, r.time, r.close AS bar_close FROM rows r JOIN keys USING (symbol, time)
+      WHERE r.close IS NOT NULL),
+h AS (SELECT symbol, time, close AS doc_close, doc_id FROM ({IMPORT_DAILY_HISTORY_SQL}) WHERE close IS NOT NULL)
+SELECT symbol, time, bar_close, doc_close,
+       CASE WHEN bar_close <> 0 THEN doc_close / bar_close - 1 END AS rel_diff, doc_id
+FROM b JOIN h USING (symbol, time)
+WHERE (bar_close <> 0 AND abs(doc_close / bar_close - 1) > 0.005) OR (bar_close = 0 AND doc_close <> 0)
+"""

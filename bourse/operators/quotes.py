@@ -233,3 +233,30 @@ q AS (SELECT CAST(timezone('America/New_York', p.fetched_at) AS DATE) AS day,
       FROM quote_payloads p JOIN e USING (fetch_id) JOIN n USING (fetch_id))
 SELECT day, outcome, count(*) AS payloads FROM q GROUP BY day, outcome
 """
+
+
+TICK_PRODUCER_MESSAGES_SQL = """
+WITH n AS (""" + NORMALIZE_QUOTE_TIMES_SQL + """),
+e AS (""" + EXTRACT_QUOTES_SQL + """)
+SELECT p.fetch_id, p.symbol AS key,
+       p.symbol || chr(9) || trim(string_split(p.payload, ',')[2], ' ') || chr(9)
+         || strftime(timezone('America/New_York', n.ts), '%Y-%-m-%-d %-H:%M:%S') AS value
+FROM quote_payloads p JOIN e USING (fetch_id) JOIN n USING (fetch_id)
+WHERE e.price IS NOT NULL AND n.ts IS NOT NULL
+"""
+
+BATCH_PRODUCER_MESSAGES_SQL = r"""
+WITH e AS (
+  SELECT batch_id, payload, CAST(g.i - 1 AS INTEGER) AS pos, symbols[g.i] AS symbol
+  FROM quote_batches, LATERAL (SELECT unnest(range(1, len(symbols) + 1)) AS i) g
+), l AS (
+  SELECT *, string_split(payload, chr(10))[pos + 1] AS line,
+         len(string_split(payload, chr(10))) AS nlines FROM e
+), p AS (
+  SELECT *, CASE WHEN pos < nlines AND regexp_matches(line, '^[^,]*,[^,]*,')
+                 THEN trim(regexp_extract(line, '^[^,]*,([^,]*),', 1), ' ') END AS price_text FROM l
+)
+SELECT batch_id, pos, symbol AS key, symbol || chr(9) || price_text AS value
+FROM p
+WHERE symbol IS NOT NULL AND regexp_matches(price_text, '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+"""

@@ -38,3 +38,13 @@ def write_messages(messages: DataFrame, path: str | None = None, format: str = "
         out.select("key", "value").write.format("kafka").options(**options).save()
         return
     out.write.mode("append").format(format).options(**options).save(path)
+
+
+# DuckDB reference for the encoded stored ticks (prices of ordinary magnitude,
+# where DuckDB's shortest text has no exponent).
+PUBLISH_TICKS_SQL = """
+SELECT seq, symbol AS key,
+       symbol || chr(9) || CAST(price AS VARCHAR) || chr(9)
+         || strftime(timezone('America/New_York', ts), '%Y-%-m-%-d %-H:%M:%S') AS value
+FROM tick_archive WHERE price IS NOT NULL
+"""

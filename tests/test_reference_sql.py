@@ -10,6 +10,7 @@ import pytest
 
 from bourse.operators import bars, decode, growth, history, quotes, rolling, statistics, summary, ticks
 from bourse.plans import catalog
+from bourse.sources import messages
 
 TABLES = ["tick_archive", "tick_feed", "quote_payloads", "quote_batches", "daily_series_docs",
           "daily_bars", "intraday_bars", "stat_writes", "watchlist", "events"]
@@ -55,6 +56,12 @@ CASES = {
     "change_trace": statistics.CHANGE_TRACE_SQL,
     "latest_quote_per_symbol": statistics.LATEST_QUOTE_PER_SYMBOL_SQL,
     "validate_stat_writes": statistics.VALIDATE_STAT_WRITES_SQL,
+    "daily_history_import_job": history.IMPORT_DAILY_HISTORY_SQL,
+    "history_growth_report": history.HISTORY_GROWTH_REPORT_SQL,
+    "history_reconcile": history.HISTORY_RECONCILE_SQL,
+    "tick_producer_job": quotes.TICK_PRODUCER_MESSAGES_SQL,
+    "batch_tick_producer_job": quotes.BATCH_PRODUCER_MESSAGES_SQL,
+    "publish_ticks": messages.PUBLISH_TICKS_SQL,
 }
 
 
