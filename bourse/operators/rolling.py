@@ -20,8 +20,6 @@ are read once and never multiplied by the window length.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -86,11 +84,6 @@ def rolling_stats(ticks: DataFrame, length="20 minutes", step="1 minute",
     return sliding_from_partials(parts, _minutes(length), _minutes(step), price_ties)
 
 
-def _max_minute_boundary(ticks: DataFrame) -> datetime | None:
-    row = priced(ticks).agg(F.max(minute_end("ts")).alias("u")).first()
-    return row["u"] if row else None
-
-
 def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
                           open_: str = SESSION_OPEN, close: str = SESSION_CLOSE,
                           tz: str = EXCHANGE_TZ, price_ties: bool = False) -> DataFrame:

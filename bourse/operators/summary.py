@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.clock import exchange_date, in_session
-from bourse.functions.numeric import exact_mean
-from bourse.functions.ticks import (
-    mean_sql,
-    SUM_SCALE, decimal_price, finish_summary, order_key, partial_aggs,
-)
+from bourse.functions.ticks import finish_summary, mean_sql, order_key, partial_aggs
 from bourse.operators.ticks import dedupe_ticks, priced
 from bourse.session import EXCHANGE_TZ
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators.statistics import STAT_COLUMNS, STAT_VALUES, latest_writes
+from bourse.operators.statistics import STAT_COLUMNS, latest_writes
 from bourse.session import fresh_dir
 
 TABLE_COLUMNS = [*STAT_COLUMNS, "write_id"]

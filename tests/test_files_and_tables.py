@@ -9,7 +9,7 @@ from bourse.operators.statistics import change_trace, latest_quote_per_symbol, p
 from bourse.plans.jobs import build_growth_report, daily_growth_job, merge_growth_report
 from bourse.operators.growth import GREEN, RED, growth_report
 from bourse.sources.bar_files import (
-    read_daily_bars, read_growth_report, read_intraday_bars, read_tokens, write_growth_report,
+    read_daily_bars, read_growth_report, read_intraday_bars, read_tokens,
 )
 from bourse.sources.messages import encode_ticks
 from bourse.sources.stats_table import read_stats, upsert_stats

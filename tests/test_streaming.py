@@ -5,8 +5,6 @@ import os
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from bourse.operators.decode import good_ticks
 from bourse.operators.rolling import rolling_stats, rolling_stats_session
 from bourse.streaming import jobs
