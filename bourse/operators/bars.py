@@ -55,14 +55,13 @@ def hour_label(ts) -> F.Column:
 def hourly_bars_from_minutes(bars: DataFrame) -> DataFrame:
     """Roll one-minute vendor bars into hourly bars labelled by their end.
 
-    Exact repeats count once. Rows are shuffled once by ``(symbol, hour)``; the
-    three aggregations after it (distinct rows, one row per label, one per
-    hour) reuse that partitioning. Where distinct rows share a label, the
-    smallest open and close of them are used.
+    Exact repeats count once. Three hash aggregations (distinct rows, one row
+    per label, one per hour) each combine map-side before their shuffle, so
+    even a label repeated a huge number of times never lands whole in one task.
+    Where distinct rows share a label, the smallest open and close are used.
     """
     m = bars.where(F.col("bar_minutes") == 1).select(
         "symbol", "ts", *BAR_COLUMNS).withColumn("hour", hour_label("ts"))
-    m = m.repartition("symbol", "hour")
     rows = m.distinct()
     per_ts = rows.groupBy("symbol", "hour", "ts").agg(
         F.min("open").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
@@ -101,10 +100,11 @@ BAR_PROBLEMS = ["repeated_row", "conflicting_key", "weekend", "null_close", "zer
 def validate_daily_bars(bars: DataFrame) -> DataFrame:
     """``symbol, time, problem, rows`` for bars the growth job cannot trust.
 
-    Rows are shuffled once by ``(symbol, time)``; counting identical rows and
-    then summarising each key reuse that partitioning.
+    Identical rows are counted first with a hash aggregation that combines
+    map-side, so a key made of many repeats shrinks before any shuffle; each
+    key is then summarised from its distinct rows.
     """
-    b = bars.select("symbol", "time", *BAR_COLUMNS).repartition("symbol", "time")
+    b = bars.select("symbol", "time", *BAR_COLUMNS)
     bad_range = (
         (F.col("low") > F.col("high"))
         | ~F.col("open").between(F.col("low"), F.col("high"))

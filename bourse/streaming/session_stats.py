@@ -24,6 +24,7 @@ from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,41 @@ def _unscaled(price: float) -> int:
     return int(Decimal(repr(float(price))).quantize(_QUANT, rounding=ROUND_HALF_UP).scaleb(SUM_SCALE))
 
 
+def _units(prices: np.ndarray) -> list:
+    """Exact price units at ``SUM_SCALE`` decimals. ``rint(p * 10^scale)`` is
+    exact while the scaled value is well inside the double's integer range and
+    the price has at most ``SUM_SCALE`` decimals; other prices take the decimal
+    path."""
+    scaled = prices * float(10 ** SUM_SCALE)
+    rounded = np.rint(scaled)
+    fast = (np.abs(scaled) < 1e14) & (np.abs(scaled - rounded) < 1e-6)
+    out = rounded.astype(np.int64).tolist()
+    for i in np.flatnonzero(~fast).tolist():
+        out[i] = _unscaled(prices[i])
+    return out
+
+
+def fold_ticks(parts: dict, pdf: pd.DataFrame) -> None:
+    """Fold a batch of ticks (``ts_us, seq, price``) into minute partials, one
+    vectorised group-by per batch, so a symbol with a very high tick rate costs
+    pandas work per tick and Python work per minute."""
+    if pdf.empty:
+        return
+    d = pd.DataFrame({"ts": pdf["ts_us"].to_numpy(np.int64), "seq": pdf["seq"].to_numpy(np.int64),
+                      "p": pdf["price"].to_numpy(np.float64)})
+    d = d.sort_values(["ts", "seq"], kind="mergesort")
+    d["m"] = (d["ts"] // MINUTE_US + 1) * MINUTE_US
+    d["u"] = pd.Series(_units(d["p"].to_numpy()), index=d.index, dtype=object)
+    g = d.groupby("m", sort=False).agg(
+        ots=("ts", "first"), oseq=("seq", "first"), open=("p", "first"),
+        cts=("ts", "last"), cseq=("seq", "last"), close=("p", "last"),
+        lo=("p", "min"), hi=("p", "max"), tot=("u", "sum"), n=("p", "size"))
+    for m, r in zip(g.index.tolist(), g.itertuples(index=False)):
+        part = [[int(r.ots), int(r.oseq)], float(r.open), [int(r.cts), int(r.cseq)], float(r.close),
+                float(r.lo), float(r.hi), int(r.tot), int(r.n)]
+        parts[int(m)] = _merge(parts.get(int(m)), part)
+
+
 def _merge(a, b):
     """Merge two partials ``[okey, open, ckey, close, lo, hi, total, n]``."""
     if a is None:
@@ -105,12 +141,7 @@ def _session_state_fn(length_min: int, open_: str, close: str, tz: str):
         st = json.loads(state.get[0]) if state.exists else {"parts": {}, "acc": None, "anchor": None, "last": None}
         parts = {int(k): v for k, v in st["parts"].items()}
         for pdf in pdfs:
-            if pdf.empty:
-                continue
-            for t_us, seq, price in zip(pdf["ts_us"].tolist(), pdf["seq"].tolist(), pdf["price"].tolist()):
-                m = (t_us // MINUTE_US + 1) * MINUTE_US
-                k = [t_us, seq]
-                parts[m] = _merge(parts.get(m), [k, price, k, price, price, price, _unscaled(price), 1])
+            fold_ticks(parts, pdf)
         wm = state.getCurrentWatermarkMs()
         limit = (wm * 1000 // MINUTE_US) * MINUTE_US if wm and wm > 0 else None
         out = {c: [] for c in OUT_COLUMNS[1:]}

@@ -24,7 +24,7 @@ from bourse.functions.clock import SESSION_CLOSE, SESSION_OPEN
 from bourse.functions.ticks import SUM_SCALE
 from bourse.session import EXCHANGE_TZ, ship_package
 from bourse.streaming.session_stats import (
-    MINUTE_US, OUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, _Calendar, _merge, _unscaled,
+    MINUTE_US, OUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, _Calendar, _merge, fold_ticks,
 )
 
 
@@ -36,12 +36,7 @@ def _wallclock_fn(max_age_s: int, every_s: int, open_: str, close: str, tz: str)
         symbol = key[0]
         parts = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
         for pdf in pdfs:
-            if pdf.empty:
-                continue
-            for t_us, seq, price in zip(pdf["ts_us"].tolist(), pdf["seq"].tolist(), pdf["price"].tolist()):
-                m = (t_us // MINUTE_US + 1) * MINUTE_US
-                k = [t_us, seq]
-                parts[m] = _merge(parts.get(m), [k, price, k, price, price, price, _unscaled(price), 1])
+            fold_ticks(parts, pdf)
         now_ms = state.getCurrentProcessingTimeMs() or int(time.time() * 1000)
         now_us = now_ms * 1000
         inside, _ = cal.classify(now_us)
