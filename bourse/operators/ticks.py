@@ -56,7 +56,30 @@ def fresh_ticks(ticks: DataFrame, as_of: datetime | str, max_age: int = 1200,
     age_us = F.unix_micros(at) - F.unix_micros(F.col("ts"))
     limit = F.when(in_session(at, open_, close, tz), F.lit(max_age * 1_000_000))
     keep = (age_us >= 0) & (limit.isNull() | (age_us <= limit))
-    return ticks.where(keep).select(*TICK_COLUMNS)
+    # Plain bounds on ts, which Parquet can use to skip row groups; the exact
+    # rule above still decides.
+    bounds = F.col("ts") <= at
+    if _literal_in_session(as_of, open_, close, tz):
+        bounds = bounds & (F.col("ts") >= at - F.expr(f"INTERVAL {int(max_age)} SECONDS"))
+    return ticks.where(bounds & keep).select(*TICK_COLUMNS)
+
+
+def _literal_in_session(as_of, open_: str, close: str, tz: str) -> bool:
+    """Whether an instant given as a value (naive values are UTC) falls in
+    trading hours; ``None`` for unknown types, which adds no lower bound."""
+    from zoneinfo import ZoneInfo
+
+    from bourse.functions.clock import hhmm_micros
+
+    if isinstance(as_of, str):
+        as_of = datetime.fromisoformat(as_of)
+    if not isinstance(as_of, datetime):
+        return False
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=ZoneInfo("UTC"))
+    w = as_of.astimezone(ZoneInfo(tz))
+    tod = ((w.hour * 60 + w.minute) * 60 + w.second) * 1_000_000 + w.microsecond
+    return hhmm_micros(open_) <= tod <= hhmm_micros(close)
 
 
 def flag_market_session(ticks: DataFrame, open_: str = SESSION_OPEN,

@@ -12,6 +12,7 @@ MSG_SCHEMA = "msg_offset bigint, msg_partition int, value string"
 
 
 def test_decode_ticks_reasons(spark):
+    # Made-up messages for the test; most are deliberately malformed.
     values = [
         "AAPL\t125.505\t2020-12-15 10:43:00",
         "aapl\t1.5\t2026-3-9 9:05:00",        # lower case is upper-cased
@@ -39,6 +40,7 @@ def test_decode_ticks_reasons(spark):
 
 
 def test_vendor_fields_and_times(spark):
+    # Made-up vendor responses for the test, some deliberately broken.
     def payload(time_text, price="122.41"):
         return ",".join(["Co", price, "x", time_text, "a", "b", "c", "d", "e", "f", "g", "h"])
     rows = [(1, "A", payload("Dec 11 04:00PM EST")), (2, "A", payload("Mar 09 12:05PM EDT")),
@@ -59,6 +61,7 @@ def test_vendor_fields_and_times(spark):
 
 
 def test_batch_responses_pair_lines_with_symbols(spark):
+    # A made-up multi-symbol response with fewer usable lines than symbols.
     payload = 'q_gb_aa="A Co,10.5,1";\nq_gb_bb="B Co,,2";\nq_gb_cc="C Co,7,3";\n'
     rows = [(1, ["AA", "BB", None, "dd", "EE"], payload)]
     df = spark.createDataFrame(rows, "batch_id bigint, symbols array<string>, payload string")
@@ -74,6 +77,7 @@ def test_batch_responses_pair_lines_with_symbols(spark):
 
 
 def test_history_documents(spark):
+    # Made-up history documents, including an error body and truncated JSON.
     good = ('{"Meta Data": {"2. Symbol": " abc "}, "Time Series (Daily)": {'
             '"2020-12-11": {"1. open": "1.5", "2. high": "2", "3. low": "1", "4. close": "1.75", "5. volume": "100"},'
             '"2020-12-10": {"1. open": "x", "4. close": "1.25"}, "latest": {"4. close": "9"}}}')

@@ -14,6 +14,7 @@ from bourse.sources.bar_files import (
 from bourse.sources.messages import encode_ticks
 from bourse.sources.stats_table import read_stats, upsert_stats
 
+# Made-up vendor bar files for the tests.
 DAILY_A = """time,open,high,low,close,volume
 2021-01-06,1.0,2.0,0.5,1.5,10
 2021-01-05,1.0,2.0,0.5,,
