@@ -30,7 +30,7 @@ from bourse.functions.clock import (
 )
 from bourse.functions.ticks import PARTIAL_COLUMNS, mean_sql, finish_summary, merge_aggs, partial_aggs
 from bourse.operators.ticks import priced
-from bourse.session import EXCHANGE_TZ, checkpoint_root
+from bourse.session import EXCHANGE_TZ, fresh_dir
 
 SUMMARY_OUT = ["symbol", "time", "open", "min", "max", "close", "mean", "per"]
 
@@ -98,11 +98,13 @@ def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
     """
     L = _minutes(length)
     # The partials feed three branches (in-session windows, the night groups and
-    # their running state). They are built once and checkpointed to the shared
-    # folder, so the ticks are scanned once and a lost executor does not
-    # recompute them; the default ``until`` is read off the partials as well.
-    checkpoint_root(ticks.sparkSession)
-    parts = minute_partials(ticks, price_ties).checkpoint()
+    # their running state). They are written once as a Parquet table in the
+    # shared folder, so the ticks are scanned once and a lost executor does
+    # not recompute them; the default ``until`` is read off the partials too.
+    spark = ticks.sparkSession
+    table = fresh_dir(spark, "minute-partials")
+    minute_partials(ticks, price_ties).write.mode("overwrite").parquet(table)
+    parts = spark.read.parquet(table)
     if until is None:
         until = parts.agg(F.max("m").alias("u")).first()["u"]
         if until is None:

@@ -50,10 +50,11 @@ def test_growth_scans_bars_once_without_a_join(stored):
 
 def test_trading_hours_statistics_scan_ticks_once(stored):
     ticks, _ = stored
-    # The ticks are read once, by the checkpoint of the minute partials; every
+    # The ticks are read once, when the minute partials are written; every
     # branch of the final plan reads those partials.
     plan = executed(rolling_stats_session(ticks))
-    assert scans(plan) == 0 and "ExistingRDD" in plan
+    assert "ticks" not in " ".join(re.findall(r"Location: [^\]]*\]", plan))
+    assert "minute-partials" in plan
 
 
 def test_top_k_queries_limit_before_the_shuffle(stored):
