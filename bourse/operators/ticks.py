@@ -135,6 +135,11 @@ WHERE ts <= TIMESTAMPTZ '2026-03-18 14:15:00+00'
   AND epoch(TIMESTAMPTZ '2026-03-18 14:15:00+00') - epoch(ts) <= 1200
 """
 
+# 2026-03-18 18:00 New York is 22:00 UTC, after the close: no age limit.
+FRESH_TICKS_AFTER_CLOSE_SQL = """
+SELECT symbol, price, ts, seq FROM tick_archive WHERE ts <= TIMESTAMPTZ '2026-03-18 22:00:00+00'
+"""
+
 WITH_EXCHANGE_TIME_SQL = """
 SELECT symbol, ts, seq, timezone('America/New_York', ts) AS local_ts,
        CAST(hour(timezone('America/New_York', ts)) AS INTEGER) AS local_hour,

@@ -45,6 +45,7 @@ CASES = {
     "late_tick_report": summary.LATE_TICK_REPORT_SQL,
     "dedupe_ticks": ticks.DEDUPE_TICKS_SQL,
     "fresh_ticks": ticks.FRESH_TICKS_SQL,
+    "fresh_ticks_after_close": ticks.FRESH_TICKS_AFTER_CLOSE_SQL,
     "flag_market_session": ticks.FLAG_MARKET_SESSION_SQL,
     "with_exchange_time": ticks.WITH_EXCHANGE_TIME_SQL,
     "with_time_keys": ticks.WITH_TIME_KEYS_SQL,
