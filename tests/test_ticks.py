@@ -107,3 +107,14 @@ def test_exchange_clock_and_time_keys(spark):
     keys = {r["seq"]: r for r in with_time_keys(df).collect()}
     assert keys[1]["minute"] == dt.datetime(2026, 3, 9, 13, 5)
     assert keys[1]["epoch_s"] == int(dt.datetime(2026, 3, 9, 13, 5, 30, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_watchlist_stats_and_coverage_for_quiet_and_cased_symbols(spark):
+    from bourse.operators.summary import watchlist_coverage, watchlist_stats
+
+    ticks = twenty_ticks(spark)
+    wl = spark.createDataFrame([("AAPL",), ("aapl",), ("NONE",)], "symbol string")
+    stats = watchlist_stats(ticks, wl).collect()
+    assert [r["symbol"] for r in stats] == ["AAPL"]
+    cov = {r["symbol"]: r for r in watchlist_coverage(wl, ticks).collect()}
+    assert cov["AAPL"]["ticks"] == 4 and cov["aapl"]["ticks"] == 0 and cov["NONE"]["first_ts"] is None
