@@ -111,3 +111,30 @@ def test_wallclock_stats_outside_hours_summarise_all_held_ticks(spark, scratch):
     want = {r["symbol"]: tuple(r[c] for c in ("open", "min", "max", "close", "mean", "per"))
             for r in quote_summary(spark.createDataFrame(rows, TICK_SCHEMA)).collect()}
     assert got == want
+
+
+def test_stream_minute_bars_equal_batch_after_restart(spark, scratch):
+    from bourse.operators.bars import minute_bars_from_ticks
+
+    schema = "msg_offset bigint, msg_partition int, msg_key string, value string, received_at timestamp"
+    base = dt.datetime(2026, 3, 10, 14, 0)
+    rnd = random.Random(11)
+    msgs = []
+    for i in range(150):
+        ts = base + dt.timedelta(seconds=20 * i + rnd.randrange(20))
+        wall = ts - dt.timedelta(hours=4)  # New York daylight time
+        v = f"{rnd.choice(['AA', 'BB'])}\t{rnd.uniform(10, 11):.2f}\t2026-3-10 {wall.hour}:{wall:%M:%S}"
+        msgs.append((i, 0, None, v, ts + dt.timedelta(seconds=1)))
+        if i % 9 == 0:
+            msgs.append(msgs[-1])  # a redelivered copy
+    land_dir, sink, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    land(spark, msgs[:60], land_dir, 1, schema)
+    jobs.stream_minute_bars(read_tick_stream(spark, land_dir, max_files_per_trigger=1), sink, ckpt)
+    land(spark, msgs[60:], land_dir, 2, schema)
+    jobs.stream_minute_bars(read_tick_stream(spark, land_dir, max_files_per_trigger=1), sink, ckpt)
+    good = good_ticks(spark.createDataFrame(msgs, schema)).dropDuplicates(["seq"])
+    cols = ["symbol", "minute", "open", "high", "low", "close", "volume"]
+    limit = max(m[4] for m in msgs) - dt.timedelta(minutes=2)
+    got = Counter(tuple(r) for r in spark.read.parquet(sink).select(*cols).collect() if r["minute"] <= limit)
+    want = Counter(tuple(r) for r in minute_bars_from_ticks(good).select(*cols).collect() if r["minute"] <= limit)
+    assert got == want and max(got.values()) == 1
