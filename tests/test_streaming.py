@@ -138,3 +138,29 @@ def test_stream_minute_bars_equal_batch_after_restart(spark, scratch):
     got = Counter(tuple(r) for r in spark.read.parquet(sink).select(*cols).collect() if r["minute"] <= limit)
     want = Counter(tuple(r) for r in minute_bars_from_ticks(good).select(*cols).collect() if r["minute"] <= limit)
     assert got == want and max(got.values()) == 1
+
+
+def test_stream_upsert_replay_leaves_table_unchanged(spark, scratch):
+    from bourse.operators.statistics import latest_writes
+    from bourse.sources.stats_table import read_stats
+
+    schema = ("write_id bigint, symbol string, time timestamp, open double, min double, max double, "
+              "close double, mean double, per double, written_at timestamp")
+    t0 = dt.datetime(2026, 3, 10, 14, 0)
+    writes = []
+    for i in range(90):
+        t = t0 + dt.timedelta(minutes=i % 30)
+        writes.append((i, "AB"[i % 2], t, 1.0, 1.0, 2.0, 1.0 + i, 1.5, None if i % 11 == 0 else float(i),
+                       t + dt.timedelta(seconds=i)))
+    land_dir, table = os.path.join(scratch, "in"), os.path.join(scratch, "table")
+    land(spark, writes[:40], land_dir, 1, schema)
+    jobs.stream_stats_upsert(spark, read_file_stream(spark, land_dir, max_files_per_trigger=1), table, scratch + "/ck")
+    land(spark, writes[40:], land_dir, 2, schema)
+    jobs.stream_stats_upsert(spark, read_file_stream(spark, land_dir, max_files_per_trigger=1), table, scratch + "/ck")
+    first = sorted(tuple(r) for r in read_stats(spark, table).collect())
+    want = sorted(tuple(r) for r in latest_writes(spark.createDataFrame(writes, schema))
+                  .select("symbol", "time", "open", "min", "max", "close", "mean", "per").collect())
+    assert first == want
+    # replay every write from a new checkpoint: nothing changes
+    jobs.stream_stats_upsert(spark, read_file_stream(spark, land_dir), table, scratch + "/ck2")
+    assert sorted(tuple(r) for r in read_stats(spark, table).collect()) == first
