@@ -5,6 +5,8 @@ import os
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from bourse.operators.decode import good_ticks
 from bourse.operators.rolling import rolling_stats, rolling_stats_session
 from bourse.streaming import jobs
@@ -164,3 +166,32 @@ def test_stream_upsert_replay_leaves_table_unchanged(spark, scratch):
     # replay every write from a new checkpoint: nothing changes
     jobs.stream_stats_upsert(spark, read_file_stream(spark, land_dir), table, scratch + "/ck2")
     assert sorted(tuple(r) for r in read_stats(spark, table).collect()) == first
+
+
+def test_seed_stream_starts_with_one_snapshot_quote_per_listed_symbol(spark, scratch):
+    from bourse.plans.streams import write_seed_snapshot
+
+    def payload(price, when):
+        # A made-up vendor response: name, price, then the quote time ninth from the end.
+        return ",".join(["Co", price, "x", when, "a", "b", "c", "d", "e", "f", "g", "h"])
+    p_schema = "fetch_id bigint, symbol string, fetched_at timestamp, payload string"
+    payloads = spark.createDataFrame([
+        (1, "AA", dt.datetime(2026, 3, 9, 14, 0), payload("10.0", "Mar 09 10:00AM EDT")),
+        (2, "AA", dt.datetime(2026, 3, 9, 15, 0), payload("11.0", "Mar 09 11:00AM EDT")),
+        (3, "AA", dt.datetime(2026, 3, 9, 16, 0), payload("--", "Mar 09 12:00PM EDT")),  # no price
+        (4, "CC", dt.datetime(2026, 3, 9, 16, 0), payload("5.0", "Mar 09 12:00PM EDT")),  # not listed
+    ], p_schema)
+    watchlist = spark.createDataFrame([("AA", dt.datetime(2026, 1, 1)), ("BB", dt.datetime(2026, 1, 1))],
+                                      "symbol string, added_at timestamp")
+    snap = os.path.join(scratch, "snap")
+    write_seed_snapshot(spark, payloads, watchlist, snap, year=2026)
+    m_schema = "msg_offset bigint, msg_partition int, msg_key string, value string, received_at timestamp"
+    land(spark, [(0, 0, "AA", "AA\t12.0\t2026-3-9 12:30:00", dt.datetime(2026, 3, 9, 16, 30)),
+                 (1, 0, None, "broken", dt.datetime(2026, 3, 9, 16, 31))], scratch + "/feed", 1, m_schema)
+    live = jobs.decode_stream(read_tick_stream(spark, scratch + "/feed")).where(F.col("reason").isNull())
+    out = jobs.seeded_ticks(read_file_stream(spark, snap), live)
+    q = (out.writeStream.format("parquet").option("path", scratch + "/out")
+         .option("checkpointLocation", scratch + "/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r["symbol"], r["price"], r["seq"]) for r in spark.read.parquet(scratch + "/out").collect())
+    assert got == [("AA", 11.0, -1), ("AA", 12.0, 0)]
