@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import byte_bpe, kd_shards, packing, word_tokens
+from bourse.llm import byte_bpe, html_text, kd_shards, ngram_join, packing, url_filter, word_tokens
 from bourse.sources.tables import read_table
 
 
@@ -20,6 +20,21 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Editorial rules for hosts and paths; the longest that fits a URL decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Host, path, rule and verdict for every page's URL; the trees learn from words in host names."""
+    pages = read_table(spark, base, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.train(url_filter.label_by_host_words(pages)))
+
+
+def extract_page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.extract_text(read_table(spark, base, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def pack_document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of every document lies in sequences of at most 4096 tokens."""
     pieces = word_tokens.tokenize_pieces(read_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"))
@@ -44,3 +59,8 @@ def shard_documents(spark: SparkSession, base: str) -> DataFrame:
     return kd_shards.kd_shards(rows, ["_source", "_lang", "_length"], shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's group of texts that share 85 in 100 of their four-word shingles."""
+    return ngram_join.near_duplicates(read_table(spark, base, "documents"), words=4, percent=85)
