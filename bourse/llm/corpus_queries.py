@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import byte_bpe, html_text, kd_shards, ngram_join, packing, url_filter, word_tokens
+from bourse.llm import byte_bpe, html_text, kd_shards, ngram_join, packing, url_filter, vector_graph, word_tokens
 from bourse.sources.tables import read_table
 
 
@@ -64,3 +64,8 @@ def shard_documents(spark: SparkSession, base: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Each document's group of texts that share 85 in 100 of their four-word shingles."""
     return ngram_join.near_duplicates(read_table(spark, base, "documents"), words=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return vector_graph.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
