@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.word_tokens import known_chunks, share_file
+from bourse.llm.word_tokens import known_chunks, share_file, small_batches
 
 #: How the public rank files cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -103,12 +103,8 @@ def encode(docs: DataFrame, ranks_path: str, starts: bool = False) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_chunks(name, encoder)
         sizes = np.array([len(t) for t in read_ranks(SparkFiles.get(name))]) if starts else None
-        for batch in batches:
-            ids = []
-            for text in batch.column(1).to_pylist():
-                chunks = word_chunks(text) if text else []
-                known.learn(set(chunks))
-                ids.append(b"".join(map(known.__getitem__, chunks)))
+        for batch in small_batches(batches):
+            ids = [known.joined(word_chunks(text)) if text else b"" for text in batch.column(1).to_pylist()]
             columns = [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
             if starts:
                 columns.append(pa.array(
@@ -129,7 +125,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = read_ranks(SparkFiles.get(name))
-        for batch in batches:
+        for batch in small_batches(batches):
             decoded = [None if i is None else b"".join(map(tokens.__getitem__, np.frombuffer(i, "<u4").tolist()))
                        for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],

@@ -3,11 +3,13 @@
 Tokenizers that split at white space give a chunk the same ids wherever it
 stands. Each Python worker therefore encodes a chunk once and looks it up
 afterwards, which is several times faster than encoding running text.
+The tokenizer must also ignore case and separate letters from punctuation.
 """
 
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 #: Chunks a worker remembers before it starts anew; bounds its memory, not the result.
 REMEMBERED_CHUNKS = 700_000
+MARKS = [b".", b","]
 
 #: By tokenizer file; a Python worker keeps them from task to task.
 _KNOWN: dict[str, ChunkIds] = {}
@@ -30,14 +33,52 @@ class ChunkIds(dict):
         super().__init__()
         self._encode_batch = encode_batch
 
-    def learn(self, chunks: set) -> None:
-        """Encode those of ``chunks`` that are new."""
-        new = [c for c in chunks if c not in self]
-        if len(self) + len(new) > REMEMBERED_CHUNKS:
-            self.clear()
-            new = list(chunks)
-        if new:
+    def joined(self, chunks: list) -> bytes:
+        """The ids of ``chunks`` one after the other; new ones are encoded together."""
+        ids = list(map(self.get, chunks))
+        if None in ids:
+            if len(self) > REMEMBERED_CHUNKS:
+                self.clear()
+                ids = [None] * len(chunks)
+            new = list({c for c, known in zip(chunks, ids, strict=True) if known is None})
             self.update(zip(new, self._encode_batch(new), strict=True))
+            ids = map(self.__getitem__, chunks)
+        return b"".join(ids)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds the results of few texts at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
+def word_encoder(path: str) -> Callable[[list[bytes]], list[bytes]]:
+    """Encodes lower-case chunks; plain ASCII words, with or without one mark at the end, go straight to the model."""
+    tokenizer = load_tokenizer(path)
+    model = tokenizer.model
+
+    def whole(chunks: list[bytes]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    marks = dict(zip(MARKS, whole(MARKS), strict=True)) | {b"": b""}
+
+    def encode(chunks: list[bytes]) -> list[bytes]:
+        ids, others = [], []
+        for k, chunk in enumerate(chunks):
+            mark = chunk[-1:] if chunk[-1:] in marks else b""
+            word = chunk[:-1] if mark else chunk
+            if word.isalpha():
+                ids.append(struct.pack(f"<{len(found := model.tokenize(word.decode()))}I", *[t.id for t in found]) + marks[mark])
+            else:
+                ids.append(b"")
+                others.append(k)
+        for k, found in zip(others, whole([chunks[k] for k in others]), strict=True):
+            ids[k] = found
+        return ids
+
+    return encode
 
 
 def known_chunks(name: str, load: Callable[[str], Callable[[list], list]]) -> ChunkIds:
@@ -78,19 +119,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1,
     end = np.array([end_id], "<u4").tobytes()
     step = 4 * piece_tokens
 
-    def encoder(path: str) -> Callable[[list[bytes]], list[bytes]]:
-        tokenizer = load_tokenizer(path)
-        return lambda chunks: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(
-            [c.decode() for c in chunks], add_special_tokens=False)]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_chunks(name, encoder)
-        for batch in batches:
+        known = known_chunks(name, word_encoder)
+        for batch in small_batches(batches):
             doc_ids, pieces, starts, lengths, ids = [], [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                chunks = text.as_buffer().to_pybytes().split() if text.is_valid else []
-                known.learn(set(chunks))
-                whole = b"".join(map(known.__getitem__, chunks)) + end
+                chunks = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
+                whole = known.joined(chunks) + end
                 for piece, at in enumerate(range(0, len(whole), step)):
                     part = whole[at:at + step]
                     doc_ids.append(doc_id)
