@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import byte_bpe, html_text, kd_shards, ngram_join, packing, url_filter, vector_graph, word_tokens
+from bourse.llm import byte_bpe, html_text, kd_shards, ngram_join, packing, quality, suffix_dedup, url_filter, vector_graph, word_tokens
 from bourse.sources.tables import read_table
 
 
@@ -69,3 +69,20 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return vector_graph.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def score_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's quality and whether the corpus keeps it."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return quality.score(docs, *quality.train(docs)).select("doc_id", "quality", (F.col("quality") >= 0.5).alias("keep"))
+
+
+def remove_repeated_text(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier one has."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("_whole"))
+    cut = suffix_dedup.without_repeats(docs, 50).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("_kept"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("_kept", "_whole").alias("kept_sha256"))
