@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from bourse.functions.clock import exchange_date, is_weekend, minute_floor
 from bourse.functions.ticks import partial_aggs
-from bourse.operators.ticks import dedupe_ticks, priced
+from bourse.operators.ticks import dedupe_within, priced
 from bourse.session import EXCHANGE_TZ
 
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -22,8 +22,8 @@ def _ohlc_from_partial(part: DataFrame, keys: list[str]) -> DataFrame:
 def daily_bars_from_ticks(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Daily OHLC and tick count per symbol and exchange date (Monday to Friday),
     from priced ticks, one per delivery offset; all hours of the date count."""
-    t = dedupe_ticks(priced(ticks)).withColumn("time", exchange_date("ts", tz))
-    t = t.where(~is_weekend("time"))
+    t = priced(ticks).withColumn("time", exchange_date("ts", tz)).where(~is_weekend("time"))
+    t = dedupe_within(t, "symbol", "time")
     part = t.groupBy("symbol", "time").agg(*partial_aggs())
     return _ohlc_from_partial(part, ["symbol", "time"])
 
@@ -39,7 +39,7 @@ def events_daily_bars(ticks: DataFrame, holidays=("2024-01-15",)) -> DataFrame:
 
 def minute_bars_from_ticks(ticks: DataFrame) -> DataFrame:
     """One-minute OHLC and tick count per symbol from priced, deduplicated ticks."""
-    t = dedupe_ticks(priced(ticks)).withColumn("minute", minute_floor("ts"))
+    t = dedupe_within(priced(ticks).withColumn("minute", minute_floor("ts")), "symbol", "minute")
     part = t.groupBy("symbol", "minute").agg(*partial_aggs())
     return _ohlc_from_partial(part, ["symbol", "minute"])
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from bourse.functions.numeric import PLAIN_DECIMAL
 from bourse.session import EXCHANGE_TZ
 
+# Patterns end in \z, because Java's $ also matches before a final line end.
 # A symbol: 1 to 10 ASCII letters, digits or dots.
-SYMBOL_PATTERN = r"^[A-Za-z0-9.]{1,10}$"
+SYMBOL_PATTERN = r"^[A-Za-z0-9.]{1,10}\z"
 # Exchange wall time: year-month-day hour:minute:second; month, day, hour may be unpadded.
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-5][0-9])\z"
 
 DECODED_FIELDS = ["symbol", "price", "ts", "reason"]
 
@@ -59,11 +60,11 @@ def decode_ticks(messages: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
 
 
 def quarantine_tick_messages(messages: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
-    """Undecodable messages, once per offset, with their stored text and reason."""
-    once = messages.dropDuplicates(["msg_offset"])
-    d = once.select("msg_offset", "msg_partition", "value",
-                    decoded_fields("value", tz)["reason"].alias("reason"))
-    return d.where(F.col("reason").isNotNull())
+    """Undecodable messages, once per partition and offset, with their stored text and
+    reason. They are few, so copies are removed after decoding."""
+    d = messages.select("msg_offset", "msg_partition", "value",
+                        decoded_fields("value", tz)["reason"].alias("reason"))
+    return d.where(F.col("reason").isNotNull()).dropDuplicates(["msg_partition", "msg_offset"])
 
 
 def good_ticks(messages: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:

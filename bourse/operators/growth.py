@@ -68,11 +68,16 @@ def clean_daily_bars(bars: DataFrame) -> DataFrame:
 
 
 def conflicting_bar_keys(bars: DataFrame) -> DataFrame:
-    """Keys whose rows differ; the growth job quarantines them."""
+    """Keys whose rows differ, with the number of rows."""
     prof = bar_key_profile(bars)
     return prof.where(~F.col("consistent")).select("symbol", "time", "rows")
 
 
+def conflicting_bars(bars: DataFrame) -> DataFrame:
+    """All rows of keys whose rows differ; the growth job quarantines them."""
+    return bars.join(conflicting_bar_keys(bars).select("symbol", "time"), ["symbol", "time"], "left_semi")
+
+
 def pair_with_previous_day(bars: DataFrame) -> DataFrame:
     """``symbol, time, close, base_close`` where ``base_close`` is the close on the
     previous business day, if that weekday row exists. ``bars`` must have unique

@@ -21,7 +21,7 @@ SERIES_KEY = "Time Series (Daily)"
 FIELD_KEYS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close",
               "volume": "5. volume"}
 
-DATE_NAME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_NAME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _path(*keys: str) -> str:

@@ -20,7 +20,7 @@ from bourse.session import EXCHANGE_TZ
 # English month abbreviations in calendar order, as the vendor writes them.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 # First three words of a vendor quote time: month, day, hh:mmAM or hh:mmPM.
-VENDOR_TIME_PATTERN = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{1,2}):([0-9]{2})(AM|PM)( |$)"
+VENDOR_TIME_PATTERN = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{1,2}):([0-9]{2})(AM|PM)( |\z)"
 # Exchange wall-clock text of a message: month, day and hour unpadded.
 MESSAGE_TIME_FORMAT = "y-M-d H:mm:ss"
 

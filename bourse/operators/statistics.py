@@ -42,7 +42,7 @@ def change_trace(stats: DataFrame, symbol: str, digits: int = 4) -> DataFrame:
 
 
 def _two_decimals(c: Column) -> Column:
-    return F.format_string("%.2f", F.round(c, 2))
+    return F.when(c.isNotNull(), F.format_string("%.2f", F.round(c, 2)))
 
 
 def _cell(text: Column, width: int = 10) -> Column:

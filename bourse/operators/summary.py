@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.clock import exchange_date, in_session
 from bourse.functions.ticks import finish_summary, mean_sql, order_key, partial_aggs
-from bourse.operators.ticks import dedupe_ticks, priced
+from bourse.operators.ticks import dedupe_within, priced
 from bourse.session import EXCHANGE_TZ
 
 
@@ -50,17 +50,17 @@ def watchlist_stats(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def session_summary_daily(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Per symbol and exchange date, the summary of deduplicated in-session ticks."""
-    t = dedupe_ticks(priced(ticks)).where(in_session("ts", tz=tz))
-    t = t.withColumn("day", exchange_date("ts", tz))
+    t = priced(ticks).where(in_session("ts", tz=tz)).withColumn("day", exchange_date("ts", tz))
+    t = dedupe_within(t, "symbol", "day")
     part = t.groupBy("symbol", "day").agg(*partial_aggs())
     return part.select("symbol", "day", *finish_summary(), F.col("n").alias("ticks"))
 
 
 def watchlist_coverage(watchlist: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per watchlist symbol: distinct priced ticks and the first and last time.
-    Ticks are aggregated per symbol first (map-side), so the join sees one row
-    per symbol on each side."""
-    t = priced(ticks).select("symbol", "seq", "ts")
+    The semi-join with the watchlist comes first, so only its ticks are shuffled."""
+    t = priced(ticks).select("symbol", "seq", "ts").join(
+        watchlist.select("symbol").distinct(), "symbol", "left_semi")
     per_seq = t.groupBy("symbol", "seq").agg(F.min("ts").alias("ts"))
     per_sym = per_seq.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("ticks"), F.min("ts").alias("first_ts"),
@@ -74,9 +74,9 @@ def watchlist_coverage(watchlist: DataFrame, ticks: DataFrame) -> DataFrame:
 def late_tick_report(ticks: DataFrame, threshold: float = 60.0, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Per symbol and exchange date: ticks, late ticks (delay over ``threshold``
     seconds) and the longest delay; one row per delivery offset."""
-    t = dedupe_ticks(ticks)
+    t = dedupe_within(ticks.withColumn("day", exchange_date("ts", tz)), "symbol", "day")
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1e6)
-    t = t.select("symbol", exchange_date("ts", tz).alias("day"), delay.alias("delay"))
+    t = t.select("symbol", "day", delay.alias("delay"))
     return t.groupBy("symbol", "day").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count(F.when(F.col("delay") > threshold, True)).alias("late"),

@@ -36,11 +36,17 @@ def priced(ticks: DataFrame) -> DataFrame:
 
 def dedupe_ticks(ticks: DataFrame, key: str = "seq") -> DataFrame:
     """One row per delivery offset. Rows sharing the offset are redelivered copies,
-    so any one of them is the tick; ``dropDuplicates`` keeps the first per key
-    with a hash aggregation that combines map-side."""
+    so any one of them is the tick."""
     return ticks.dropDuplicates([key])
 
 
+def dedupe_within(ticks: DataFrame, *groups: str, key: str = "seq") -> DataFrame:
+    """As :func:`dedupe_ticks`, before an aggregation by ``groups``, which copies share.
+
+    Rows are shuffled by the groups once, and the aggregation uses the same partitions."""
+    return ticks.repartition(*groups).dropDuplicates([*groups, key])
+
+
 def merge_ticks(held: DataFrame, new: DataFrame) -> DataFrame:
     """Bag union of held and newly arrived ticks; duplicates stay."""
     return held.select(*TICK_COLUMNS).unionByName(new.select(*TICK_COLUMNS))

@@ -72,8 +72,11 @@ def top_movers_daily(spark, base):
 
 
 def validate_daily_bars(spark, base):
-    """Bars the growth job cannot trust, one row per key and problem with the rows showing it."""
-    return bars_ops.validate_daily_bars(_t(spark, base, "daily_bars"))
+    """Bars the growth job cannot trust, one row per key and problem with the rows showing
+    it, as written to a quarantine table."""
+    from bourse.plans.jobs import quarantine_daily_bars_job
+    from bourse.session import fresh_dir
+    return quarantine_daily_bars_job(spark, _t(spark, base, "daily_bars"), fresh_dir(spark, "bar-problems"))
 
 
 def latest_bars(spark, base):
@@ -146,9 +149,11 @@ def late_tick_report(spark, base):
 
 
 def dedupe_ticks(spark, base):
-    """Stored ticks with redelivered copies removed, one row per delivery offset."""
-    return tick_ops.dedupe_ticks(_t(spark, base, "tick_archive")).select(
-        "seq", "symbol", "price", "ts", "received_at")
+    """Stored ticks with redelivered copies removed, one row per delivery offset, as
+    written to a new table."""
+    from bourse.plans.jobs import dedupe_ticks_job
+    from bourse.session import fresh_dir
+    return dedupe_ticks_job(spark, _t(spark, base, "tick_archive"), fresh_dir(spark, "ticks"))
 
 
 def fresh_ticks(spark, base):
@@ -207,7 +212,7 @@ def publish_ticks(spark, base):
     from bourse.plans.jobs import publish_ticks_job
     from bourse.session import fresh_dir
     sink = fresh_dir(spark, "tick-messages")
-    publish_ticks_job(spark, _t(spark, base, "tick_archive"), sink)
+    publish_ticks_job(spark, _t(spark, base, "tick_archive"), sink, fresh_dir(spark, "rejected-ticks"))
     return spark.read.parquet(sink).select("seq", "key", "value")
 
 

@@ -30,13 +30,13 @@ def _overwrite(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet"
 def daily_growth_job(spark: SparkSession, bar_dir: str, report_dir: str, quarantine_dir: str,
                      max_abs: float | None = 1.0) -> DataFrame:
     """Read every ``daily_<SYMBOL>.csv`` under ``bar_dir`` in one scan, quarantine
-    keys with conflicting rows, and write the growth report partitioned by
+    the rows of conflicting keys, and write the growth report partitioned by
     symbol as CSV (``time,growth,close,color``, null as an empty field),
     replacing earlier reports of the same symbols. Returns the report as read
     back from ``report_dir``."""
     use_utc(spark)
     bars = bar_files.read_daily_bars(spark, bar_dir)
-    conflicts = growth_ops.conflicting_bar_keys(bars)
+    conflicts = growth_ops.conflicting_bars(bars)
     _overwrite(conflicts.withColumn("reason", F.lit("conflicting_key")), quarantine_dir)
     report = growth_ops.growth_report(bars, max_abs)
     bar_files.write_growth_report(report, report_dir)
@@ -76,11 +76,12 @@ def merge_growth_report(spark: SparkSession, new_bars: DataFrame, report_dir: st
     cols = ["symbol", "time", "open", "high", "low", "close", "volume"]
     new = new_bars.select(*cols)
     touched = new.select("symbol").distinct()
-    old = spark.read.parquet(bars_dir).select(*cols).join(touched, "symbol", "left_semi")
+    old = spark.read.schema(new.schema).parquet(bars_dir).select(*cols).join(touched, "symbol", "left_semi")
     rows = old.unionByName(new).distinct()
     stage = fresh_dir(spark, "bars-stage")
     rows.repartition("symbol").write.mode("overwrite").partitionBy("symbol").parquet(stage)
-    staged = spark.read.parquet(stage).select(*cols)
+    # The schema is stated: read from folder names, the symbol 0700 would become 700.
+    staged = spark.read.schema(new.schema).parquet(stage).select(*cols)
     _overwrite(staged.repartition("symbol"), bars_dir, ["symbol"])
     report = growth_ops.growth_report(staged, max_abs)
     bar_files.write_growth_report(report, report_dir)
@@ -121,14 +122,15 @@ def batch_tick_producer_job(spark: SparkSession, batches: DataFrame, sink_dir: s
     return messages
 
 
-def publish_ticks_job(spark: SparkSession, ticks: DataFrame, sink_dir: str,
+def publish_ticks_job(spark: SparkSession, ticks: DataFrame, sink_dir: str, rejected_dir: str,
                       **sink_options) -> tuple[DataFrame, int]:
-    """Encode stored ticks as keyed messages and write them; returns the messages
-    and the number of rejected incomplete ticks."""
+    """Encode stored ticks as keyed messages and write them, and the rejected incomplete
+    ticks to ``rejected_dir``; returns the messages and the number of rejected ticks."""
     use_utc(spark)
     messages, rejected = encode_ticks(ticks)
     write_messages(messages, sink_dir, **sink_options)
-    return messages, rejected.count()
+    _overwrite(rejected, rejected_dir)
+    return messages, spark.read.schema(rejected.schema).parquet(rejected_dir).count()
 
 
 def quarantine_daily_bars_job(spark: SparkSession, bars: DataFrame, quarantine_dir: str) -> DataFrame:

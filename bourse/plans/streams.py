@@ -45,8 +45,7 @@ def stream_decode_ticks(spark: SparkSession, base: str) -> DataFrame:
     """Decoded ticks, one per message offset; bad messages go to quarantine."""
     ticks, quarantine, ckpt = (fresh_dir(spark, p) for p in ("ticks", "quarantine", "ckpt"))
     jobs.stream_decode_ticks(_messages(spark, base), ticks, quarantine, ckpt)
-    return spark.read.schema("symbol string, price double, ts timestamp, seq bigint, batch_id long") \
-        .parquet(ticks).select(*TICK_COLUMNS)
+    return spark.read.parquet(ticks).select(*TICK_COLUMNS)
 
 
 def tick_archive_job(spark: SparkSession, base: str) -> DataFrame:
@@ -129,7 +128,7 @@ def wallclock_quote_stats(spark: SparkSession, base: str) -> DataFrame:
     row per symbol per trigger, stamped with the minute the trigger ran."""
     from bourse.streaming.wallclock import wallclock_stats_stream
     use_utc(spark)
-    decoded = jobs.decode_stream(jobs.once_per_offset(_messages(spark, base)))
+    decoded = jobs.decode_stream(jobs.once_per_message(_messages(spark, base)))
     good = decoded.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
     sink, ckpt = fresh_dir(spark, "wallclock"), fresh_dir(spark, "ckpt")
     w = (wallclock_stats_stream(good).writeStream.format("parquet")

@@ -17,27 +17,28 @@ from bourse.session import EXCHANGE_TZ
 
 def encode_ticks(ticks: DataFrame, tz: str = EXCHANGE_TZ):
     """``(messages, rejected)``: ``seq, key, value`` with ``value = symbol TAB
-    price TAB wall time`` for complete priced ticks, and the rows with a null
-    field, which are never sent with a field missing (``concat_ws`` would
-    silently skip a null)."""
-    t = ticks.where(F.col("price").isNotNull())
-    complete = F.col("symbol").isNotNull() & F.col("ts").isNotNull() & F.col("seq").isNotNull()
-    messages = t.where(complete).select(
+    price TAB wall time`` for complete ticks, and the rows with a null field,
+    price included, which are never sent with a field missing (``concat_ws``
+    would silently skip a null)."""
+    complete = (F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("ts").isNotNull()
+                & F.col("seq").isNotNull())
+    messages = ticks.where(complete).select(
         "seq", F.col("symbol").alias("key"),
         F.concat_ws("\t", "symbol", shortest_text("price"), message_time("ts", tz)).alias("value"))
-    return messages, t.where(~complete)
+    return messages, ticks.where(~complete)
 
 
 def write_messages(messages: DataFrame, path: str | None = None, format: str = "parquet",
                    **options) -> None:
     """Write keyed messages: to a Kafka topic (``format="kafka"`` with
-    ``kafka.bootstrap.servers`` and ``topic`` options) or to files at ``path``."""
+    ``kafka.bootstrap.servers`` and ``topic`` options) or to files at ``path``,
+    where they replace those of an earlier run."""
     out = messages.select(F.col("key").cast("string"), F.col("value").cast("string"),
                           *[c for c in messages.columns if c not in ("key", "value")])
     if format == "kafka":
         out.select("key", "value").write.format("kafka").options(**options).save()
         return
-    out.write.mode("append").format(format).options(**options).save(path)
+    out.write.mode("overwrite").format(format).options(**options).save(path)
 
 
 # DuckDB reference for the encoded stored ticks (prices of ordinary magnitude,

@@ -20,11 +20,12 @@ from bourse.session import fresh_dir
 
 TABLE_COLUMNS = [*STAT_COLUMNS, "write_id"]
 PARTITION = "date"
+FILES_PER_DATE = 8
 TABLE_SCHEMA = ("symbol string, time timestamp, open double, min double, max double, close double, "
                 "mean double, per double, write_id bigint, date date")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -45,28 +46,37 @@ def read_stats(spark: SparkSession, path: str) -> DataFrame:
 
 def create_stats_table(spark: SparkSession, path: str) -> None:
     """Create an empty table with the right schema if none exists."""
-    if _exists(spark, path):
+    if table_exists(spark, path):
         return
     empty = spark.createDataFrame([], TABLE_SCHEMA)
     empty.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows of a date together, but over several tasks and files."""
+    part = F.pmod(F.xxhash64("symbol"), F.lit(FILES_PER_DATE))
+    return rows.select(*TABLE_COLUMNS, PARTITION).repartition(PARTITION, part)
+
+
 def upsert_stats(spark: SparkSession, writes: DataFrame, path: str, reset: bool = False) -> None:
     """Apply statistics writes (``symbol, time, open, min, max, close, mean,
     per, write_id``) to the table at ``path``; the last write per key wins."""
-    if reset or not _exists(spark, path):
-        latest = latest_writes(writes).withColumn(PARTITION, F.to_date("time"))
-        (latest.select(*TABLE_COLUMNS, PARTITION).repartition(PARTITION)
-         .write.mode("overwrite").partitionBy(PARTITION).parquet(path))
-        return
     new = latest_writes(writes).withColumn(PARTITION, F.to_date("time"))
-    touched = new.select(PARTITION).distinct()
-    old = spark.read.schema(TABLE_SCHEMA).parquet(path).join(touched, PARTITION, "left_semi")
-    merged = latest_writes(old.select(*TABLE_COLUMNS).unionByName(new.select(*TABLE_COLUMNS)))
-    merged = merged.withColumn(PARTITION, F.to_date("time"))
-    stage = fresh_dir(spark, "stats-stage")
-    (merged.select(*TABLE_COLUMNS, PARTITION).repartition(PARTITION)
-     .write.mode("overwrite").partitionBy(PARTITION).parquet(stage))
+    if reset or not table_exists(spark, path):
+        _spread(new).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+        return
+    new = new.persist()  # a micro-batch is evaluated once
+    try:
+        touched = [r[PARTITION] for r in new.select(PARTITION).distinct().collect()]
+        if not touched:
+            return
+        # As literals the dates prune the scan to their partitions.
+        old = spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col(PARTITION).isin(touched))
+        merged = latest_writes(old.select(*TABLE_COLUMNS).unionByName(new.select(*TABLE_COLUMNS)))
+        stage = fresh_dir(spark, "stats-stage")
+        _spread(merged.withColumn(PARTITION, F.to_date("time"))).write.mode("overwrite").partitionBy(PARTITION).parquet(stage)
+    finally:
+        new.unpersist()
     (spark.read.schema(TABLE_SCHEMA).parquet(stage).select(*TABLE_COLUMNS, PARTITION)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))

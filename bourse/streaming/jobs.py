@@ -3,10 +3,9 @@ sink (file sink, or ``foreachBatch`` writing one folder per batch id, so a
 replayed batch overwrites its own output) and can be stopped and restarted
 at any point without losing or repeating rows.
 
-Message offsets are deduplicated with a watermark on ``received_at``:
-redelivered copies carry the same ``received_at``, which rises with the
-offset, so the dedupe state only spans the watermark delay instead of every
-offset ever seen.
+A message is identified by its partition and offset. Jobs that store messages
+look up in the stored table which ones it already has, so neither a late
+partition nor a late copy is lost or stored twice.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from bourse.functions.ticks import finish_summary, merge_aggs, partial_aggs
 from bourse.operators.decode import decoded_fields
 from bourse.operators.ticks import TICK_COLUMNS
 from bourse.session import EXCHANGE_TZ
+from bourse.streaming.sinks import MESSAGE_KEY, append_once
 
 SUMMARY_OUT = ["symbol", "time", "open", "min", "max", "close", "mean", "per"]
 
@@ -35,31 +35,39 @@ def run(writer, trigger: dict | None = None, timeout: float | None = None):
     return q
 
 
-def once_per_offset(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop redelivered messages (same ``msg_offset``) with bounded state."""
-    return messages.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["msg_offset"])
+def once_per_message(messages: DataFrame, delay: str = "7 days") -> DataFrame:
+    """Drop redelivered messages of a stream without keeping every offset.
+
+    Messages that are read over ``delay`` later than others received after them
+    are dropped, so it must exceed the longest time a partition can lag.
+    """
+    return messages.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
 def decode_stream(messages: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
-    """``seq, symbol, price, ts, reason, msg_offset, value`` for each message."""
+    """``seq, symbol, price, ts, reason`` and the message itself, for each message."""
     d = decoded_fields("value", tz)
     return messages.select(F.col("msg_offset").alias("seq"), d["symbol"].alias("symbol"),
                            d["price"].alias("price"), d["ts"].alias("ts"),
-                           d["reason"].alias("reason"), "msg_offset", "value")
+                           d["reason"].alias("reason"), "msg_partition", "msg_offset", "value", "received_at")
 
 
-def _per_batch_writer(targets):
-    """A ``foreachBatch`` function writing each (filter, columns, path) target
-    into ``path/batch_id=<id>``; overwriting by batch id makes replays harmless."""
+def _store_messages(decoded: DataFrame, ticks_dir: str | None, quarantine_dir: str | None,
+                    checkpoint: str, trigger, tz: str):
+    """Store ticks by their exchange date and undecodable messages by the date of receipt."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for cond, cols, path in targets:
-                (batch.where(cond).select(*cols).write.mode("overwrite")
-                 .parquet(f"{path}/batch_id={batch_id}"))
+            if ticks_dir:
+                good = batch.where(F.col("reason").isNull()).select(*TICK_COLUMNS, *MESSAGE_KEY)
+                append_once(good, exchange_date("ts", tz), ticks_dir, checkpoint, batch_id)
+            if quarantine_dir:
+                bad = batch.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason", "received_at")
+                append_once(bad, exchange_date("received_at", tz), quarantine_dir, checkpoint, batch_id)
         finally:
             batch.unpersist()
-    return write
+
+    return run(decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def copy_message_stream(messages: DataFrame, sink: str, checkpoint: str, trigger=None):
@@ -72,39 +80,32 @@ def copy_message_stream(messages: DataFrame, sink: str, checkpoint: str, trigger
 
 def stream_decode_ticks(messages: DataFrame, ticks_dir: str, quarantine_dir: str,
                         checkpoint: str, trigger=None, tz: str = EXCHANGE_TZ):
-    """Decode each message offset once: ticks ``symbol, price, ts, seq`` to
-    ``ticks_dir``, undecodable messages ``msg_offset, value, reason`` to
-    ``quarantine_dir``."""
-    d = decode_stream(once_per_offset(messages), tz)
-    good = F.col("reason").isNull()
-    fn = _per_batch_writer([
-        (good, TICK_COLUMNS, ticks_dir),
-        (~good, ["msg_offset", "value", "reason"], quarantine_dir),
-    ])
-    w = d.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    return run(w, trigger)
+    """Decode each message once: ticks ``symbol, price, ts, seq`` to ``ticks_dir``,
+    undecodable messages with their text and ``reason`` to ``quarantine_dir``."""
+    return _store_messages(decode_stream(messages, tz), ticks_dir, quarantine_dir, checkpoint, trigger, tz)
+
+
+def quarantine_stream(messages: DataFrame, quarantine_dir: str, checkpoint: str, trigger=None,
+                      tz: str = EXCHANGE_TZ):
+    """Store each undecodable message once."""
+    return _store_messages(decode_stream(messages, tz), None, quarantine_dir, checkpoint, trigger, tz)
 
 
 def tick_archive_job(messages: DataFrame, table_dir: str, checkpoint: str, trigger=None,
                      tz: str = EXCHANGE_TZ):
-    """Append each decodable message offset once to a tick table partitioned by
-    exchange date."""
-    d = decode_stream(once_per_offset(messages), tz).where(F.col("reason").isNull())
-    out = d.select(*TICK_COLUMNS, exchange_date("ts", tz).alias("date"))
-    w = (out.writeStream.format("parquet").partitionBy("date")
-         .option("checkpointLocation", checkpoint).option("path", table_dir).outputMode("append"))
-    return run(w, trigger)
+    """Append each decodable message once to a tick table partitioned by exchange date."""
+    return _store_messages(decode_stream(messages, tz), table_dir, None, checkpoint, trigger, tz)
 
 
 def minute_bars_stream(ticks: DataFrame, lateness: str = "1 minute",
-                       dedupe: bool = False) -> DataFrame:
+                       dedupe: tuple[str, ...] = ()) -> DataFrame:
     """One-minute OHLC bars with tick counts from a tick stream, appended once
-    the watermark passes the minute. With ``dedupe`` each ``seq`` counts once;
-    the dedupe shares the event-time watermark (a stream has one), and copies of
+    the watermark passes the minute. Rows equal in the ``dedupe`` columns count once;
+    this shares the event-time watermark (a stream has one), and copies of
     a message carry the same ``ts``, so its state is bounded as well."""
     t = ticks.where(F.col("price").isNotNull()).withWatermark("ts", lateness)
     if dedupe:
-        t = t.dropDuplicatesWithinWatermark(["seq"])
+        t = t.dropDuplicatesWithinWatermark(list(dedupe))
     part = t.groupBy("symbol", F.window("ts", "1 minute").alias("w")).agg(*partial_aggs())
     return part.select("symbol", F.col("w.start").alias("minute"), "open",
                        F.col("max").alias("high"), F.col("min").alias("low"), "close",
@@ -113,9 +114,9 @@ def minute_bars_stream(ticks: DataFrame, lateness: str = "1 minute",
 
 def stream_minute_bars(messages: DataFrame, sink: str, checkpoint: str, lateness: str = "1 minute",
                        trigger=None, tz: str = EXCHANGE_TZ):
-    """Minute bars from the message stream, each offset used once."""
+    """Minute bars from the message stream, each message used once."""
     d = decode_stream(messages, tz).where(F.col("reason").isNull())
-    bars = minute_bars_stream(d.select(*TICK_COLUMNS), lateness, dedupe=True)
+    bars = minute_bars_stream(d, lateness, dedupe=tuple(MESSAGE_KEY))
     w = (bars.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", sink).outputMode("append"))
     return run(w, trigger)

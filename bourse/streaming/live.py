@@ -12,6 +12,8 @@ the table unchanged.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,23 +31,22 @@ def live_quote_stats(spark: SparkSession, messages: DataFrame, watchlist: DataFr
     For a continuous deployment pass ``trigger={"processingTime": "60 seconds"}``."""
     from bourse.sources.stats_table import upsert_stats
 
-    bad = jobs.decode_stream(jobs.once_per_offset(messages), tz).where(F.col("reason").isNotNull()).select("msg_offset", "value", "reason")
-    qw = (bad.writeStream.format("parquet").option("path", quarantine_dir)
-          .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"))
-    q1 = jobs.run(qw, trigger)
+    q1 = jobs.quarantine_stream(messages, quarantine_dir, f"{checkpoint}/quarantine", trigger, tz)
 
-    decoded = jobs.decode_stream(messages, tz)
-    good = (decoded.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
-            .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"]))
+    columns = [*TICK_COLUMNS, "msg_partition"]
+    ticks = jobs.decode_stream(messages, tz).where(F.col("reason").isNull()).select(*columns)
+    if seed is not None:
+        # One watermark for both: one of its own would hold the stream at the seed's time.
+        ticks = ticks.unionByName(seed.select(*TICK_COLUMNS, F.lit(-1).alias("msg_partition")))
     # Event time is tracked over every decoded message, then the watchlist applies.
+    # Seeds share one seq, so the symbol belongs to the key.
+    good = ticks.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["symbol", "msg_partition", "seq"])
     listed = good.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
-    if seed is not None:
-        listed = jobs.seeded_ticks(seed, listed)
     stats = session_stats_stream(listed, lateness=None, tz=tz)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_stats(batch.sparkSession, batch.withColumn("write_id", F.lit(batch_id).cast("long")),
-                     table_dir)
+        # The clock rises across restarts and new checkpoints, unlike the batch's number.
+        upsert_stats(batch.sparkSession, batch.withColumn("write_id", F.lit(time.time_ns() // 1000)), table_dir)
 
     sw = stats.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/stats")
     q2 = jobs.run(sw, trigger)

@@ -11,8 +11,8 @@ State per symbol (``applyInPandasWithState``, grouped by symbol): minute
 partials for the last ``length`` minutes and any minutes ahead of the
 watermark, one running off-session accumulator, and the last minute emitted.
 Its size does not grow with the number of ticks or with the length of the
-night. Grouping by symbol is safe against a hot symbol because the state
-holds per-minute partials, not ticks.
+night. One task folds all new ticks of a symbol into partials, so a batch
+should hold no more ticks of one symbol than a task can read in time.
 """
 
 from __future__ import annotations
@@ -146,7 +146,7 @@ def _session_state_fn(length_min: int, open_: str, close: str, tz: str):
         limit = (wm * 1000 // MINUTE_US) * MINUTE_US if wm and wm > 0 else None
         out = {c: [] for c in OUT_COLUMNS[1:]}
         last, acc, anchor = st["last"], st["acc"], st["anchor"]
-        if limit is not None and parts:
+        if limit is not None and (parts or acc is not None):
             keys = sorted(parts)
             t = last + MINUTE_US if last is not None else keys[0]
             while t <= limit:
@@ -183,9 +183,10 @@ def _session_state_fn(length_min: int, open_: str, close: str, tz: str):
             parts = {m: v for m, v in parts.items() if m > keep_from}
         state.update((json.dumps({"parts": {str(m): v for m, v in parts.items()}, "acc": acc,
                                   "anchor": anchor, "last": last}),))
-        nxt = (last + MINUTE_US) if last is not None else (min(parts) if parts else None)
-        if nxt is not None:
-            state.setTimeoutTimestamp(max(nxt // 1000, (wm or 0) + 1))
+        if parts or acc is not None:
+            nxt = last + MINUTE_US if last is not None else min(parts)
+            # A timeout fires once the watermark has passed it, and the minute is due when it is reached.
+            state.setTimeoutTimestamp(max(nxt // 1000 - 1, (wm or 0) + 1))
         if out["time_us"]:
             frame = pd.DataFrame(out)
             frame.insert(0, "symbol", symbol)

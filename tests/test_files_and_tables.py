@@ -61,7 +61,7 @@ def test_growth_job_writes_and_replaces_reports(spark, scratch):
     first = daily_growth_job(spark, bars_dir, report, quarantine).collect()
     got = {(r["symbol"], r["time"].isoformat()): r for r in first}
     assert ("BB", "2021-01-05") not in got            # conflicting rows are quarantined
-    assert spark.read.parquet(quarantine).count() == 1
+    assert spark.read.parquet(quarantine).count() == 2  # both rows of the key
     assert got[("AAA", "2021-01-06")]["growth"] is None  # base close is null
     assert got[("AAA", "2021-01-05")]["color"] == RED
     text = open([os.path.join(report, "symbol=AAA", f) for f in os.listdir(os.path.join(report, "symbol=AAA"))
@@ -99,7 +99,7 @@ def test_encode_ticks_rejects_incomplete(spark):
     got = {r["seq"]: r["value"] for r in messages.collect()}
     assert got == {1: "AAPL\t191.83\t2026-3-9 9:35:00", 2: "AAPL\t5.0\t2026-3-9 9:35:07",
                    3: "AAPL\t0.8612\t2026-1-9 9:00:00", 4: "AAPL\t0.00001\t2026-1-9 9:00:00"}
-    assert rejected.count() == 1
+    assert sorted(r["seq"] for r in rejected.collect()) == [5, 6]
 
 
 STAT_SCHEMA = ("write_id bigint, symbol string, time timestamp, open double, min double, max double, "
