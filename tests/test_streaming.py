@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -195,3 +196,92 @@ def test_seed_stream_starts_with_one_snapshot_quote_per_listed_symbol(spark, scr
     q.awaitTermination()
     got = sorted((r["symbol"], r["price"], r["seq"]) for r in spark.read.parquet(scratch + "/out").collect())
     assert got == [("AA", 11.0, -1), ("AA", 12.0, 0)]
+
+
+MESSAGE_SCHEMA = "msg_offset bigint, msg_partition int, msg_key string, value string, received_at timestamp"
+
+
+def in_files(spark, rows, folder, schema, runs, files=3):
+    """Land ``files`` files before each of the ``runs``, which process one file per trigger."""
+    size = -(-len(rows) // (files * len(runs)))
+    for k, run in enumerate(runs):
+        for i in range(k * files, (k + 1) * files):
+            if rows[i * size:(i + 1) * size]:
+                spark.createDataFrame(rows[i * size:(i + 1) * size], schema).coalesce(1).write.mode("append").parquet(folder)
+        run()
+
+
+def test_archive_keeps_every_message_of_a_lagging_partition(spark, scratch):
+    # Made-up messages: both partitions count offsets from 0, and the second is read an hour late.
+    base = dt.datetime(2026, 3, 10, 14, 0)
+    rows = [(i, p, None, f"AA\t{10 + p}.{i:02d}\t2026-3-10 10:{i:02d}:00" if i % 10 else "bad", base + dt.timedelta(minutes=i))
+            for p in (0, 1) for i in range(60)]
+    rows += rows[:20]  # redelivered copies of the first messages
+    archive, quarantine, ckpt, feed = (os.path.join(scratch, d) for d in ("a", "q", "c", "in"))
+
+    def run():
+        stream = read_tick_stream(spark, feed, max_files_per_trigger=1)
+        jobs.stream_decode_ticks(stream, archive, quarantine, ckpt)
+
+    in_files(spark, rows, feed, MESSAGE_SCHEMA, [run, run])
+    stored = Counter((r["msg_partition"], r["seq"]) for r in spark.read.parquet(archive).collect())
+    bad = Counter((r["msg_partition"], r["msg_offset"]) for r in spark.read.parquet(quarantine).collect())
+    assert stored == Counter((p, i) for p in (0, 1) for i in range(60) if i % 10)
+    assert bad == Counter((p, i) for p in (0, 1) for i in range(0, 60, 10))
+
+
+def test_quiet_symbol_keeps_reporting_after_the_close(spark, scratch):
+    close = dt.datetime(2026, 3, 10, 20, 0)
+    rows = [("QQ", 5.0, close + dt.timedelta(minutes=5), 0)]
+    rows += [("AA", 10.0 + i, close + dt.timedelta(minutes=6 + 5 * i), i + 1) for i in range(30)]
+    out, ckpt, feed = (os.path.join(scratch, d) for d in ("out", "c", "in"))
+
+    def run():
+        stream = session_stats_stream(read_file_stream(spark, feed, max_files_per_trigger=1))
+        jobs.run(stream.writeStream.format("parquet").option("checkpointLocation", ckpt).option("path", out).outputMode("append"))
+
+    in_files(spark, rows, feed, TICK_SCHEMA, [run, run])
+    cols = ["symbol", "time", "open", "min", "max", "close", "mean", "per"]
+    batch = rolling_stats_session(spark.createDataFrame(rows, TICK_SCHEMA)).select(*cols)
+    last = rows[-1][2]
+    got, want = final_rows(spark.read.parquet(out).select(*cols), last), final_rows(batch, last)
+    assert got == want
+    assert sum(k[0] == "QQ" for k in got) > 140
+
+
+def test_live_job_starts_from_a_snapshot_and_survives_a_restart(spark, scratch):
+    from bourse.sources.stats_table import read_stats
+    from bourse.streaming.live import live_quote_stats
+
+    start = dt.datetime(2026, 3, 10, 21, 0)  # after the close, where seeds stay
+    seeds = [("AA", 10.0, start, -1), ("BB", 20.0, start, -1)]
+    land(spark, seeds, scratch + "/seed", 1)
+    rows = [(i, i % 2, None, f"AA\t{11 + i}.0\t2026-3-10 17:{5 + i:02d}:00", start + dt.timedelta(minutes=5 + i)) for i in range(30)]
+    listed = spark.createDataFrame([("AA",), ("BB",)], "symbol string")
+    table, quarantine, ckpt, feed = (os.path.join(scratch, d) for d in ("t", "q", "c", "in"))
+
+    def run():
+        live_quote_stats(spark, read_tick_stream(spark, feed, max_files_per_trigger=1), listed, table, quarantine, ckpt,
+                         seed=read_file_stream(spark, scratch + "/seed"))
+
+    in_files(spark, rows, feed, MESSAGE_SCHEMA, [run, run])
+    ticks = [*seeds, *[("AA", 11.0 + i, start + dt.timedelta(minutes=5 + i), i) for i in range(30)]]
+    want = final_rows(rolling_stats_session(spark.createDataFrame(ticks, TICK_SCHEMA)).select(
+        "symbol", "time", "open", "min", "max", "close", "mean", "per"), rows[-1][4])
+    got = final_rows(read_stats(spark, table), rows[-1][4])
+    assert got == want and {k[0] for k in got} == {"AA", "BB"}
+
+
+def test_upsert_prunes_by_date(spark, scratch):
+    from bourse.sources.stats_table import TABLE_SCHEMA, read_stats, upsert_stats
+
+    day = dt.datetime(2026, 3, 10, 14, 0)
+    schema = "write_id bigint, symbol string, time timestamp, open double, min double, max double, close double, mean double, per double"
+    first = [(k, "AA", day + dt.timedelta(days=k), 1.0, 1.0, 1.0, 1.0, 1.0, 0.0) for k in range(4)]
+    upsert_stats(spark, spark.createDataFrame(first, schema), scratch + "/t")
+    kept = {p for p in os.listdir(scratch + "/t/date=2026-03-12")}
+    upsert_stats(spark, spark.createDataFrame([(9, "AA", day, 1.0, 1.0, 1.0, 2.0, 1.0, 1.0)], schema), scratch + "/t")
+    assert {p for p in os.listdir(scratch + "/t/date=2026-03-12")} == kept
+    assert [r["close"] for r in read_stats(spark, scratch + "/t").orderBy("time").collect()] == [2.0, 1.0, 1.0, 1.0]
+    plan = spark.read.schema(TABLE_SCHEMA).parquet(scratch + "/t").where(F.col("date").isin([day.date()]))
+    assert re.search(r"PartitionFilters: \[[^\]]*date", plan._jdf.queryExecution().toString())
