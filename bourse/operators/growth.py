@@ -3,10 +3,9 @@
 The previous business day is the Friday before a Monday and the day before
 otherwise; no holiday calendar applies, so the day after a holiday has no base
 and its growth is null. Saturday and Sunday rows never have a base and are
-never one. Pairing is an equi-join on ``(symbol, previous business day)``
-rather than a per-symbol window: the join spreads work over
-``(symbol, day)`` keys, so a symbol with a huge history never lands in one
-task, and ``lag`` would be wrong across missing days anyway.
+never one. Each bar and its base meet in one aggregation by ``(symbol, day)``,
+so a symbol with a huge history never lands in one task, and missing days
+give null growth.
 """
 
 from __future__ import annotations
