@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from bourse.llm.scratch import stored
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for tables with the same links; different ones differ, but for a chance of one in 2**62."""
+    part = F.xxhash64("a", "b")
+    return tuple(links.agg(F.count("*"), F.sum(F.shiftright(part, 32)), F.sum(part.bitwiseAND(0xFFFFFFFF))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest number reachable from each linked one: columns ``id`` and ``component``.
 
@@ -17,6 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     stored, so a lost executor costs no more than that pass.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = _fingerprint(links)
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -25,9 +32,10 @@ def components(links: DataFrame) -> DataFrame:
         down = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(down, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         new = stored(small.where("a <> b").distinct(), "links")
-        if new.exceptAll(links).isEmpty() and links.exceptAll(new).isEmpty():
+        now = _fingerprint(new)
+        if now == before:
             break
-        links = new
+        links, before = new, now
     return links.groupBy("a").agg(F.min("b").alias("b")).select(
         F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

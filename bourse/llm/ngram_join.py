@@ -11,22 +11,31 @@ take part once.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from bourse.llm.components import components
 from bourse.llm.scratch import stored
 from bourse.llm.shingles import ShingleHasher, mixed, text_slices
 
-#: Fragments above the largest possible difference, so that a few empty ones do no harm.
-SPARE = 3
+#: Fragments for each one that a similar set may spoil; more allow the small ones to be left out.
+FRAGMENTS_PER_SPOILT = 1.25
+#: Sets of one key that are compared in one task; more are split into blocks.
+BLOCK_SETS = 4096
+#: Tasks that compare what is left between components.
+TASKS = 512
+#: Pairs between two components that are compared before all others.
+FIRST_PAIRS = 4
 #: Fragments in which overlaps are counted.
-COUNTED_FRAGMENTS = 8
+COUNTED_FRAGMENTS = 4
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -34,41 +43,69 @@ def most_different(a: int, b: int, percent: int) -> int:
     return (100 - percent) * (a + b) // (100 + percent)
 
 
+def size_groups(n: int, percent: int) -> list[int]:
+    """The largest size in each group whose sets may be the smaller one of a similar pair with a set of ``n``."""
+    tops, low = [], 1
+    while low <= n:
+        top = max(low, low * 7 // 5 - 1)
+        if top * 100 >= n * percent:
+            tops.append(top)
+        low = top + 1
+    return tops
+
+
 def agreement_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share at least one if their similarity is at least ``percent``.
 
-    Sizes are grouped by doubling, and both sets use the fragments made for the
-    group of the smaller one. A set that may be the larger one of a pair across
-    groups has keys for both. Should a set have too few fragments that aren't empty,
-    it adds the first shingles of the global order, of which similar sets share one.
+    Sizes are grouped, and both sets use the fragments made for the group of the
+    smaller one. If at most d fragments differ, the d + 1 largest fragments of one set
+    and of the other have one in common. Should a set have fewer that aren't empty, it adds
+    the first shingles of the global order, of which similar sets share one.
     """
     n = len(shingles)
     keys = []
-    group = n.bit_length()
-    for g in (group, group - 1):
-        if g < 1 or min(n, (1 << g) - 1) * 100 < n * percent:  # too large for any set of that group
-            continue
-        top = (1 << g) - 1
+    for top in size_groups(n, percent):
         spoilt = most_different(top, top * 100 // percent, percent)
-        fragments = np.uint64(spoilt + SPARE)
+        fragments = np.uint64(int(FRAGMENTS_PER_SPOILT * spoilt) + 1)
         which = ((shingles >> np.uint64(32)) * fragments) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], which[1:] != which[:-1]]))
-        sums = np.add.reduceat(mixed(shingles), starts)
-        keys.append(mixed(sums + which[starts] * np.uint64(2 * 0x9E3779B9 + 1) + np.uint64(g)))
+        sizes = np.diff(np.append(starts, n))
+        sums = mixed(np.add.reduceat(mixed(shingles), starts) + which[starts] * np.uint64(0x3C6EF372FE94F82B) + np.uint64(top))
+        keys.append(sums[np.argsort(-sizes, kind="stable")[:spoilt + 1]])
         if len(starts) <= spoilt:
             prefix = n - (n * percent + 99) // 100 + 1
-            keys.append(mixed(shingles[:prefix] ^ np.uint64(0x5851F42D4C957F2D + g)))
+            keys.append(mixed(shingles[:prefix] ^ np.uint64(0x5851F42D4C957F2D + top)))
     return np.concatenate(keys) if keys else shingles[:0]
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """Four 64-bit numbers in which two sets differ in at most as many bits as in shingles."""
-    counts = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
-    return np.packbits(counts.astype(np.uint8)).view(np.int64)
+    """At least two bits a shingle, as bytes; two sets differ in at most as many bits as in shingles.
+
+    A bit tells whether the number of shingles that fall on it is odd.
+    """
+    size = max(256, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 256
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(counts.astype(np.uint8))
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The parity bits that the same set has with ``size`` bytes."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
+
+
+@F.pandas_udf(LongType())
+def differing_bits(a: pd.Series, b: pd.Series) -> pd.Series:
+    """In how many parity bits two sets differ."""
+    counts = []
+    for one, other in zip(a, b, strict=True):
+        one, other = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+        size = min(len(one), len(other))
+        counts.append(int(np.bitwise_count(folded(one, size) ^ folded(other, size)).sum()))
+    return pd.Series(counts, dtype="int64")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, the number of distinct shingles, a hash of the set and its parity bits."""
+    """doc_id, the number of distinct shingles, a hash of the set and its parity bits, whole and folded to 256."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(words)
@@ -79,14 +116,14 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                     sizes.append(len(found))
                     ids.append(mixed(found + np.uint64(1)).sum(dtype=np.uint64))
                     bits.append(parity_bits(found))
-            flat = np.array(bits, np.int64).reshape(-1, 4)
+            flat = np.array([folded(b, 32).view(np.int64) for b in bits], np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)),
-                 *(pa.array(np.ascontiguousarray(flat[:, k])) for k in range(4))],
-                ["doc_id", "n_shingles", "set_id", "bits0", "bits1", "bits2", "bits3"])
+                 *(pa.array(np.ascontiguousarray(flat[:, k])) for k in range(4)), pa.array([b.tobytes() for b in bits], pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "bits0", "bits1", "bits2", "bits3", "parity"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, bits0 long, bits1 long, bits2 long, bits3 long")
+        run, "doc_id long, n_shingles long, set_id long, bits0 long, bits1 long, bits2 long, bits3 long, parity binary")
 
 
 def keyed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -112,7 +149,7 @@ def fragment_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(words)
-        edges = np.arange(1, COUNTED_FRAGMENTS, dtype=np.uint64) << np.uint64(61)
+        edges = np.arange(1, COUNTED_FRAGMENTS, dtype=np.uint64) << np.uint64(62)
         for batch in batches:
             for first, data, at in text_slices(batch.column(1)):
                 owners, numbers, parts = [], [], []
@@ -133,32 +170,83 @@ def fragment_sets(docs: DataFrame, words: int) -> DataFrame:
         run, "set_id long, fragment int, shingles array<bigint>")
 
 
-def may_be_similar(percent: int) -> Column:
-    """False only for pairs (columns of a and b) whose sizes or parity bits rule them out."""
-    size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    flipped = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(4)), F.lit(0))
-    return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
-            & (flipped * (100 + percent) <= (size_a + size_b) * (100 - percent)))
+def pairs_across(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that share a key, but not a component, and may be similar by sizes and parity bits.
 
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    ``apart`` has the columns key, set_id, component, n_shingles and bits0 to bits3. The sets of a key are
+    compared in blocks, and only what the bits don't rule out leaves a task. A key with
+    more than BLOCK_SETS sets is spread over a task for every two blocks.
+    """
+    blocks = F.ceil(F.count("*").over(Window.partitionBy("key")) / BLOCK_SETS).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
+    spread = apart.withColumn("_blocks", blocks).withColumn("_own", own).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    group = F.xxhash64("key", F.least("_own", "_other"), F.greatest("_own", "_other"))
+    rows = spread.select(group.alias("_group"), *apart.columns[1:]).withColumn("_task", F.pmod("_group", F.lit(TASKS)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        column = {name: table[name].to_numpy() for name in table.column_names}
+        order = np.argsort(column["_group"], kind="stable")
+        column = {name: values[order] for name, values in column.items()}
+        bits = np.stack([column[f"bits{k}"] for k in range(4)], axis=1).view(np.uint64)
+        edges = np.flatnonzero(np.diff(column["_group"], prepend=0, append=0)) if len(order) else np.zeros(0, int)
+        edges = np.unique(np.concatenate([[0], edges, [len(order)]]))
+        found = [np.zeros((0, 2), np.int64)]
+        for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            size, component = column["n_shingles"][low:high], column["component"][low:high]
+            for row in range(low, high, 256):
+                part = slice(row, min(high, row + 256))
+                mine = column["n_shingles"][part, None]
+                flipped = np.bitwise_count(bits[part, None] ^ bits[None, low:high]).sum(axis=2, dtype=np.int64)
+                fits = ((column["component"][part, None] < component) & (flipped * (100 + percent) <= (mine + size) * (100 - percent))
+                        & (np.minimum(mine, size) * 100 >= np.maximum(mine, size) * percent))
+                x, y = np.nonzero(fits)
+                found.append(np.stack([column["set_id"][row + x], column["set_id"][low + y]], axis=1))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return rows.groupBy("_task").applyInArrow(compare, "a long, b long").distinct()
+
+
+def not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of set ids whose parity bits, in full, allow them to be similar."""
+    seen = sets.select("set_id", "n_shingles", "parity")
+    both = pairs.join(seen.toDF("a", "_size_a", "_bits_a"), "a").join(seen.toDF("b", "_size_b", "_bits_b"), "b")
+    return both.where(differing_bits("_bits_a", "_bits_b") * (100 + percent)
+                      <= (F.col("_size_a") + F.col("_size_b")) * (100 - percent)).select("a", "b")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) of set ids whose similarity is at least ``percent``.
 
     The overlap is counted in each fragment and summed per pair.
     """
-    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = docs.join(sets.join(members, "set_id").select("doc_id", "set_id"), "doc_id").select("set_id", "text")
-    parts = stored(fragment_sets(texts, words), "fragments")
     left = parts.select(F.col("set_id").alias("a"), "fragment", F.col("shingles").alias("_of_a"))
     right = parts.select(F.col("set_id").alias("b"), "fragment", F.col("shingles").alias("_of_b"))
     overlap = F.size(F.array_intersect("_of_a", "_of_b"))
-    shared = (pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", overlap.alias("_shared"))
-              .groupBy("a", "b").agg(F.sum("_shared").alias("_shared")))
+    shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
+              .select("a", "b", overlap.alias("_shared")).groupBy("a", "b").agg(F.sum("_shared").alias("_shared")))
     sizes = sets.select("set_id", "n_shingles")
-    both = (shared.join(sizes.toDF("a", "_size_a"), "a").join(sizes.toDF("b", "_size_b"), "b"))
+    both = shared.join(sizes.toDF("a", "_size_a"), "a").join(sizes.toDF("b", "_size_b"), "b")
     return both.where(F.col("_shared") * 100 >= (F.col("_size_a") + F.col("_size_b") - F.col("_shared")) * percent).select("a", "b")
 
 
+def most_agreeing(placed: DataFrame, turn: int) -> DataFrame:
+    """For each set one pair with a set of another component, that with which it shares most keys.
+
+    Components are put in another order at each ``turn``, and only those at the two ends are
+    considered, so that a key gives each of its sets one candidate, however many there are.
+    """
+    of_key = Window.partitionBy("key")
+    mine = F.struct(F.xxhash64("component", F.lit(turn)).alias("_order"), F.xxhash64("set_id", F.lit(turn)).alias("_next"), "component", "set_id")
+    ends = placed.withColumn("_low", F.min(mine).over(of_key)).withColumn("_high", F.max(mine).over(of_key))
+    other = F.when(F.col("_low.component") != F.col("component"), F.col("_low.set_id")).when(
+        F.col("_high.component") != F.col("component"), F.col("_high.set_id"))
+    counted = ends.select("set_id", other.alias("_other")).where("_other is not null").groupBy("set_id", "_other").count()
+    best = counted.groupBy("set_id").agg(F.max(F.struct("count", "_other"))["_other"].alias("_other"))
+    return best.select(F.least("set_id", "_other").alias("a"), F.greatest("set_id", "_other").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -169,36 +257,52 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts have none and link with nothing. doc_id must be unique; further columns
     are ignored.
 
-    First every set is compared with the smallest set id among those that share
-    a key with it. That joins nearly all copies. Then any sets that still share a
-    key across components are compared with each other, so no link is missed.
+    Sets are first compared with one other each, that with which they share most
+    keys, as long as this joins components. Then all that still share a key across components
+    are compared, so no link that matters is missed, but a large group of copies
+    isn't compared in all pairs.
     """
     docs = docs.select("doc_id", "text")
     every = stored(shingle_sets(docs, words), "shingle-sets")
-    sets = stored(every.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in every.columns if c not in ("doc_id", "set_id"))), "distinct-sets")
+    firsts = every.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sets = stored(every.join(firsts, ["set_id", "doc_id"]), "distinct-sets")
     of_key = Window.partitionBy("key")
     shared = stored(keyed_sets(docs, words, percent).withColumn("_least", F.min("set_id").over(of_key))
                     .withColumn("_most", F.max("set_id").over(of_key)).where("_least <> _most")
-                    .select("key", "set_id", "_least").distinct(), "shared-keys")
-    seen = sets.select("set_id", "n_shingles", "bits0", "bits1", "bits2", "bits3")
-    stars = (shared.where("set_id <> _least").select(F.col("_least").alias("a"), F.col("set_id").alias("b")).distinct())
-    likely = (stars.join(seen.alias("a"), F.col("a") == F.col("a.set_id")).join(seen.alias("b"), F.col("b") == F.col("b.set_id"))
-              .where(may_be_similar(percent)).select(stars["a"], stars["b"]))
-    likely = stored(likely, "pairs")
-    links = stored(similar_pairs(likely, sets, docs, words, percent), "similar")
-    joined = stored(components(links), "components")
+                    .select("key", "set_id").distinct(), "shared-keys")
+    members = shared.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
+    parts = stored(fragment_sets(docs.join(members, "doc_id"), words), "fragments")
+
+    links, placed, tried = None, shared.withColumn("component", F.col("set_id")), None
+    for turn in itertools.count():
+        pairs = stored(not_ruled_out(most_agreeing(placed, turn), sets, percent), "pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        new = stored(similar_pairs(pairs, sets, parts, percent), "similar")
+        found = new.count()
+        links = new if links is None else stored(links.unionByName(new).distinct(), "similar")
+        placed = stored(shared.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
+                        .withColumn("component", F.coalesce("component", "set_id")), "placed-keys")
+        if found * 10 <= links.count():  # the rest is quicker to compare at once
+            break
     # What is left: sets that share a key but not a component.
-    placed = shared.join(joined.select(F.col("id").alias("set_id"), "component"), "set_id", "left").select(
-        "key", "set_id", F.coalesce("component", "set_id").alias("component"))
-    open_keys = (placed.withColumn("_least", F.min("component").over(of_key)).withColumn("_most", F.max("component").over(of_key))
-                 .where("_least <> _most").drop("_least", "_most").join(seen, "set_id"))
-    open_keys = stored(open_keys, "open-keys")
-    across = (open_keys.alias("a").join(open_keys.alias("b"), (F.col("a.key") == F.col("b.key"))
-                                        & (F.col("a.component") < F.col("b.component")) & may_be_similar(percent))
-              .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct())
-    across = stored(across.join(likely, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(similar_pairs(across, sets, docs, words, percent))
+    apart = stored(placed.withColumn("_least", F.min("component").over(of_key)).withColumn("_most", F.max("component").over(of_key))
+                   .where("_least <> _most").select("key", "set_id", "component")
+                   .join(sets.select("set_id", "n_shingles", "bits0", "bits1", "bits2", "bits3"), "set_id")
+                   .select("key", "set_id", "component", "n_shingles", "bits0", "bits1", "bits2", "bits3"), "open-keys")
+    across = stored(not_ruled_out(pairs_across(apart, percent).join(tried, ["a", "b"], "left_anti"), sets, percent), "pairs")
+    # Two components need one link, so a few pairs between them come first and the others only if those fail.
+    for most in (FIRST_PAIRS, None):
+        now = stored(components(links), "components")
+        of_a, of_b = now.toDF("a", "_in_a"), now.toDF("b", "_in_b")
+        still = (across.join(of_a, "a", "left").join(of_b, "b", "left")
+                 .select("a", "b", F.coalesce("_in_a", "a").alias("_in_a"), F.coalesce("_in_b", "b").alias("_in_b")).where("_in_a <> _in_b"))
+        if most:
+            nth = F.row_number().over(Window.partitionBy(F.least("_in_a", "_in_b"), F.greatest("_in_a", "_in_b")).orderBy(F.xxhash64("a", "b")))
+            still = still.withColumn("_nth", nth).where(F.col("_nth") <= most)
+        chosen = stored(still.select("a", "b"), "pairs")
+        links = stored(links.unionByName(similar_pairs(chosen, sets, parts, percent)), "similar")
+        across = across.join(chosen, ["a", "b"], "left_anti")
+
     ids = sets.select("set_id", "doc_id")
     by_doc = (links.join(ids.toDF("a", "_doc_a"), "a").join(ids.toDF("b", "_doc_b"), "b")
               .select(F.col("_doc_a").alias("a"), F.col("_doc_b").alias("b")))

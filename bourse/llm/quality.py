@@ -71,7 +71,7 @@ def votes(data: np.ndarray, at: np.ndarray, words: np.ndarray, first: np.ndarray
     every = [
         _vote(repeated, repeated < 0.1, repeated > 0.3, enough),
         _vote(distinct, distinct > 0.4, distinct < 0.25, enough & (n < 5000)),
-        _vote(symbols, symbols < 0.02, symbols > 0.08, n > 0),
+        _vote(symbols, symbols < 0.02, symbols > 0.05, n > 0),
         _vote(capitals, capitals < 0.15, capitals > 0.4, enough & (letters > 0)),
         _vote(lone, lone < 0.05, lone > 0.25, enough),
         _vote(length, (length > 4) & (length < 7.5), (length < 2.5) | (length > 8.2), enough),

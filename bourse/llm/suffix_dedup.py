@@ -33,8 +33,8 @@ from bourse.llm.scratch import stored
 from bourse.llm.shingles import BASE, mixed, powers, text_slices
 
 LENGTH = 50
-#: Bytes of an anchor, for strings of 50 bytes.
-ANCHOR = 18
+#: Bytes of an anchor: long enough to be rare by chance, short enough to need few in a string of 50 bytes.
+ANCHOR = 24
 #: Bytes of stretches that are sorted together, on average.
 PART_BYTES = 1_500_000
 
@@ -104,15 +104,21 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Stretches(length)
         for batch in batches:
-            for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                found, _, first, count = finder.find(data, np.array([0, len(data)]))
-                keep = np.isin(found.view(np.int64), shared.values.to_numpy())
-                first, count, raw = first[keep], count[keep], data.tobytes()
-                parts = [raw[a:a + n + length - 1] for a, n in zip(first.tolist(), count.tolist(), strict=True)]
+            ids, shared = batch.column(0).to_numpy(), batch.column(2)
+            bounds = shared.offsets.to_numpy()
+            wanted = shared.values.to_numpy().view(np.uint64)
+            for start, data, at in text_slices(batch.column(1)):
+                found, text, first, count = finder.find(data, at)
+                low, high = bounds[start], bounds[start + len(at) - 1]
+                owner = np.repeat(np.arange(len(at) - 1), np.diff(bounds[start:start + len(at)]))
+                own = mixed(np.arange(len(at), dtype=np.uint64))  # sets the anchors of different texts apart
+                keep = np.isin(found ^ own[text], wanted[low:high] ^ own[owner])
+                found, text, first, count = found[keep], text[keep], first[keep], count[keep]
+                raw = data.tobytes()
+                parts = [raw[a:a + n] for a, n in zip(first.tolist(), (count + length - 1).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[keep].view(np.int64)), pa.array(np.full(len(first), doc_id, np.int64)), pa.array(first, pa.int64()),
-                     pa.array(parts, pa.binary())], ["anchor", "doc_id", "at", "stretch"])
+                    [pa.array(found.view(np.int64)), pa.array(ids[start + text]), pa.array(first - at[text]), pa.array(parts, pa.binary())],
+                    ["anchor", "doc_id", "at", "stretch"])
 
     return docs.select("doc_id", "text", "shared").mapInArrow(run, "anchor long, doc_id long, at long, stretch binary")
 
@@ -142,7 +148,7 @@ def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
     sample = np.concatenate([one, two])
     name = names(t[sample], t[sample + 1], t[sample + 2])
     if name.max() < len(name):
-        name = suffix_ranks(name, math.ceil(length / 3) + 1)
+        name = suffix_ranks(name, math.ceil(length / 3))
     rank = np.zeros(size + 3, np.int64)
     rank[sample] = name + 1
     top = int(rank.max()) + 1
@@ -193,18 +199,22 @@ def first_documents(stretches: list[bytes], doc_ids: np.ndarray, length: int) ->
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
     """The texts that share anchors with others, and the spans to remove.
 
-    Spans have the columns doc_id, start and end and may overlap.
+    ``docs`` has doc_id and binary text. Spans have the columns doc_id, start and end and may overlap.
     """
-    docs = docs.where(F.octet_length("text") >= length).select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     of_anchor = Window.partitionBy("anchor")
     shared = (anchors(docs, length).withColumn("_least", F.min("doc_id").over(of_anchor))
               .withColumn("_most", F.max("doc_id").over(of_anchor)).where("_least < _most")
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))  # as long as the document
     texts = stored(docs.join(shared, "doc_id"), "shared-texts")
     found = stored(repeated_stretches(texts, length).withColumn("id", F.xxhash64("stretch")), "stretches")
-    different = stored(found.groupBy("anchor", "stretch", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")),
-                       "different-stretches")
-    size = different.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
+    different = (found.groupBy("anchor", "stretch", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                 .withColumn("_variants", F.count("*").over(of_anchor)))
+    different = stored(different, "different-stretches")
+    # An anchor that always stands in the same stretch has nothing to be sorted against.
+    alone = different.where("_variants = 1 and first < last").select(
+        "id", F.lit(0).cast("long").alias("low"), F.octet_length("stretch").cast("long").alias("high"), F.col("first").alias("least"))
+    varied = different.where("_variants > 1").drop("_variants")
+    size = varied.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
     parts = math.ceil(size / PART_BYTES) or 1
 
     def sort_part(table: pa.Table) -> pa.Table:
@@ -217,9 +227,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Da
         run, end = run[useful[run]], end[useful[run]]
         return pa.table({"id": table["id"].to_numpy()[owner[run]], "low": place[run], "high": place[end] + length, "least": least[run]})
 
-    runs = (different.withColumn("part", F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(parts))).groupBy("part")
+    runs = (varied.withColumn("part", F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(parts))).groupBy("part")
             .applyInArrow(sort_part, "id long, low long, high long, least long"))
-    spans = found.select("id", "doc_id", "at").join(stored(runs, "repeated"), "id").where("least < doc_id").select(
+    spans = found.select("id", "doc_id", "at").join(stored(runs.unionByName(alone), "repeated"), "id").where("least < doc_id").select(
         "doc_id", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"))
     return texts.select("doc_id", "text"), spans
 
@@ -233,6 +243,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
     ``whole_characters`` what a cut leaves of a character goes too, so that ``kept`` is
     valid text. doc_id must be unique.
     """
+    docs = docs.where(F.octet_length("text") >= length).select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     texts, spans = repeated_spans(docs, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

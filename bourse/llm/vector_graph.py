@@ -127,17 +127,22 @@ def equally_long(vectors: np.ndarray) -> np.ndarray:
 
 
 def index_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """Add the graph's edges, as numbers of rows in the order of ``first_id``."""
-    rows = rows.sort_values("first_id", ignore_index=True)
+    """Add each vector's place in the shard and the graph's edges, as places.
+
+    Long vectors are near to most queries. They come first, so that searches start
+    from the longest and the others are linked to them.
+    """
+    lengths = np.linalg.norm(np.stack(rows["vector"]).astype(np.float64), axis=1)
+    rows = rows.iloc[np.lexsort((rows["first_id"], -lengths))].reset_index(drop=True)
     edges = build_graph(equally_long(np.stack(rows["vector"]).astype(np.float64)))
-    return rows.assign(edges=list(edges))
+    return rows.assign(place=np.arange(len(rows)), edges=list(edges))
 
 
 def search_shard(shard: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest of a shard's vectors for each query, with exact inner products."""
     if shard.empty or queries.empty:
         return pd.DataFrame({"query": [], "first_id": [], "score": []})
-    shard = shard.sort_values("first_id", ignore_index=True)
+    shard = shard.sort_values("place", ignore_index=True)
     vectors, asked = np.stack(shard["vector"]).astype(np.float64), np.stack(queries["vector"]).astype(np.float64)
     points, edges = equally_long(vectors), np.stack(shard["edges"])
     directions = np.hstack([asked / np.linalg.norm(asked, axis=1, keepdims=True), np.zeros((len(asked), 1))]).astype(np.float32)
@@ -181,7 +186,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     shards = max(1, math.ceil(n / SHARD_VECTORS))
     shard = F.pmod(F.xxhash64("first_id"), F.lit(shards)).cast("int")
     index = stored(different.withColumn("shard", shard).withColumn("size", F.size("vector")).groupBy("shard", "size").applyInPandas(
-        index_shard, "first_id long, vector array<double>, shard int, size int, edges array<int>"), "graph")
+        index_shard, "first_id long, vector array<double>, shard int, size int, place int, edges array<int>"), "graph")
 
     asking = stored(rows.where("_asks").select(F.col("vec_id").alias("query_id"), "vector"), "queries")
     questions = stored(asking.groupBy("vector").agg(F.min("query_id").alias("query")), "questions")
