@@ -9,51 +9,49 @@ from bourse.operators.ticks import flag_market_session, fresh_ticks, with_exchan
 
 TICK_SCHEMA = "symbol string, price double, ts timestamp, seq bigint"
 
-# Twenty ticks at 10:43 and 10:44 New York on 2020-12-15, four per symbol, with
-# one exact duplicate; seq is the list position.
+# Made-up ticks in two minutes, four per symbol: ties within each minute and one exact
+# repeat; seq is the list position.
 PRICES = {
-    "AAPL": ([125.505, 125.4393], [125.53, 125.58]),
-    "AMZN": ([3152.48], [3152.56, 3154.9999, 3151.93]),
-    "FB": ([271.69], [271.7281, 271.97, 271.7]),
-    "GOOG": ([1758.0648, 1758.0648, 1758.3344], [1757.8333]),
-    "MSFT": ([213.145], [213.1532, 213.29, 213.155]),
+    "UPP": ([10.5, 10.4], [10.6, 10.9]),
+    "DWN": ([40.0], [40.2, 41.0, 39.5]),
+    "REP": ([7.25, 7.25, 7.5], [7.0]),
+    "FLT": ([3.0], [3.1, 3.4, 3.2]),
 }
 
 
-def twenty_ticks(spark):
+def tied_ticks(spark):
     rows, seq = [], 0
     for sym, (first, second) in PRICES.items():
-        for minute, prices in ((43, first), (44, second)):
+        for minute, prices in ((10, first), (11, second)):
             for p in prices:
-                rows.append((sym, p, dt.datetime(2020, 12, 15, 15, minute), seq))
+                rows.append((sym, p, dt.datetime(2026, 3, 9, 15, minute), seq))
                 seq += 1
     return spark.createDataFrame(rows, TICK_SCHEMA)
 
 
-def test_quote_summary_of_twenty_ticks(spark):
-    got = {r["symbol"]: r for r in quote_summary(twenty_ticks(spark)).collect()}
-    assert got["AAPL"]["open"] == 125.505 and got["AAPL"]["close"] == 125.58
-    assert got["AAPL"]["mean"] == 125.51 and got["AAPL"]["per"] == pytest.approx(0.059759, abs=1e-6)
-    assert got["AMZN"]["close"] == 3151.93 and got["AMZN"]["per"] == pytest.approx(-0.017447, abs=1e-6)
-    assert got["AMZN"]["mean"] == 3152.99
-    assert got["GOOG"]["open"] == 1758.0648 and got["GOOG"]["min"] == 1757.8333
-    assert got["MSFT"]["mean"] == 213.19
+def test_quote_summary_of_tied_ticks(spark):
+    got = {r["symbol"]: r for r in quote_summary(tied_ticks(spark)).collect()}
+    assert got["UPP"]["open"] == 10.5 and got["UPP"]["close"] == 10.9
+    assert got["UPP"]["mean"] == 10.6 and got["UPP"]["per"] == pytest.approx(3.809524, abs=1e-6)
+    assert got["DWN"]["close"] == 39.5 and got["DWN"]["per"] == pytest.approx(-1.25)
+    assert got["DWN"]["mean"] == 40.18  # 40.175 exactly
+    assert got["REP"]["open"] == 7.25 and got["REP"]["min"] == 7.0
     for r in got.values():
         assert r["min"] <= r["open"] <= r["max"] and r["min"] <= r["close"] <= r["max"]
 
 
 def test_close_tie_rule_flips_sign(spark):
-    first = {r["symbol"]: r for r in open_close(twenty_ticks(spark), close_tie="first").collect()}
-    assert first["AMZN"]["close"] == 3152.56
-    assert first["AAPL"]["close"] == 125.53
-    last = {r["symbol"]: r for r in open_close(twenty_ticks(spark)).collect()}
-    assert last["AMZN"]["close"] == 3151.93
+    first = {r["symbol"]: r for r in open_close(tied_ticks(spark), close_tie="first").collect()}
+    assert first["DWN"]["close"] == 40.2
+    assert first["UPP"]["close"] == 10.6
+    last = {r["symbol"]: r for r in open_close(tied_ticks(spark)).collect()}
+    assert last["DWN"]["close"] == 39.5
 
 
 def test_price_stats_counts_repeats(spark):
-    got = {r["symbol"]: r for r in price_stats(twenty_ticks(spark)).collect()}
-    assert got["GOOG"]["mean"] == pytest.approx((1758.0648 * 2 + 1758.3344 + 1757.8333) / 4)
-    assert got["FB"]["min"] == 271.69 and got["FB"]["max"] == 271.97
+    got = {r["symbol"]: r for r in price_stats(tied_ticks(spark)).collect()}
+    assert got["REP"]["mean"] == pytest.approx((7.25 * 2 + 7.5 + 7.0) / 4)
+    assert got["FLT"]["min"] == 3.0 and got["FLT"]["max"] == 3.4
 
 
 def test_mean_rounds_half_up_exactly(spark):
@@ -112,9 +110,9 @@ def test_exchange_clock_and_time_keys(spark):
 def test_watchlist_stats_and_coverage_for_quiet_and_cased_symbols(spark):
     from bourse.operators.summary import watchlist_coverage, watchlist_stats
 
-    ticks = twenty_ticks(spark)
-    wl = spark.createDataFrame([("AAPL",), ("aapl",), ("NONE",)], "symbol string")
+    ticks = tied_ticks(spark)
+    wl = spark.createDataFrame([("UPP",), ("upp",), ("NONE",)], "symbol string")
     stats = watchlist_stats(ticks, wl).collect()
-    assert [r["symbol"] for r in stats] == ["AAPL"]
+    assert [r["symbol"] for r in stats] == ["UPP"]
     cov = {r["symbol"]: r for r in watchlist_coverage(wl, ticks).collect()}
-    assert cov["AAPL"]["ticks"] == 4 and cov["aapl"]["ticks"] == 0 and cov["NONE"]["first_ts"] is None
+    assert cov["UPP"]["ticks"] == 4 and cov["upp"]["ticks"] == 0 and cov["NONE"]["first_ts"] is None
