@@ -21,6 +21,8 @@ from bourse.streaming import jobs
 from bourse.streaming.session_stats import session_stats_stream
 from bourse.streaming.sources import read_file_stream, read_tick_stream
 
+#: 13:26:30 and 18:00 New York, inside and outside trading hours.
+FIXED_CLOCKS = ("2026-03-20 17:26:30", "2026-03-20 22:00:00")
 YEAR = 2026  # year of the vendor quote times in these tables
 
 
@@ -141,3 +143,19 @@ def wallclock_quote_stats(spark: SparkSession, base: str) -> DataFrame:
     if q.exception() is not None:
         raise q.exception()
     return spark.read.parquet(sink).select("symbol", "time", *SUMMARY_COLUMNS)
+
+
+def wallclock_quote_stats_at(spark: SparkSession, base: str) -> DataFrame:
+    """Host-clock statistics of watchlist symbols for two fixed clocks. The message feed is
+    first archived, which leaves each message once, and the archive is read as a stream."""
+    from bourse.streaming.wallclock import wallclock_stats_at
+    use_utc(spark)
+    archive = fresh_dir(spark, "archive")
+    jobs.tick_archive_job(_messages(spark, base), archive, fresh_dir(spark, "ckpt"))
+    listed = spark.read.parquet(table_path(base, "watchlist")).select("symbol").distinct()
+    sinks = []
+    for now in FIXED_CLOCKS:
+        ticks = read_file_stream(spark, archive).select(*TICK_COLUMNS).join(listed, "symbol", "left_semi")
+        sinks.append(fresh_dir(spark, "wallclock"))
+        wallclock_stats_at(ticks, now, sinks[-1], fresh_dir(spark, "ckpt"))
+    return spark.read.parquet(*sinks)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import time
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bourse.functions.clock import SESSION_CLOSE, SESSION_OPEN
-from bourse.functions.ticks import SUM_SCALE
+from bourse.functions.ticks import SUM_SCALE, SUMMARY_COLUMNS
+from bourse.operators.summary import quote_summary
+from bourse.operators.ticks import fresh_ticks
 from bourse.session import EXCHANGE_TZ, ship_package
+from bourse.streaming.jobs import run
 from bourse.streaming.session_stats import (
     MINUTE_US, OUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, _Calendar, _merge, fold_ticks,
 )
@@ -75,3 +79,20 @@ def wallclock_stats_stream(ticks: DataFrame, max_age_s: int = 1200, every_s: int
         "append", GroupStateTimeout.ProcessingTimeTimeout)
     return rows.select("symbol", F.timestamp_micros("time_us").alias("time"),
                        "open", "min", "max", "close", "mean", "per")
+
+
+def wallclock_stats_at(ticks: DataFrame, now: datetime | str, sink: str, checkpoint: str,
+                       max_age_s: int = 1200, trigger: dict | None = None, tz: str = EXCHANGE_TZ):
+    """The same statistics for a clock that stands at ``now``, kept up to date in ``sink``.
+
+    ``ticks`` is a stream in which each tick occurs once. As the clock is fixed, so is which
+    ticks are held, to the microsecond, and batch boundaries make no difference.
+    """
+    held = fresh_ticks(ticks, now, max_age_s, tz=tz)
+    minute = F.date_trunc("minute", F.lit(now).cast("timestamp"))
+    stats = quote_summary(held).withColumn("time", minute).select("symbol", "time", *SUMMARY_COLUMNS)
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(sink)
+
+    return run(stats.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint), trigger)

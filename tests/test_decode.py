@@ -97,3 +97,20 @@ def test_history_documents(spark):
     assert bars["2020-12-11"]["close"] == 1.8 and bars["2020-12-11"]["doc_id"] == 2
     assert bars["2020-12-10"]["symbol"] == "ABC"
     assert sorted(r["doc_id"] for r in unusable_documents(df).collect()) == [3, 4, 5]
+
+
+def test_decoding_rejects_line_ends_and_second_sixty(spark):
+    # Made-up messages that are almost valid.
+    values = ["AA\n\t1.0\t2026-3-9 9:05:00", "AA\t1.0\t2026-3-9 9:05:60", "AA\t1.0\n\t2026-3-9 9:05:00", "AA\t1.0\t2026-3-9 9:05:59"]
+    df = spark.createDataFrame([(i, 0, None, v, None) for i, v in enumerate(values)],
+                               "msg_offset bigint, msg_partition int, msg_key string, value string, received_at timestamp")
+    reasons = {r["seq"]: r["reason"] for r in decode_ticks(df).collect()}
+    assert reasons == {0: "symbol", 1: "time", 2: "price", 3: None}
+
+
+def test_board_leaves_cells_of_missing_values_blank(spark):
+    from bourse.operators.statistics import quote_board
+
+    row = spark.createDataFrame([("AA", None, None, 1.0, 2.0, 1.5, 1.25, None)],
+                                "symbol string, time timestamp, open double, min double, max double, close double, mean double, per double")
+    assert quote_board(row).first()["line"] == "AA".ljust(20) + "".join(v.ljust(10) for v in ("1.00", "2.00", "1.50", "1.25", ""))

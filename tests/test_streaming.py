@@ -285,3 +285,21 @@ def test_upsert_prunes_by_date(spark, scratch):
     assert [r["close"] for r in read_stats(spark, scratch + "/t").orderBy("time").collect()] == [2.0, 1.0, 1.0, 1.0]
     plan = spark.read.schema(TABLE_SCHEMA).parquet(scratch + "/t").where(F.col("date").isin([day.date()]))
     assert re.search(r"PartitionFilters: \[[^\]]*date", plan._jdf.queryExecution().toString())
+
+
+def test_wallclock_stats_at_a_fixed_clock(spark, data_dir):
+    from bourse.operators.summary import quote_summary
+    from bourse.operators.ticks import fresh_ticks
+    from bourse.plans import streams
+
+    base = os.path.join(data_dir, "sf0.001")
+    cols = ["open", "min", "max", "close", "mean", "per"]
+    got = {(r["symbol"], r["time"]): tuple(r[c] for c in cols) for r in streams.wallclock_quote_stats_at(spark, base).collect()}
+    ticks = good_ticks(spark.read.parquet(base + "/tick_feed.parquet")).dropDuplicates(["seq"])
+    listed = spark.read.parquet(base + "/watchlist.parquet").select("symbol").distinct()
+    want = {}
+    for now in streams.FIXED_CLOCKS:
+        minute = dt.datetime.fromisoformat(now).replace(second=0)
+        for r in quote_summary(fresh_ticks(ticks, now)).join(listed, "symbol", "left_semi").collect():
+            want[r["symbol"], minute] = tuple(r[c] for c in cols)
+    assert got == want and len(got) > 1
