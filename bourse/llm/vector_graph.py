@@ -45,7 +45,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam
     waiting[:, 0] = True
     seen = np.zeros((m, len(points)), bool)
     seen[:, start] = True
-    order = np.zeros((m, len(points)), np.int16)
+    order = np.zeros((m, len(points) + 1), np.int16)  # the last column takes the padding
     while waiting.any():
         best = np.argpartition(np.where(waiting, -near, np.inf), min(STEP, beam - 1), axis=1)[:, :STEP]
         used = waiting[rows, best]

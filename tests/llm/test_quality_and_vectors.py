@@ -74,3 +74,17 @@ def test_few_vectors(spark):
     assert vector_graph.nearest(one.limit(0), F.col("vec_id") % 20 == 0).collect() == []
     two = spark.createDataFrame([(0, [1.0, 2.0]), (5, [1.0, 2.0]), (6, [1.0])], schema)
     assert [tuple(r) for r in vector_graph.nearest(two, F.col("vec_id") % 20 == 0).collect()] == [(0, 1, 5, 5.0)]
+
+
+def test_small_tables_give_every_candidate(spark):
+    rnd = np.random.default_rng(20)
+    vectors = {}
+    for n in range(2, 21):  # n different vectors of n components; other lengths aren't compared
+        vectors |= {100 * n + k: rnd.normal(size=n) for k in range(n)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    got = {i: [] for i in vectors}
+    for r in vector_graph.nearest(table, F.lit(True)).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    for q, found in got.items():
+        others = [i for i in vectors if i != q and i // 100 == q // 100]
+        assert found == sorted(others, key=lambda i: -float(np.dot(vectors[i], vectors[q])))
