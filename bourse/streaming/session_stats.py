@@ -179,8 +179,8 @@ def _session_state_fn(length_min: int, open_: str, close: str, tz: str):
                     out["per"].append((close_p / open_p - 1.0) * 100.0 if open_p != 0 else None)
                 last = t
                 t += MINUTE_US
-            keep_from = last - span
-            parts = {m: v for m, v in parts.items() if m > keep_from}
+            if last is not None:  # else the symbol's first minute is still open
+                parts = {m: v for m, v in parts.items() if m > last - span}
         state.update((json.dumps({"parts": {str(m): v for m, v in parts.items()}, "acc": acc,
                                   "anchor": anchor, "last": last}),))
         if parts or acc is not None:

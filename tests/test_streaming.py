@@ -249,6 +249,24 @@ def test_quiet_symbol_keeps_reporting_after_the_close(spark, scratch):
     assert sum(k[0] == "QQ" for k in got) > 140
 
 
+def test_symbol_that_first_trades_in_a_later_file(spark, scratch):
+    start = dt.datetime(2026, 3, 10, 14, 0)
+    # Six files of ten minutes; NN first appears in the third, when the watermark is set.
+    rows = [("NN" if i >= 20 and i % 2 else "AA", 10.0 + i, start + dt.timedelta(minutes=i), i) for i in range(60)]
+    out, ckpt, feed = (os.path.join(scratch, d) for d in ("out", "c", "in"))
+
+    def run():
+        stream = session_stats_stream(read_file_stream(spark, feed, max_files_per_trigger=1))
+        jobs.run(stream.writeStream.format("parquet").option("checkpointLocation", ckpt).option("path", out).outputMode("append"))
+
+    in_files(spark, rows, feed, TICK_SCHEMA, [run, run])
+    cols = ["symbol", "time", "open", "min", "max", "close", "mean", "per"]
+    batch = rolling_stats_session(spark.createDataFrame(rows, TICK_SCHEMA)).select(*cols)
+    last = rows[-1][2]
+    got, want = final_rows(spark.read.parquet(out).select(*cols), last), final_rows(batch, last)
+    assert got == want and {k[0] for k in got} == {"AA", "NN"}
+
+
 def test_live_job_starts_from_a_snapshot_and_survives_a_restart(spark, scratch):
     from bourse.sources.stats_table import read_stats
     from bourse.streaming.live import live_quote_stats
