@@ -2,8 +2,9 @@
 
 Rules for hosts and paths come first. Where none fits, gradient-boosted trees
 decide from lexical features of the URL: lengths, depth, digit ratio, character
-entropy, parameter counts, and how often URLs under the same host suffixes were
-blocked in the training set.
+entropy, parameter counts, and how often labelled URLs under the same host
+suffixes are unwanted. These statistics cover all labelled URLs; only the trees
+are fitted on a sample.
 """
 
 from __future__ import annotations
@@ -18,8 +19,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ("url_length", "host_length", "path_length", "host_labels", "path_depth", "digit_ratio", "hyphens",
-            "entropy", "parameters", "suffix_1", "suffix_2", "suffix_3")
+from bourse.llm.scratch import stored
+
+LEXICAL = ("url_length", "host_length", "path_length", "host_labels", "path_depth", "digit_ratio", "hyphens",
+           "entropy", "parameters")
+#: A host's last labels whose URLs are counted together.
+SUFFIX_LABELS = (1, 2, 3)
+#: Labelled URLs are dealt into so many folds. In training, a URL's own fold doesn't count for its suffixes:
+#: leaving out the URL alone would shift the mean by its label and so give the label away.
+FOLDS = 4
+FEATURES = (*LEXICAL, *(f"suffix_{n}" for n in SUFFIX_LABELS))
 #: Words in a host name that label its URLs as unwanted when no labels are at hand.
 UNWANTED_HOST_WORDS = ("adult", "ads", "adserver", "bet", "bets", "betting", "casino", "doubleclick", "escort", "gambling",
                        "payday", "pharmacy", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "xxx")
@@ -59,10 +68,25 @@ def label_by_host_words(urls: DataFrame, words: tuple[str, ...] = UNWANTED_HOST_
         F.split(host, r"[^a-z]+"), F.lit(list(words))).cast("int").alias("label"))
 
 
-def host_suffixes(url: str) -> list[str]:
-    """The last one, two and three labels of the URL's host."""
-    host = url.partition("://")[2].partition("/")[0].partition("?")[0].partition("#")[0].lower().split(".")
-    return [".".join(host[-n:]) for n in (1, 2, 3)]
+def host_suffix(url: Column, n: int) -> Column:
+    """The last ``n`` labels of the URL's host, or all if it has fewer."""
+    return F.substring_index(url_host(url), ".", -n)
+
+
+def fold(url: Column) -> Column:
+    return F.pmod(F.xxhash64(url), F.lit(FOLDS)).cast("int")
+
+
+def suffix_statistics(labelled: DataFrame) -> DataFrame:
+    """suffix, without, total (the sum of labels) and n (the number of URLs) for each host suffix.
+
+    URLs of the fold ``without`` aren't counted; FOLDS there counts all. The empty suffix has every URL.
+    """
+    suffixes = F.array_distinct(F.array(F.lit(""), *(host_suffix(F.col("url"), k) for k in SUFFIX_LABELS)))
+    of_fold = labelled.select(F.explode(suffixes).alias("suffix"), fold(F.col("url")).alias("_fold"), F.col("label").cast("double")).groupBy(
+        "suffix", "_fold").agg(F.sum("label").alias("total"), F.count("*").alias("n"))
+    return of_fold.withColumn("without", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).where("without <> _fold").groupBy("suffix", "without").agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n"))
 
 
 def lexical_features(url: str) -> list[float]:
@@ -77,44 +101,40 @@ def lexical_features(url: str) -> list[float]:
             entropy, query.count("&") + bool(query)]
 
 
-def with_features(urls: DataFrame, suffixes: dict[str, tuple[float, int]], labelled: bool = False) -> DataFrame:
-    """Add the column ``features``.
+def with_features(urls: DataFrame, suffixes: DataFrame, prior: float, labelled: bool = False) -> DataFrame:
+    """Add a column for each of FEATURES, named ``_f_`` and the feature.
 
-    ``suffixes`` holds the sum of labels and the number of training URLs under
-    each host suffix. A training URL (``labelled``) doesn't count itself.
+    ``suffixes`` are the suffix_statistics, and ``prior`` is the mean of all labels.
+    For training URLs (``labelled``), those of the same fold don't count.
     """
-    shared = urls.sparkSession.sparkContext.broadcast(suffixes)  # at most 6 x TRAINING_URLS entries
-    schema = ", ".join(f"{name} double" for name in FEATURES)
-
-    @F.pandas_udf(schema)
-    def features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        _, everything = known.get("", (0.0, 0))
-        prior = known.get("", (0.0, 0))[0] / max(1, everything)
-        for urls_of, labels in batches:
-            rows = []
-            for url, label in zip(urls_of.fillna(""), labels, strict=True):
-                row = lexical_features(url)
-                for suffix in host_suffixes(url):
-                    total, n = known.get(suffix, (0.0, 0))
-                    if labelled and n:
-                        total, n = total - label, n - 1
-                    row.append((total + prior) / (n + 1))
-                rows.append(row)
-            yield pd.DataFrame(rows, columns=list(FEATURES), dtype=float)
-
-    own = F.col("label").cast("double") if labelled else F.lit(0.0)
-    with_parts = urls.withColumn("_lexical", features(F.col("url"), own))
-    flat = with_parts.select(*urls.columns, *(F.col(f"_lexical.{f}").alias(f"_f_{f}") for f in FEATURES))
-    return VectorAssembler(inputCols=[f"_f_{f}" for f in FEATURES], outputCol="_features").transform(flat).drop(
-        *(f"_f_{f}" for f in FEATURES))
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in LEXICAL))
+    def lexical(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([lexical_features(url) for url in batch.fillna("")], columns=list(LEXICAL), dtype=float)
+
+    joined = urls.withColumn("_without", fold(F.col("url")) if labelled else F.lit(FOLDS))
+    for k in SUFFIX_LABELS:
+        # Suffixes with more labels can't match; without them the statistics of short ones are small.
+        known = suffixes.where(F.substring_index("suffix", ".", -k) == F.col("suffix")).toDF("_suffix", "_without", "_total", "_n")
+        rate = (F.coalesce("_total", F.lit(0.0)) + prior) / (F.coalesce("_n", F.lit(0)) + 1)
+        joined = (joined.withColumn("_suffix", host_suffix(F.col("url"), k)).join(known, ["_suffix", "_without"], "left")
+                  .withColumn(f"_f_suffix_{k}", rate).drop("_suffix", "_total", "_n"))
+    return joined.withColumn("_lexical", lexical("url")).select(
+        *urls.columns, *(F.col(f"_lexical.{f}").alias(f"_f_{f}") for f in LEXICAL), *(f"_f_suffix_{k}" for k in SUFFIX_LABELS))
+
+
+def assembled(featured: DataFrame) -> DataFrame:
+    """Put the columns of with_features into one vector, ``_features``."""
+    columns = [f"_f_{f}" for f in FEATURES]
+    return VectorAssembler(inputCols=columns, outputCol="_features").transform(featured).drop(*columns)
 
 
 class UrlModel:
     """Trees and suffix statistics fitted on labelled URLs."""
 
-    def __init__(self, suffixes: dict[str, tuple[float, int]], trees, only: float):
-        self.suffixes, self.trees, self.only = suffixes, trees, only
+    def __init__(self, suffixes: DataFrame, prior: float, trees):
+        self.suffixes, self.prior, self.trees = suffixes, prior, trees
 
     def predict(self, urls: DataFrame, name: str = "blocked") -> DataFrame:
         """Add ``name``: whether the URL is like those labelled 1.
@@ -122,33 +142,30 @@ class UrlModel:
         ``urls`` must not have the columns rawPrediction and probability.
         """
         if self.trees is None:
-            return urls.withColumn(name, F.lit(self.only == 1.0))
-        scored = self.trees.transform(with_features(urls, self.suffixes))
+            return urls.withColumn(name, F.lit(self.prior == 1.0))
+        scored = self.trees.transform(assembled(with_features(urls, self.suffixes, self.prior)))
         return scored.select(*urls.columns, (F.col("_blocked") == 1.0).alias(name))
 
 
 def train(labelled: DataFrame, most: int = TRAINING_URLS, rounds: int = 10, depth: int = 4) -> UrlModel:
     """Fit a model on ``url`` and ``label`` (0 or 1).
 
-    Of each label the ``most`` URLs with the smallest hashes are used. If only
-    one label occurs, every URL gets it; without rows nothing is blocked.
+    All URLs count for the host suffixes. The trees are fitted on the ``most`` URLs of
+    each label with the smallest hashes. If only one label occurs, every URL gets it;
+    without rows nothing is blocked.
     """
-    clean = labelled.where(F.col("url").isNotNull() & F.col("label").isNotNull()).select("url", "label").distinct()
+    clean = stored(labelled.where(F.col("url").isNotNull() & F.col("label").isin(0, 1)).select("url", "label").distinct(), "labelled-urls")
+    suffixes = stored(suffix_statistics(clean), "host-suffixes")
+    every = suffixes.where((F.col("suffix") == "") & (F.col("without") == FOLDS)).first()
+    prior = every["total"] / every["n"] if every else 0.0
+    if prior in (0.0, 1.0):
+        return UrlModel(suffixes, prior, None)
     kinds = [clean.where(F.col("label") == k).orderBy(F.xxhash64("url"), "url").limit(most) for k in (0, 1)]
-    rows = [(r["url"], r["label"]) for kind in kinds for r in kind.collect()]  # at most 2 x most
-    labels = {label for _, label in rows}
-    suffixes: dict[str, tuple[float, int]] = {"": (float(sum(label for _, label in rows)), len(rows))}
-    for url, label in rows:
-        for suffix in set(host_suffixes(url)):
-            total, n = suffixes.get(suffix, (0.0, 0)) if suffix else (0.0, 0)
-            if suffix:
-                suffixes[suffix] = (total + label, n + 1)
-    if len(labels) < 2:
-        return UrlModel(suffixes, None, float(max(labels, default=0)))
-    spark = labelled.sparkSession
-    sample = with_features(spark.createDataFrame(pd.DataFrame(rows, columns=["url", "label"])), suffixes, labelled=True)
-    trees = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_blocked", maxIter=rounds, maxDepth=depth, seed=1).fit(sample)
-    return UrlModel(suffixes, trees, 0.0)
+    sample = with_features(kinds[0].unionByName(kinds[1]), suffixes, prior, labelled=True)
+    rows = sample.toPandas().sort_values(["label", "url"], ignore_index=True)  # at most 2 x most, in an order that doesn't vary
+    trees = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_blocked", maxIter=rounds, maxDepth=depth, seed=1).fit(
+        assembled(labelled.sparkSession.createDataFrame(rows)))
+    return UrlModel(suffixes, prior, trees)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], model: UrlModel) -> DataFrame:

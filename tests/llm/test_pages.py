@@ -1,3 +1,5 @@
+import random
+
 from bourse.llm.html_text import extract_text, main_text
 from bourse.llm.url_filter import UNWANTED_HOST_WORDS, judge_urls, label_by_host_words, train
 
@@ -43,3 +45,13 @@ def test_trees_find_unwanted_hosts_in_urls_they_have_not_seen(spark):
     model = train(table.where("page_id % 4 > 0"))
     rows = model.predict(held_out).collect()
     assert sum(r["blocked"] == bool(r["label"]) for r in rows) >= 0.98 * len(rows)
+
+
+def test_hosts_outside_the_sample_have_statistics(spark):
+    # Made-up hosts, whose names don't tell the unwanted ones apart.
+    rnd = random.Random(6)
+    hosts = ["".join(rnd.choice("abcdefgh") for _ in range(8)) + ".example" for _ in range(300)]
+    urls = [(f"https://{h}/{rnd.randrange(10**6)}", k % 2) for k, h in enumerate(hosts) for _ in range(6)]
+    table = spark.createDataFrame(urls, "url string, label int")
+    rows = train(table, most=60).predict(table).collect()
+    assert sum(r["blocked"] == bool(r["label"]) for r in rows) >= 0.98 * len(rows)
