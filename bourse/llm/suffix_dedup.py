@@ -15,7 +15,8 @@ The suffixes of what remains are sorted by the difference-cover method: triples
 at two of three positions are sorted and named, the names are sorted
 recursively, and the other suffixes are merged in. Neighbours that share a prefix
 of ``length`` bytes are equal strings. Strings with the same anchor meet in
-one part, so the parts are sorted independently.
+one part, so the parts are sorted independently. An anchor with too many different
+stretches for one part has its strings grouped one by one instead.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from bourse.llm.shingles import BASE, mixed, powers, text_slices
 LENGTH = 50
 #: Bytes of an anchor: long enough to be rare by chance, short enough to need few in a string of 50 bytes.
 ANCHOR = 24
-#: Bytes of stretches that are sorted together, on average.
+#: Bytes of stretches that are sorted together, on average, and those of a single anchor at most.
 PART_BYTES = 1_500_000
 
 _BYTES = np.random.default_rng(50).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -196,6 +197,21 @@ def first_documents(stretches: list[bytes], doc_ids: np.ndarray, length: int) ->
     return owner, place, least
 
 
+def runs_by_string(stretches: DataFrame, length: int) -> DataFrame:
+    """What sorting finds (id, low, high, least), by grouping every string of the ``stretches``.
+
+    No task has to hold an anchor's stretches, but each is shuffled as up to ``length`` strings.
+    """
+    places = F.sequence(F.lit(0), F.octet_length("stretch") - length)
+    strings = stretches.select("id", "first", "last", "stretch", F.explode(places).alias("place")).select(
+        "id", "first", "last", "place", F.substring("stretch", F.col("place") + 1, F.lit(length)).alias("string"))
+    repeated = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("last").alias("_most")).where("least < _most")
+    # A stretch has at most ``length`` strings, so any two of them touch, and those with the same document make one run.
+    return (strings.join(repeated, "string").where("least < last").groupBy("id", "least")
+            .agg(F.min("place").cast("long").alias("low"), (F.max("place") + length).cast("long").alias("high"))
+            .select("id", "low", "high", "least"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
     """The texts that share anchors with others, and the spans to remove.
 
@@ -208,12 +224,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Da
     texts = stored(docs.join(shared, "doc_id"), "shared-texts")
     found = stored(repeated_stretches(texts, length).withColumn("id", F.xxhash64("stretch")), "stretches")
     different = (found.groupBy("anchor", "stretch", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                 .withColumn("_variants", F.count("*").over(of_anchor)))
+                 .withColumn("_variants", F.count("*").over(of_anchor))
+                 .withColumn("_bytes", F.sum(F.octet_length("stretch")).over(of_anchor)))
     different = stored(different, "different-stretches")
     # An anchor that always stands in the same stretch has nothing to be sorted against.
     alone = different.where("_variants = 1 and first < last").select(
         "id", F.lit(0).cast("long").alias("low"), F.octet_length("stretch").cast("long").alias("high"), F.col("first").alias("least"))
     varied = different.where("_variants > 1").drop("_variants")
+    large = varied.where(F.col("_bytes") > PART_BYTES).drop("_bytes")
+    varied = varied.where(F.col("_bytes") <= PART_BYTES).drop("_bytes")
     size = varied.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
     parts = math.ceil(size / PART_BYTES) or 1
 
@@ -229,7 +248,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Da
 
     runs = (varied.withColumn("part", F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(parts))).groupBy("part")
             .applyInArrow(sort_part, "id long, low long, high long, least long"))
-    spans = found.select("id", "doc_id", "at").join(stored(runs.unionByName(alone), "repeated"), "id").where("least < doc_id").select(
+    spans = found.select("id", "doc_id", "at").join(stored(runs.unionByName(alone).unionByName(runs_by_string(large, length)), "repeated"), "id").where("least < doc_id").select(
         "doc_id", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"))
     return texts.select("doc_id", "text"), spans
 

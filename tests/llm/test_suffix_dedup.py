@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from bourse.llm import suffix_dedup
 from bourse.llm.suffix_dedup import suffix_ranks, without_repeats
 from tests.llm import brute
 
@@ -22,6 +23,24 @@ def test_removes_what_brute_force_removes(documents, length):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in rows} == want
 
 
+def test_no_task_sorts_all_contexts_of_a_passage(documents, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", 2000)
+    sort = suffix_dedup.first_documents
+
+    def small_sort(stretches, doc_ids, length):
+        assert sum(map(len, stretches)) <= 10_000
+        return sort(stretches, doc_ids, length)
+
+    monkeypatch.setattr(suffix_dedup, "first_documents", small_sort)
+    rnd = random.Random(4)
+    passage = "".join(rnd.choice("abcdefgh") for _ in range(70))
+    # Made-up texts: the passage stands between different ones, some of which share a few signs next to it.
+    texts = ["".join(rnd.choice("xyz") for _ in range(40)) + passage + "".join(rnd.choice("uvw") for _ in range(40)) for _ in range(300)]
+    want = {k: v for k, v in brute.without_repeats(texts, 50).items() if v[1]}
+    rows = without_repeats(documents(texts), 50).collect()
+    assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in rows} == want
+
+
 def test_whole_characters_leave_valid_text(documents):
     texts = ["x" * 60 + "é", "x" * 60 + "è"]  # the last characters share their first byte
     kept = without_repeats(documents(texts), 50, whole_characters=True).collect()
