@@ -4,10 +4,10 @@ Both forms first fold ticks into one-minute partials labelled by the minute's
 end (one row per symbol and active minute, combined map-side), so raw ticks
 are read once and never multiplied by the window length.
 
-* Sliding windows (:func:`rolling_stats`): each partial is copied to the
-  ``length / step`` window ends it belongs to and the copies are merged per
-  ``(symbol, window end)``. Groups hold at most ``length`` partials, so a symbol
-  with a huge share of the ticks still spreads over all its window ends.
+* Sliding windows (:func:`rolling_stats`): a symbol's partials are dealt into
+  blocks of an hour that also hold the minutes just before, and a window
+  function merges them per window end. A symbol with a huge share of the ticks
+  still spreads over all its hours.
 * Trading-hours windows (:func:`rolling_stats_session`): in session a window
   ending at ``T`` covers ``[T - length, T)``; outside it, it covers everything
   since ``length`` before the last close, so the set grows through the night.
@@ -20,7 +20,7 @@ are read once and never multiplied by the window length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -28,7 +28,7 @@ from bourse.functions.clock import (
     MICROS_PER_MINUTE, SESSION_CLOSE, SESSION_OPEN, exchange_wall, hhmm_micros, in_session,
     minute_end, time_of_day_micros, wall_to_instant,
 )
-from bourse.functions.ticks import PARTIAL_COLUMNS, mean_sql, finish_summary, merge_aggs, partial_aggs
+from bourse.functions.ticks import finish_summary, mean_sql, partial_aggs
 from bourse.operators.ticks import priced
 from bourse.session import EXCHANGE_TZ, fresh_dir
 
@@ -55,25 +55,44 @@ def minute_partials(ticks: DataFrame, price_ties: bool = False) -> DataFrame:
     return t.groupBy("symbol", minute_end("ts").alias("m")).agg(*partial_aggs(price_ties=price_ties))
 
 
-def _shift_minutes(ts_col, k_col):
-    return F.timestamp_micros(F.unix_micros(ts_col) + k_col * F.lit(MICROS_PER_MINUTE))
+def unix_minutes(ts) -> Column:
+    """Whole minutes since 1970 of a minute boundary."""
+    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_MINUTE)).cast("long")
 
 
-def sliding_from_partials(partials: DataFrame, length: int = 20, step: int = 1,
-                          price_ties: bool = False, keep=None) -> DataFrame:
+def minutes_to_instant(minutes) -> Column:
+    return F.timestamp_micros(F.col(minutes) * F.lit(MICROS_PER_MINUTE))
+
+
+def sliding_from_partials(partials: DataFrame, length: int = 20, step: int = 1, keep=None) -> DataFrame:
     """Merge minute partials into windows ``[T - length, T)`` for every window end
-    ``T`` (a multiple of ``step`` minutes) that holds at least one partial."""
-    ks = F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("k")
-    e = partials.select("symbol", "m", *PARTIAL_COLUMNS, ks)
-    e = e.withColumn("T", _shift_minutes(F.col("m"), F.col("k")))
-    if step > 1:
-        e = e.where(F.pmod(F.unix_micros("T") / F.lit(MICROS_PER_MINUTE), F.lit(step)) == 0)
-    merged = e.groupBy("symbol", "T").agg(*merge_aggs(price_ties))
+    ``T`` (a multiple of ``step`` minutes) that holds at least one partial.
+
+    A symbol's minutes are dealt into blocks of time. A block also gets the
+    last ``length - 1`` minutes before it, so each of its windows finds all its
+    partials there: about a third of them is copied once, whatever the length.
+    ``keep`` is a condition on the window end.
+    """
+    block = max(60, 3 * length)
+    parts = partials.select("symbol", unix_minutes("m").alias("m"), "open", "close", "min", "max", "total", "n")
+    parts = parts.withColumn("block", F.explode(F.sequence(F.floor(F.col("m") / block), F.floor((F.col("m") + length - 1) / block))))
+    of_block = Window.partitionBy("symbol", "block")
+    # Each minute up to the next partial ends a window too, as long as this partial lies in it.
+    following = F.coalesce(F.lead("m").over(of_block.orderBy("m")) - 1, F.col("m") + length - 1)
+    ends = parts.withColumn("following", F.least(following, F.col("m") + length - 1)).select(
+        "*", F.explode(F.sequence("m", "following")).alias("T"))
+    first = F.col("T") == F.col("m")
+    ends = ends.select("symbol", "block", "T", *[F.when(first, F.col(c)).alias(c) for c in ("open", "close", "min", "max", "total", "n")])
+    held = of_block.orderBy("T").rangeBetween(-(length - 1), 0)
+    # Partials follow each other in time, so the first open and the last close count.
+    merged = ends.select(
+        "symbol", "block", "T", F.first("open", ignorenulls=True).over(held).alias("open"),
+        F.last("close", ignorenulls=True).over(held).alias("close"), F.min("min").over(held).alias("min"),
+        F.max("max").over(held).alias("max"), F.sum("total").over(held).alias("total"), F.sum("n").over(held).alias("n"))
+    merged = merged.where((F.floor(F.col("T") / block) == F.col("block")) & (F.col("T") % step == 0)).withColumn("time", minutes_to_instant("T"))
     if keep is not None:
-        # A test on the window end commutes with grouping by it; applied after
-        # the merge it runs once per window rather than once per copy.
-        merged = merged.where(keep(F.col("T")))
-    return merged.select("symbol", F.col("T").alias("time"), *finish_summary())
+        merged = merged.where(keep(F.col("time")))
+    return merged.select("symbol", "time", *finish_summary())
 
 
 def rolling_stats(ticks: DataFrame, length="20 minutes", step="1 minute",
@@ -81,7 +100,7 @@ def rolling_stats(ticks: DataFrame, length="20 minutes", step="1 minute",
     """Quote summary per symbol over each window ``[T - length, T)`` sliding by
     ``step``, stamped with the window end ``T``; windows without ticks give no row."""
     parts = minute_partials(ticks, price_ties)
-    return sliding_from_partials(parts, _minutes(length), _minutes(step), price_ties)
+    return sliding_from_partials(parts, _minutes(length), _minutes(step))
 
 
 def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
@@ -96,7 +115,6 @@ def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
     after-hours ticks count. ``until`` defaults to the first minute boundary
     after the greatest tick time.
     """
-    L = _minutes(length)
     # The partials feed three branches (in-session windows, the night groups and
     # their running state). They are written once as a Parquet table in the
     # shared folder, so the ticks are scanned once and a lost executor does
@@ -104,18 +122,29 @@ def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
     spark = ticks.sparkSession
     table = fresh_dir(spark, "minute-partials")
     minute_partials(ticks, price_ties).write.mode("overwrite").parquet(table)
-    parts = spark.read.parquet(table)
+    return session_stats_from_partials(spark.read.parquet(table), _minutes(length), until, open_, close, tz, price_ties)
+
+
+def at_clock(day, clock: str, tz: str = EXCHANGE_TZ) -> Column:
+    """The instant at which the exchange's clock shows ``HH:MM`` on a date."""
+    date = F.col(day) if isinstance(day, str) else day
+    return wall_to_instant(F.to_timestamp_ntz(F.concat(date.cast("string"), F.lit(f" {clock}:00"[:9]))), tz)
+
+
+def session_stats_from_partials(parts: DataFrame, L: int = 20, until=None, open_: str = SESSION_OPEN,
+                                close: str = SESSION_CLOSE, tz: str = EXCHANGE_TZ, price_ties: bool = False) -> DataFrame:
+    """As :func:`rolling_stats_session`, from a stored table of minute partials."""
     if until is None:
         until = parts.agg(F.max("m").alias("u")).first()["u"]
         if until is None:
-            return sliding_from_partials(parts, L, 1, price_ties)
+            return sliding_from_partials(parts, L, 1)
     until_col = F.lit(until).cast("timestamp")
     parts = parts.where(F.col("m") <= until_col)
 
     def in_hours(T):
         return in_session(T, open_, close, tz) & (T <= until_col)
 
-    inside = sliding_from_partials(parts, L, 1, price_ties, keep=in_hours)
+    inside = sliding_from_partials(parts, L, 1, keep=in_hours)
 
     # Off-session: group partials by the close they follow.
     open_us, close_us = hhmm_micros(open_), hhmm_micros(close)
@@ -124,16 +153,10 @@ def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
     local_day = F.to_date(wall)
     anchor_day = (F.when(tod > F.lit(close_us - L * MICROS_PER_MINUTE), local_day)
                   .when(tod < F.lit(open_us), F.date_sub(local_day, 1)))
-    close_text, open_text = f"{close}:00"[:8], f"{open_}:00"[:8]
-
-    def at_clock(day_col, text):
-        wall_ts = F.to_timestamp_ntz(F.concat(day_col.cast("string"), F.lit(" " + text)))
-        return wall_to_instant(wall_ts, tz)
-
     tagged = parts.withColumn("anchor_day", anchor_day).where(F.col("anchor_day").isNotNull())
     groups = tagged.groupBy("symbol", "anchor_day").agg(F.min("m").alias("first_m"))
-    anchor = at_clock(F.col("anchor_day"), close_text)
-    reopen = at_clock(F.date_add(F.col("anchor_day"), 1), open_text)
+    anchor = at_clock("anchor_day", close, tz)
+    reopen = at_clock(F.date_add("anchor_day", 1), open_, tz)
     one_min = F.expr("INTERVAL 1 MINUTE")
     start = F.greatest(anchor + one_min, F.col("first_m"))
     stop = F.least(reopen - one_min, until_col)

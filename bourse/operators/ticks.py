@@ -43,8 +43,9 @@ def dedupe_ticks(ticks: DataFrame, key: str = "seq") -> DataFrame:
 def dedupe_within(ticks: DataFrame, *groups: str, key: str = "seq") -> DataFrame:
     """As :func:`dedupe_ticks`, before an aggregation by ``groups``, which copies share.
 
-    Rows are shuffled by the groups once, and the aggregation uses the same partitions."""
-    return ticks.repartition(*groups).dropDuplicates([*groups, key])
+    Rows are spread by group and key, so a group with most of the ticks fills no single task;
+    the aggregation then shuffles only what each task has folded."""
+    return ticks.dropDuplicates([*groups, key])
 
 
 def merge_ticks(held: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bourse.operators import bars as bars_ops
 from bourse.operators import growth as growth_ops
 from bourse.operators import rolling as rolling_ops
+from bourse.operators import splits as split_ops
 from bourse.operators import summary as summary_ops
 from bourse.operators import ticks as tick_ops
 from bourse.session import use_utc
@@ -89,6 +90,11 @@ def price_series(spark, base):
     return tick_ops.price_series(_t(spark, base, "daily_bars"), "close")
 
 
+def split_adjusted_bars(spark, base):
+    """Daily bars with stock splits taken out of prices and volumes."""
+    return split_ops.split_adjusted_bars(_t(spark, base, "daily_bars"))
+
+
 # ---- intraday bars ----------------------------------------------------------
 
 def latest_intraday_bars(spark, base):
@@ -192,6 +198,14 @@ def rolling_stats_session(spark, base):
     return rolling_ops.rolling_stats_session(_ticks(spark, base))
 
 
+def restate_late_stats_job(spark, base):
+    """Statistics of the minutes that lacked ticks when the live job wrote them, corrected in a statistics table."""
+    from bourse.plans.jobs import restate_late_stats_job as job
+    from bourse.session import fresh_dir
+    return job(spark, _t(spark, base, "tick_archive"), _t(spark, base, "watchlist"), fresh_dir(spark, "quote-stats"),
+               fresh_dir(spark, "restated"))
+
+
 # ---- tick messages ------------------------------------------------------------
 
 def decode_ticks(spark, base):

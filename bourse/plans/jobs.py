@@ -7,6 +7,8 @@ input leaves the same result.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ from bourse.operators import growth as growth_ops
 from bourse.operators import history as history_ops
 from bourse.operators import quotes as quote_ops
 from bourse.operators.bars import validate_daily_bars
+from bourse.operators.restate import late_session_stats
+from bourse.operators.statistics import STAT_COLUMNS
 from bourse.session import fresh_dir, use_utc
 from bourse.sources import bar_files
 from bourse.sources.messages import encode_ticks, write_messages
-from bourse.sources.stats_table import read_stats, upsert_stats
+from bourse.sources.stats_table import create_stats_table, read_stats, upsert_stats
 
 
 def _overwrite(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
@@ -63,6 +67,27 @@ def stats_upsert_job(spark: SparkSession, writes: DataFrame, table_dir: str,
     return read_stats(spark, table_dir)
 
 
+def restate_late_stats_job(spark: SparkSession, ticks: DataFrame, watchlist: DataFrame, table_dir: str,
+                           report_dir: str, length: int = 20) -> DataFrame:
+    """Correct the stored statistics of watchlist symbols for ticks that arrived after their minute was written.
+
+    The corrected rows go to ``report_dir`` with ``missed``, the number of ticks each lacked. Those that the
+    statistics table doesn't hold yet with the same values are written there; it keeps all other rows. A rerun
+    finds nothing to write.
+    """
+    use_utc(spark)
+    listed = ticks.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
+    _overwrite(late_session_stats(listed, length).select(*STAT_COLUMNS, "missed"), report_dir)
+    report = spark.read.parquet(report_dir)
+    create_stats_table(spark, table_dir)
+    stored = read_stats(spark, table_dir).alias("stored")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in STAT_COLUMNS]
+    changed = report.drop("missed").alias("new").join(stored, same, "left_anti")
+    # The clock is ahead of what the live job has written.
+    upsert_stats(spark, changed.withColumn("write_id", F.lit(time.time_ns() // 1000)), table_dir)
+    return report
+
+
 def merge_growth_report(spark: SparkSession, new_bars: DataFrame, report_dir: str,
                         bars_dir: str, max_abs: float | None = 1.0) -> DataFrame:
     """Merge newly arrived daily bars into a saved report.

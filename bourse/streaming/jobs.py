@@ -60,10 +60,10 @@ def _store_messages(decoded: DataFrame, ticks_dir: str | None, quarantine_dir: s
         try:
             if ticks_dir:
                 good = batch.where(F.col("reason").isNull()).select(*TICK_COLUMNS, *MESSAGE_KEY)
-                append_once(good, exchange_date("ts", tz), ticks_dir, checkpoint, batch_id)
+                append_once(good, exchange_date("ts", tz), ticks_dir, batch_id)
             if quarantine_dir:
                 bad = batch.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason", "received_at")
-                append_once(bad, exchange_date("received_at", tz), quarantine_dir, checkpoint, batch_id)
+                append_once(bad, exchange_date("received_at", tz), quarantine_dir, batch_id)
         finally:
             batch.unpersist()
 

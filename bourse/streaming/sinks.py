@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +11,16 @@ from bourse.sources.stats_table import table_exists
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 
 
-def append_once(batch: DataFrame, day: Column, path: str, checkpoint: str, batch_id: int) -> None:
+def append_once(batch: DataFrame, day: Column, path: str, batch_id: int) -> None:
     """Append the messages of a micro-batch that the table at ``path`` doesn't hold yet.
 
     The table is partitioned by ``date``, taken from ``day``, and by the batch.
     Copies of a message are identical and so have the same date: only the dates
     in the batch are read to find them, and a message may come any time late.
-    Repeating a batch replaces its own rows.
+    Repeating a batch replaces its own rows. A query keeps its id in its checkpoint, so
+    one that starts anew, even at the same path, replaces no rows of the one before.
     """
-    name = f"b{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+    name = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
     new = batch.withColumn("date", day).dropDuplicates(MESSAGE_KEY).withColumn("batch", F.lit(name))
     dates = [r["date"] for r in new.select("date").distinct().collect()]
     if not dates:

@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from bourse.operators.bars import latest_bars
+from bourse.operators.bars import daily_bars_from_ticks, latest_bars
 from bourse.operators.growth import growth_report, top_movers_daily
-from bourse.operators.rolling import rolling_stats, rolling_stats_session
+from bourse.operators.rolling import minute_partials, rolling_stats, rolling_stats_session, sliding_from_partials
 from bourse.operators.summary import quote_summary
 from bourse.operators.ticks import fresh_ticks
 
@@ -75,3 +75,17 @@ def test_freshness_bounds_reach_the_scan(stored):
     pushed = df._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(ts", pushed)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(ts", pushed)
+
+
+def test_a_hot_symbol_fills_no_single_task(stored):
+    ticks, _ = stored
+    plan = executed(daily_bars_from_ticks(ticks))
+    assert re.search(r"hashpartitioning\(symbol#\d+, time#\d+, seq#\d+", plan)
+
+
+def test_sliding_windows_copy_minutes_to_two_blocks_at_most(stored):
+    ticks, _ = stored
+    blocks = sliding_from_partials(minute_partials(ticks))
+    exploded = re.findall(r"explode\(sequence\(FLOOR\([^\n]*", blocks._jdf.queryExecution().optimizedPlan().toString())
+    assert len(exploded) == 1 and "60" in exploded[0]
+    assert executed(blocks).count("Exchange hashpartitioning") == 2

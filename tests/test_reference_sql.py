@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from bourse.operators import bars, decode, growth, history, quotes, rolling, statistics, summary, ticks
+from bourse.operators import bars, decode, growth, history, quotes, restate, rolling, splits, statistics, summary, ticks
 from bourse.plans import catalog
 from bourse.sources import messages
 
@@ -30,6 +30,7 @@ CASES = {
     "top_movers_daily": growth.TOP_MOVERS_DAILY_SQL,
     "events_growth_report": growth.EVENTS_GROWTH_REPORT_SQL,
     "price_series": growth.PRICE_SERIES_SQL,
+    "split_adjusted_bars": splits.SPLIT_ADJUSTED_BARS_SQL,
     "validate_daily_bars": bars.VALIDATE_DAILY_BARS_SQL,
     "latest_bars": bars.LATEST_BARS_SQL,
     "latest_intraday_bars": bars.LATEST_INTRADAY_BARS_SQL,
@@ -52,6 +53,7 @@ CASES = {
     "rolling_stats": rolling.ROLLING_STATS_SQL,
     "rolling_stats_session": rolling.ROLLING_STATS_SESSION_SQL,
     "events_rolling_stats": rolling.EVENTS_ROLLING_STATS_SQL,
+    "restate_late_stats_job": restate.RESTATE_LATE_STATS_SQL,
     "stats_upsert_job": statistics.LATEST_WRITES_SQL,
     "price_trace": statistics.PRICE_TRACE_SQL,
     "change_trace": statistics.CHANGE_TRACE_SQL,

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 import re
+import shutil
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -230,6 +231,18 @@ def test_archive_keeps_every_message_of_a_lagging_partition(spark, scratch):
     assert bad == Counter((p, i) for p in (0, 1) for i in range(0, 60, 10))
 
 
+def test_archive_keeps_its_rows_when_the_job_starts_anew(spark, scratch):
+    # Made-up messages, ten for each of two checkpoints at the same path.
+    base = dt.datetime(2026, 3, 10, 14, 0)
+    rows = [(i, 0, None, f"AA\t1.{i:02d}\t2026-3-10 10:{i:02d}:00", base + dt.timedelta(minutes=i)) for i in range(20)]
+    archive, ckpt, feed = (os.path.join(scratch, d) for d in ("a", "c", "in"))
+    for part in (rows[:10], rows[10:]):
+        land(spark, part, feed, 1, MESSAGE_SCHEMA)
+        jobs.tick_archive_job(read_tick_stream(spark, feed), archive, ckpt)
+        shutil.rmtree(ckpt)
+    assert sorted(r["seq"] for r in spark.read.parquet(archive).collect()) == list(range(20))
+
+
 def test_quiet_symbol_keeps_reporting_after_the_close(spark, scratch):
     close = dt.datetime(2026, 3, 10, 20, 0)
     rows = [("QQ", 5.0, close + dt.timedelta(minutes=5), 0)]
