@@ -32,10 +32,8 @@ from bourse.functions.ticks import finish_summary, mean_sql, partial_aggs
 from bourse.operators.ticks import priced
 from bourse.session import EXCHANGE_TZ, fresh_dir
 
-SUMMARY_OUT = ["symbol", "time", "open", "min", "max", "close", "mean", "per"]
 
-
-def _minutes(text) -> int:
+def whole_minutes(text) -> int:
     if isinstance(text, int):
         return text
     parts = str(text).split()
@@ -100,7 +98,7 @@ def rolling_stats(ticks: DataFrame, length="20 minutes", step="1 minute",
     """Quote summary per symbol over each window ``[T - length, T)`` sliding by
     ``step``, stamped with the window end ``T``; windows without ticks give no row."""
     parts = minute_partials(ticks, price_ties)
-    return sliding_from_partials(parts, _minutes(length), _minutes(step))
+    return sliding_from_partials(parts, whole_minutes(length), whole_minutes(step))
 
 
 def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
@@ -122,7 +120,7 @@ def rolling_stats_session(ticks: DataFrame, length="20 minutes", until=None,
     spark = ticks.sparkSession
     table = fresh_dir(spark, "minute-partials")
     minute_partials(ticks, price_ties).write.mode("overwrite").parquet(table)
-    return session_stats_from_partials(spark.read.parquet(table), _minutes(length), until, open_, close, tz, price_ties)
+    return session_stats_from_partials(spark.read.parquet(table), whole_minutes(length), until, open_, close, tz, price_ties)
 
 
 def at_clock(day, clock: str, tz: str = EXCHANGE_TZ) -> Column:

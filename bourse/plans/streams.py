@@ -9,13 +9,16 @@ checkpoint adds nothing.
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.ticks import SUMMARY_COLUMNS
 from bourse.operators.quotes import latest_vendor_quotes
 from bourse.operators.ticks import TICK_COLUMNS
-from bourse.session import fresh_dir, use_utc
+from bourse.session import EXCHANGE_TZ, fresh_dir, use_utc
 from bourse.sources.tables import table_path
 from bourse.streaming import jobs
 from bourse.streaming.session_stats import session_stats_stream
@@ -23,6 +26,7 @@ from bourse.streaming.sources import read_file_stream, read_tick_stream
 
 #: 13:26:30 and 18:00 New York, inside and outside trading hours.
 FIXED_CLOCKS = ("2026-03-20 17:26:30", "2026-03-20 22:00:00")
+SNAPSHOT_TIME = datetime(2026, 3, 4, tzinfo=ZoneInfo(EXCHANGE_TZ))
 YEAR = 2026  # year of the vendor quote times in these tables
 
 
@@ -87,14 +91,18 @@ def stream_stats_upsert(spark: SparkSession, base: str) -> DataFrame:
     return read_stats(spark, table)
 
 
+def snapshot_ticks(payloads: DataFrame, watchlist: DataFrame, year: int = YEAR) -> DataFrame:
+    """One tick (``seq = -1``) per watchlist symbol from its latest decodable vendor quote."""
+    latest = latest_vendor_quotes(payloads, year)
+    seeds = latest.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
+    return seeds.select("symbol", "price", "ts", F.lit(-1).cast("long").alias("seq"))
+
+
 def write_seed_snapshot(spark: SparkSession, payloads: DataFrame, watchlist: DataFrame,
                         path: str, year: int = YEAR) -> None:
     """One seed tick (``seq = -1``) per watchlist symbol from its latest
     decodable vendor quote, stored as files for a second stream."""
-    latest = latest_vendor_quotes(payloads, year)
-    seeds = latest.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
-    seeds.select("symbol", "price", "ts", F.lit(-1).cast("long").alias("seq")) \
-        .write.mode("overwrite").parquet(path)
+    snapshot_ticks(payloads, watchlist, year).write.mode("overwrite").parquet(path)
 
 
 def seed_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -125,6 +133,21 @@ def live_quote_stats_job(spark: SparkSession, base: str) -> DataFrame:
     return read_stats(spark, table)
 
 
+def live_quote_stats_from_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The live job from midnight on 4 March, New York. It begins with the latest vendor quote
+    of each watchlist symbol, so that all of them report from the first minute."""
+    from bourse.sources.stats_table import read_stats
+    from bourse.streaming.live import live_quote_stats
+    use_utc(spark)
+    watchlist = spark.read.parquet(table_path(base, "watchlist"))
+    payloads = spark.read.parquet(table_path(base, "quote_payloads")).where(F.col("fetched_at") < F.lit(SNAPSHOT_TIME))
+    messages = _messages(spark, base).where(F.col("received_at") >= F.lit(SNAPSHOT_TIME))
+    table = fresh_dir(spark, "live-stats")
+    live_quote_stats(spark, messages, watchlist, table, fresh_dir(spark, "live-quarantine"), fresh_dir(spark, "ckpt"),
+                     seeds=snapshot_ticks(payloads, watchlist), start=SNAPSHOT_TIME)
+    return read_stats(spark, table)
+
+
 def wallclock_quote_stats(spark: SparkSession, base: str) -> DataFrame:
     """Host-clock statistics of the decoded message feed: each offset once, one
     row per symbol per trigger, stamped with the minute the trigger ran."""

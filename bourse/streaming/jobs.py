@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.clock import exchange_date
-from bourse.functions.ticks import finish_summary, merge_aggs, partial_aggs
+from bourse.functions.ticks import partial_aggs
 from bourse.operators.decode import decoded_fields
+from bourse.operators.rolling import whole_minutes
 from bourse.operators.ticks import TICK_COLUMNS
 from bourse.session import EXCHANGE_TZ
+from bourse.streaming.session_stats import session_stats_stream
 from bourse.streaming.sinks import MESSAGE_KEY, append_once
 
-SUMMARY_OUT = ["symbol", "time", "open", "min", "max", "close", "mean", "per"]
-
 
 def run(writer, trigger: dict | None = None, timeout: float | None = None):
     """Start a stream writer. With the default trigger it processes everything
@@ -127,17 +127,11 @@ def rolling_stats_stream(ticks: DataFrame, length: str = "20 minutes", step: str
     """Quote summaries over windows ``[T - length, T)`` sliding by ``step``,
     appended once the watermark passes ``T``.
 
-    Two chained stateful aggregations: ticks fold into one-minute partials,
-    and each finished partial (stamped with ``window_time``, the last instant
-    of its minute) is merged into the sliding windows it belongs to. State
-    then grows with active symbol-minutes rather than with ticks, which keeps
-    a symbol with a very high tick rate cheap.
+    These are trading-hours statistics of an exchange that never closes.
     """
-    t = ticks.where(F.col("price").isNotNull()).withWatermark("ts", lateness)
-    minutes = t.groupBy("symbol", F.window("ts", "1 minute").alias("w")).agg(*partial_aggs())
-    part = minutes.groupBy("symbol", F.window(F.window_time("w"), length, step).alias("w2")).agg(
-        *merge_aggs())
-    return part.select("symbol", F.col("w2.end").alias("time"), *finish_summary())
+    every = whole_minutes(step)
+    rows = session_stats_stream(ticks, whole_minutes(length), lateness, open_="00:00", close="24:00")
+    return rows.where(F.unix_seconds("time") % (60 * every) == 0) if every > 1 else rows
 
 
 def stream_rolling_stats(ticks: DataFrame, sink: str, checkpoint: str, length: str = "20 minutes",

@@ -1,217 +1,251 @@
-"""Streaming trading-hours statistics with bounded per-symbol state.
+"""Streaming trading-hours and sliding statistics with bounded per-symbol state.
 
 For each symbol and minute boundary ``T`` the row covers ticks with
 ``lower(T) <= ts < T``: ``T - length`` while ``T`` is in trading hours,
 otherwise ``length`` before the latest close strictly before ``T``, so the set
-keeps growing through the night. Rows are emitted for every minute once the
-watermark passes it, also in minutes without new ticks, driven by event-time
-timeouts.
-
-State per symbol (``applyInPandasWithState``, grouped by symbol): minute
-partials for the last ``length`` minutes and any minutes ahead of the
-watermark, one running off-session accumulator, and the last minute emitted.
-Its size does not grow with the number of ticks or with the length of the
-night. One task folds all new ticks of a symbol into partials, so a batch
-should hold no more ticks of one symbol than a task can read in time.
+keeps growing through the night. A row is due once the watermark passes ``T``,
+also in minutes without new ticks; event-time timers see to that.
+
+Ticks fold into one-minute partials first, in a streaming aggregation that
+combines them before the shuffle. What reaches the task of a symbol is a row a
+minute, however many ticks it had. That task keeps the partials of the last
+``length`` minutes and one for the night before them. The state store must be
+RocksDB, which :func:`use_rocksdb` sets.
 """
 
 from __future__ import annotations
 
-import bisect
 import json
-import warnings
+from collections.abc import Iterator
 from datetime import datetime, timezone
-from decimal import ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from bourse.functions.clock import SESSION_CLOSE, SESSION_OPEN, hhmm_micros
-from bourse.functions.ticks import SUM_SCALE
+from bourse.functions.clock import MICROS_PER_DAY, SESSION_CLOSE, SESSION_OPEN, hhmm_micros
+from bourse.functions.ticks import PARTIAL_COLUMNS, SUM_SCALE, partial_aggs
 from bourse.session import EXCHANGE_TZ, ship_package
 
 MINUTE_US = 60_000_000
 HOUR_US = 3_600_000_000
-DAY_US = 86_400_000_000
 OUT_COLUMNS = ["symbol", "time_us", "open", "min", "max", "close", "mean", "per"]
 OUTPUT_SCHEMA = ("symbol string, time_us bigint, open double, min double, max double, "
                  "close double, mean double, per double")
-STATE_SCHEMA = "blob string"
-_QUANT = Decimal(1).scaleb(-SUM_SCALE)
-
-# Arrow batches of groups that emit nothing are empty frames; pandas warns when
-# they are concatenated, which is expected here.
-warnings.filterwarnings("ignore", message="The behavior of DataFrame concatenation with empty",
-                        category=FutureWarning)
-
-
-def _unscaled(price: float) -> int:
-    return int(Decimal(repr(float(price))).quantize(_QUANT, rounding=ROUND_HALF_UP).scaleb(SUM_SCALE))
-
-
-def _units(prices: np.ndarray) -> list:
-    """Exact price units at ``SUM_SCALE`` decimals. ``rint(p * 10^scale)`` is
-    exact while the scaled value is well inside the double's integer range and
-    the price has at most ``SUM_SCALE`` decimals; other prices take the decimal
-    path."""
-    scaled = prices * float(10 ** SUM_SCALE)
-    rounded = np.rint(scaled)
-    fast = (np.abs(scaled) < 1e14) & (np.abs(scaled - rounded) < 1e-6)
-    out = rounded.astype(np.int64).tolist()
-    for i in np.flatnonzero(~fast).tolist():
-        out[i] = _unscaled(prices[i])
-    return out
 
 
-def fold_ticks(parts: dict, pdf: pd.DataFrame) -> None:
-    """Fold a batch of ticks (``ts_us, seq, price``) into minute partials, one
-    vectorised group-by per batch, so a symbol with a very high tick rate costs
-    pandas work per tick and Python work per minute."""
-    if pdf.empty:
-        return
-    d = pd.DataFrame({"ts": pdf["ts_us"].to_numpy(np.int64), "seq": pdf["seq"].to_numpy(np.int64),
-                      "p": pdf["price"].to_numpy(np.float64)})
-    d = d.sort_values(["ts", "seq"], kind="mergesort")
-    d["m"] = (d["ts"] // MINUTE_US + 1) * MINUTE_US
-    d["u"] = pd.Series(_units(d["p"].to_numpy()), index=d.index, dtype=object)
-    g = d.groupby("m", sort=False).agg(
-        ots=("ts", "first"), oseq=("seq", "first"), open=("p", "first"),
-        cts=("ts", "last"), cseq=("seq", "last"), close=("p", "last"),
-        lo=("p", "min"), hi=("p", "max"), tot=("u", "sum"), n=("p", "size"))
-    for m, r in zip(g.index.tolist(), g.itertuples(index=False)):
-        part = [[int(r.ots), int(r.oseq)], float(r.open), [int(r.cts), int(r.cseq)], float(r.close),
-                float(r.lo), float(r.hi), int(r.tot), int(r.n)]
-        parts[int(m)] = _merge(parts.get(int(m)), part)
-
-
-def _merge(a, b):
-    """Merge two partials ``[okey, open, ckey, close, lo, hi, total, n]``."""
-    if a is None:
-        return list(b)
-    if b is None:
-        return list(a)
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep the state of streaming queries in RocksDB, with changelog checkpoints."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+def merge_partials(a, b):
+    """Merge two partials ``[open_key, open, close_key, close, min, max, total, n]``; either may be None."""
+    if a is None or b is None:
+        return list(a or b)
     o = a if a[0] <= b[0] else b
     c = a if a[2] >= b[2] else b
     return [o[0], o[1], c[2], c[3], min(a[4], b[4]), max(a[5], b[5]), a[6] + b[6], a[7] + b[7]]
 
 
-class _Calendar:
-    """Trading hours and last-close anchors of minute boundaries (epoch micros),
-    with the zone's UTC offset cached per hour."""
+class ExchangeClock:
+    """Trading hours of instants, with the zone's UTC offset cached per hour."""
 
     def __init__(self, open_: str, close: str, tz: str):
         self.zone = ZoneInfo(tz)
         self.open_us, self.close_us = hhmm_micros(open_), hhmm_micros(close)
         self._offsets: dict[int, int] = {}
 
-    def offset(self, t_us: int) -> int:
-        h = t_us // HOUR_US
-        off = self._offsets.get(h)
-        if off is None:
-            d = datetime.fromtimestamp(h * HOUR_US / 1e6, tz=timezone.utc).astimezone(self.zone)
-            off = int(d.utcoffset().total_seconds() * 1_000_000)
-            self._offsets[h] = off
-        return off
-
-    def classify(self, t_us: int):
-        """``(True, None)`` in session, else ``(False, anchor)`` with the latest
-        close strictly before ``t``."""
-        off = self.offset(t_us)
-        wall = t_us + off
-        tod = wall % DAY_US
-        if self.open_us <= tod <= self.close_us:
-            return True, None
-        close_wall = wall - tod + self.close_us
-        if close_wall >= wall:
-            close_wall -= DAY_US
-        return False, close_wall - self.offset(close_wall - off)
-
-
-def _session_state_fn(length_min: int, open_: str, close: str, tz: str):
-    cal = _Calendar(open_, close, tz)
-    span = length_min * MINUTE_US
-    scale = 10 ** SUM_SCALE
-
-    def fn(key, pdfs, state):
-        symbol = key[0]
-        st = json.loads(state.get[0]) if state.exists else {"parts": {}, "acc": None, "anchor": None, "last": None}
-        parts = {int(k): v for k, v in st["parts"].items()}
-        for pdf in pdfs:
-            fold_ticks(parts, pdf)
-        wm = state.getCurrentWatermarkMs()
-        limit = (wm * 1000 // MINUTE_US) * MINUTE_US if wm and wm > 0 else None
-        out = {c: [] for c in OUT_COLUMNS[1:]}
-        last, acc, anchor = st["last"], st["acc"], st["anchor"]
-        if limit is not None and (parts or acc is not None):
-            keys = sorted(parts)
-            t = last + MINUTE_US if last is not None else keys[0]
-            while t <= limit:
-                inside, a = cal.classify(t)
-                if inside:
-                    acc = anchor = None
-                    lo = bisect.bisect_left(keys, t - span + MINUTE_US)
-                    hi = bisect.bisect_right(keys, t)
-                    p = None
-                    for m in keys[lo:hi]:
-                        p = _merge(p, parts[m])
-                elif anchor != a:
-                    anchor, acc = a, None
-                    for m in keys[bisect.bisect_left(keys, a - span + MINUTE_US):bisect.bisect_right(keys, t)]:
-                        acc = _merge(acc, parts[m])
-                    p = acc
-                else:
-                    if t in parts:
-                        acc = _merge(acc, parts[t])
-                    p = acc
-                if p is not None:
-                    okey, open_p, ckey, close_p, lo_p, hi_p, total, n = p
-                    units = (2 * abs(total) * 100 + n * scale) // (2 * n * scale)
-                    out["time_us"].append(t)
-                    out["open"].append(open_p)
-                    out["min"].append(lo_p)
-                    out["max"].append(hi_p)
-                    out["close"].append(close_p)
-                    out["mean"].append((units if total >= 0 else -units) / 100)
-                    out["per"].append((close_p / open_p - 1.0) * 100.0 if open_p != 0 else None)
-                last = t
-                t += MINUTE_US
-            if last is not None:  # else the symbol's first minute is still open
-                parts = {m: v for m, v in parts.items() if m > last - span}
-        state.update((json.dumps({"parts": {str(m): v for m, v in parts.items()}, "acc": acc,
-                                  "anchor": anchor, "last": last}),))
-        if parts or acc is not None:
-            nxt = last + MINUTE_US if last is not None else min(parts)
-            # A timeout fires once the watermark has passed it, and the minute is due when it is reached.
-            state.setTimeoutTimestamp(max(nxt // 1000 - 1, (wm or 0) + 1))
-        if out["time_us"]:
-            frame = pd.DataFrame(out)
-            frame.insert(0, "symbol", symbol)
-            yield frame
-
-    return fn
+    def offset(self, hour: int) -> int:
+        """Micros to add to an instant of the given hour since 1970 for the wall clock."""
+        if hour not in self._offsets:
+            local = datetime.fromtimestamp(hour * 3600, tz=timezone.utc).astimezone(self.zone)
+            self._offsets[hour] = int(local.utcoffset().total_seconds() * 1_000_000)
+        return self._offsets[hour]
+
+    def offsets(self, instants: np.ndarray) -> np.ndarray:
+        hours, where = np.unique(instants // HOUR_US, return_inverse=True)
+        return np.array([self.offset(h) for h in hours.tolist()], np.int64)[where]
+
+    def in_session(self, t_us: int) -> bool:
+        return self.open_us <= (t_us + self.offset(t_us // HOUR_US)) % MICROS_PER_DAY <= self.close_us
+
+    def lower(self, ends: np.ndarray, span: int) -> np.ndarray:
+        """Where the set of each window end begins."""
+        offsets = self.offsets(ends)
+        clock = (ends + offsets) % MICROS_PER_DAY
+        close = ends + offsets - clock + self.close_us - np.where(clock <= self.close_us, MICROS_PER_DAY, 0)
+        anchor = close - self.offsets(close - offsets)
+        return np.where((self.open_us <= clock) & (clock <= self.close_us), ends, anchor) - span
+
+
+def extreme_between(values: np.ndarray, first: np.ndarray, last: np.ndarray, smaller) -> np.ndarray:
+    """The extreme of ``values[first:last + 1]`` for each pair, from extremes over powers of two."""
+    size = np.frexp(last - first + 1)[1] - 1
+    out = np.empty(len(first), values.dtype)
+    for k in range(int(size.max(initial=0)) + 1):
+        now = size == k
+        out[now] = smaller(values[first[now]], values[last[now] - 2 ** k + 1])
+        values = smaller(values[:-2 ** k], values[2 ** k:])
+    return out
+
+
+def exact_means(total: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Means rounded half up to cents, from exact sums of prices in units of ``SUM_SCALE`` decimals."""
+    n = n.astype(object) * 10 ** SUM_SCALE
+    cents = (2 * np.abs(total) * 100 + n) // (2 * n)
+    return np.where(total < 0, -cents, cents).astype(float) / 100
+
+
+def window_rows(parts: dict[int, list], ends: np.ndarray, lower: np.ndarray) -> pd.DataFrame:
+    """Statistics of each window end whose set holds a tick.
+
+    ``parts`` maps the end of a minute to its partial. Every set is a run of
+    minutes, so its sums are differences of running sums.
+    """
+    minutes = sorted(m for m in parts if m <= ends[-1])
+    if not minutes:
+        return pd.DataFrame(columns=OUT_COLUMNS[1:])
+    base = minutes[0] // MINUTE_US
+    size = ends[-1] // MINUTE_US - base + 1
+    at = np.array(minutes) // MINUTE_US - base
+    _, open_, _, close, low, high, total, n = zip(*[parts[m] for m in minutes], strict=True)
+
+    def spread(values, dtype, empty):
+        column = np.full(size, empty, dtype)
+        column[at] = np.array(values, dtype)
+        return column
+
+    held = spread(np.arange(len(at)), np.int64, -1)
+    last_held = np.maximum.accumulate(held)  # the last partial up to each minute
+    begin = np.maximum(lower // MINUTE_US + 1 - base, 0)
+    end = ends // MINUTE_US - base
+    first_held = np.searchsorted(at, begin)
+    keep = (end >= 0) & (first_held <= last_held[end])
+    ends, begin, end, first_held = ends[keep], begin[keep], end[keep], first_held[keep]
+    sums = [np.concatenate([np.zeros(1, d), np.cumsum(spread(v, d, 0))]) for v, d in ((total, object), (n, np.int64))]
+    sums = [s[end + 1] - s[begin] for s in sums]
+    opened, closed = np.array(open_, float)[first_held], np.array(close, float)[last_held[end]]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        per = np.where(opened != 0, (closed / opened - 1.0) * 100.0, None)
+    return pd.DataFrame({
+        "time_us": ends, "open": opened, "min": extreme_between(spread(low, float, np.inf), begin, end, np.minimum),
+        "max": extreme_between(spread(high, float, -np.inf), begin, end, np.maximum), "close": closed,
+        "mean": exact_means(*sums), "per": per})
+
+
+class SessionStatistics(StatefulProcessor):
+    """State and output of one symbol's statistics.
+
+    With ``start``, rows begin after it, and until trading hours first begin
+    their sets have no lower end: a seed counts however old it is.
+    """
+
+    def __init__(self, length: int, open_: str, close: str, tz: str, start_us: int | None = None):
+        self.span, self.hours, self.start = length * MINUTE_US, (open_, close, tz), start_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle, self.state = handle, handle.getValueState("minutes", "held string")
+        self.clock = ExchangeClock(*self.hours)
+        self.opening, self.first, self.oldest = None, 0, 0
+        if self.start is not None:
+            self.first = self.opening = (self.start // MINUTE_US + 1) * MINUTE_US
+            while not self.clock.in_session(self.opening):
+                self.opening += MINUTE_US
+            # What is out of all windows at the opening needn't keep its time.
+            self.oldest = min(self.first, self.opening - self.span)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.update({}, None, None, [initialState], timerValues)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        yield from self.report(key, rows, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self.report(key, [], timerValues)
+
+    def close(self) -> None:
+        pass
+
+    def lower(self, ends: np.ndarray) -> np.ndarray:
+        lower = self.clock.lower(ends, self.span)
+        return lower if self.opening is None else np.where(ends < self.opening, 0, lower)
+
+    def report(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        held = self.state.get() if self.state.exists() else None
+        parts, last, timer = json.loads(held[0]) if held else ({}, None, None)
+        out = self.update({int(m): p for m, p in parts.items()}, last, timer, rows, timerValues)
+        if out is not None and len(out):
+            out.insert(0, "symbol", key[0])
+            yield out
+
+    def update(self, parts: dict[int, list], last: int | None, timer: int | None, rows, timerValues) -> pd.DataFrame | None:
+        """Add new partials, compute the rows that are due, and keep what later rows need."""
+        for frame in rows:
+            for m, *part in zip(frame["m"].tolist(), *[frame[c].tolist() for c in PARTIAL_COLUMNS], strict=True):
+                part[0], part[2], part[6] = int(part[0]), int(part[2]), int(part[6])
+                m = max(m, self.oldest)
+                parts[m] = merge_partials(parts.get(m), part)
+        out, due = None, max(timerValues.getCurrentWatermarkInMs(), 0) * 1000 // MINUTE_US * MINUTE_US
+        first = last + MINUTE_US if last is not None else max(min(parts, default=0), self.first)
+        if parts and first <= due:
+            ends = np.arange(first, due + 1, MINUTE_US)
+            lower = self.lower(ends)
+            out, last = window_rows(parts, ends, lower), due
+            kept = {}
+            for m, part in parts.items():
+                # The night before the last minutes becomes one partial, which all its other rows hold.
+                at = m if m > due - self.span else max(int(lower[-1]) + MINUTE_US, self.oldest)
+                if m > lower[-1] or m > due - self.span:
+                    kept[at] = merge_partials(kept.get(at), part)
+            parts = kept
+        if timer is not None:
+            self.handle.deleteTimer(timer)
+        if not parts:
+            self.state.clear()
+            return out
+        timer = max((last + MINUTE_US if last is not None else first) // 1000 - 1, due // 1000 + 1)
+        self.handle.registerTimer(timer)
+        self.state.update((json.dumps([parts, last, timer]),))
+        return out
+
+
+def tick_partials(ticks: DataFrame, *keys) -> DataFrame:
+    """``symbol, m`` and the partial's columns per minute; ``m`` is the minute's end in micros."""
+    parts = ticks.groupBy("symbol", F.window("ts", "1 minute").alias("w"), *keys).agg(*partial_aggs())
+    units = (F.col("total") * F.lit(10 ** SUM_SCALE)).cast("decimal(38,0)")
+    return parts.select("symbol", F.window_time("w").alias("ts"), F.unix_micros("w.end").alias("m"),
+                        *[units.alias(c) if c == "total" else F.col(c) for c in PARTIAL_COLUMNS])
 
 
 def session_stats_stream(ticks: DataFrame, length: int = 20, lateness: str | None = "1 minute",
                          open_: str = SESSION_OPEN, close: str = SESSION_CLOSE,
-                         tz: str = EXCHANGE_TZ, dedupe: bool = False) -> DataFrame:
+                         tz: str = EXCHANGE_TZ, dedupe: bool = False, seeds: DataFrame | None = None,
+                         start: datetime | None = None) -> DataFrame:
     """Trading-hours statistics of a tick stream (``symbol, price, ts, seq``),
     one row per symbol and minute once the watermark passes it. With ``dedupe``
     each ``seq`` counts once (bounded by the same event-time watermark). Pass
     ``lateness=None`` when the input already carries its watermark, for
-    example one set on all messages before a filter."""
+    example one set on all messages before a filter.
+
+    ``seeds`` are stored ticks that the first batch starts from. With ``start``, an aware
+    datetime, rows begin after it and hold all seeds until trading hours first begin.
+    """
     t = ticks.where(F.col("price").isNotNull()).select("symbol", "price", "ts", "seq")
     if lateness is not None:
         t = t.withWatermark("ts", lateness)
     if dedupe:
         t = t.dropDuplicatesWithinWatermark(["seq"])
-    t = t.withColumn("ts_us", F.unix_micros("ts"))
+    use_rocksdb(ticks.sparkSession)
     ship_package(ticks.sparkSession)
-    rows = t.groupBy("symbol").applyInPandasWithState(
-        _session_state_fn(length, open_, close, tz), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    start_us = None if start is None else int(start.timestamp()) * 1_000_000
+    rows = tick_partials(t).groupBy("symbol").transformWithStateInPandas(
+        SessionStatistics(length, open_, close, tz, start_us), OUTPUT_SCHEMA, "append", "eventTime",
+        None if seeds is None else tick_partials(seeds.where(F.col("price").isNotNull())).groupBy("symbol"))
     return rows.select("symbol", F.timestamp_micros("time_us").alias("time"),
                        "open", "min", "max", "close", "mean", "per")

@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import json
 import time
+import warnings
 from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +30,58 @@ from bourse.operators.summary import quote_summary
 from bourse.operators.ticks import fresh_ticks
 from bourse.session import EXCHANGE_TZ, ship_package
 from bourse.streaming.jobs import run
-from bourse.streaming.session_stats import (
-    MINUTE_US, OUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, _Calendar, _merge, fold_ticks,
-)
+from bourse.streaming.session_stats import MINUTE_US, OUT_COLUMNS, OUTPUT_SCHEMA, ExchangeClock, merge_partials
+
+STATE_SCHEMA = "blob string"
+_QUANT = Decimal(1).scaleb(-SUM_SCALE)
+
+# Arrow batches of groups that emit nothing are empty frames; pandas warns when
+# they are concatenated, which is expected here.
+warnings.filterwarnings("ignore", message="The behavior of DataFrame concatenation with empty",
+                        category=FutureWarning)
+
+
+def _unscaled(price: float) -> int:
+    return int(Decimal(repr(float(price))).quantize(_QUANT, rounding=ROUND_HALF_UP).scaleb(SUM_SCALE))
+
+
+def _units(prices: np.ndarray) -> list:
+    """Exact price units at ``SUM_SCALE`` decimals. ``rint(p * 10^scale)`` is
+    exact while the scaled value is well inside the double's integer range and
+    the price has at most ``SUM_SCALE`` decimals; other prices take the decimal
+    path."""
+    scaled = prices * float(10 ** SUM_SCALE)
+    rounded = np.rint(scaled)
+    fast = (np.abs(scaled) < 1e14) & (np.abs(scaled - rounded) < 1e-6)
+    out = rounded.astype(np.int64).tolist()
+    for i in np.flatnonzero(~fast).tolist():
+        out[i] = _unscaled(prices[i])
+    return out
+
+
+def fold_ticks(parts: dict, pdf: pd.DataFrame) -> None:
+    """Fold a batch of ticks (``ts_us, seq, price``) into minute partials, one
+    vectorised group-by per batch, so a symbol with a very high tick rate costs
+    pandas work per tick and Python work per minute."""
+    if pdf.empty:
+        return
+    d = pd.DataFrame({"ts": pdf["ts_us"].to_numpy(np.int64), "seq": pdf["seq"].to_numpy(np.int64),
+                      "p": pdf["price"].to_numpy(np.float64)})
+    d = d.sort_values(["ts", "seq"], kind="mergesort")
+    d["m"] = (d["ts"] // MINUTE_US + 1) * MINUTE_US
+    d["u"] = pd.Series(_units(d["p"].to_numpy()), index=d.index, dtype=object)
+    g = d.groupby("m", sort=False).agg(
+        ots=("ts", "first"), oseq=("seq", "first"), open=("p", "first"),
+        cts=("ts", "last"), cseq=("seq", "last"), close=("p", "last"),
+        lo=("p", "min"), hi=("p", "max"), tot=("u", "sum"), n=("p", "size"))
+    for m, r in zip(g.index.tolist(), g.itertuples(index=False)):
+        part = [[int(r.ots), int(r.oseq)], float(r.open), [int(r.cts), int(r.cseq)], float(r.close),
+                float(r.lo), float(r.hi), int(r.tot), int(r.n)]
+        parts[int(m)] = merge_partials(parts.get(int(m)), part)
 
 
 def _wallclock_fn(max_age_s: int, every_s: int, open_: str, close: str, tz: str):
-    cal = _Calendar(open_, close, tz)
+    cal = ExchangeClock(open_, close, tz)
     scale = 10 ** SUM_SCALE
 
     def fn(key, pdfs, state):
@@ -43,7 +91,7 @@ def _wallclock_fn(max_age_s: int, every_s: int, open_: str, close: str, tz: str)
             fold_ticks(parts, pdf)
         now_ms = state.getCurrentProcessingTimeMs() or int(time.time() * 1000)
         now_us = now_ms * 1000
-        inside, _ = cal.classify(now_us)
+        inside = cal.in_session(now_us)
         if inside:
             cutoff = now_us - max_age_s * 1_000_000
             parts = {m: v for m, v in parts.items() if m > cutoff}
@@ -53,7 +101,7 @@ def _wallclock_fn(max_age_s: int, every_s: int, open_: str, close: str, tz: str)
             return
         p = None
         for v in parts.values():
-            p = _merge(p, v)
+            p = merge_partials(p, v)
         _, open_p, _, close_p, lo_p, hi_p, total, n = p
         units = (2 * abs(total) * 100 + n * scale) // (2 * n * scale)
         yield pd.DataFrame([{

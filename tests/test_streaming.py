@@ -14,6 +14,7 @@ from bourse.operators.rolling import rolling_stats, rolling_stats_session
 from bourse.streaming import jobs
 from bourse.streaming.session_stats import session_stats_stream
 from bourse.streaming.sources import read_file_stream, read_tick_stream
+from tests import brute
 
 TICK_SCHEMA = "symbol string, price double, ts timestamp, seq bigint"
 
@@ -286,14 +287,13 @@ def test_live_job_starts_from_a_snapshot_and_survives_a_restart(spark, scratch):
 
     start = dt.datetime(2026, 3, 10, 21, 0)  # after the close, where seeds stay
     seeds = [("AA", 10.0, start, -1), ("BB", 20.0, start, -1)]
-    land(spark, seeds, scratch + "/seed", 1)
     rows = [(i, i % 2, None, f"AA\t{11 + i}.0\t2026-3-10 17:{5 + i:02d}:00", start + dt.timedelta(minutes=5 + i)) for i in range(30)]
     listed = spark.createDataFrame([("AA",), ("BB",)], "symbol string")
     table, quarantine, ckpt, feed = (os.path.join(scratch, d) for d in ("t", "q", "c", "in"))
 
     def run():
         live_quote_stats(spark, read_tick_stream(spark, feed, max_files_per_trigger=1), listed, table, quarantine, ckpt,
-                         seed=read_file_stream(spark, scratch + "/seed"))
+                         seeds=spark.createDataFrame(seeds, TICK_SCHEMA))
 
     in_files(spark, rows, feed, MESSAGE_SCHEMA, [run, run])
     ticks = [*seeds, *[("AA", 11.0 + i, start + dt.timedelta(minutes=5 + i), i) for i in range(30)]]
@@ -303,6 +303,37 @@ def test_live_job_starts_from_a_snapshot_and_survives_a_restart(spark, scratch):
     assert got == want and {k[0] for k in got} == {"AA", "BB"}
 
 
+def test_seeds_count_until_trading_hours_first_begin(spark, scratch):
+    from bourse.sources.stats_table import read_stats
+    from bourse.streaming.live import live_quote_stats
+
+    start = dt.datetime(2026, 3, 10, 12, 0)  # 08:00 in New York
+    seeds = [("AA", 10.0, start - dt.timedelta(days=9), -1), ("BB", 20.0, start - dt.timedelta(minutes=1), -1),
+             ("CC", 30.0, start, -1)]
+    # Made-up messages every other minute for three hours; the first was quoted before the start.
+    rows = [(i, 0, None, f"AA\t{11 + i}.0\t2026-3-10 {(479 + 2 * i) // 60}:{(479 + 2 * i) % 60:02d}:30",
+             start + dt.timedelta(minutes=2 * i)) for i in range(90)]
+    listed = spark.createDataFrame([("AA",), ("BB",)], "symbol string")
+    table, quarantine, ckpt, feed = (os.path.join(scratch, d) for d in ("t", "q", "c", "in"))
+
+    def run():
+        live_quote_stats(spark, read_tick_stream(spark, feed, max_files_per_trigger=1), listed, table, quarantine, ckpt,
+                         seeds=spark.createDataFrame(seeds, TICK_SCHEMA), start=start.replace(tzinfo=dt.timezone.utc))
+
+    in_files(spark, rows, feed, MESSAGE_SCHEMA, [run, run])
+    ticks = [*seeds[:2], *[("AA", 11.0 + i, start + dt.timedelta(minutes=2 * i, seconds=-30), i) for i in range(90)]]
+    want, time = {}, start + brute.MINUTE
+    while time <= ticks[-1][2] - brute.MINUTE:
+        low = time - 20 * brute.MINUTE if brute.in_session(time) else dt.datetime.min
+        for symbol in ("AA", "BB"):
+            held = [t[1:] for t in ticks if t[0] == symbol and low <= t[2] < time]
+            if held:
+                want[symbol, time] = brute.summary(held)
+        time += brute.MINUTE
+    assert {(r["symbol"], r["time"]): tuple(r)[2:] for r in read_stats(spark, table).collect()} == want
+    assert ("BB", start + brute.MINUTE) in want
+
+
 def test_upsert_prunes_by_date(spark, scratch):
     from bourse.sources.stats_table import TABLE_SCHEMA, read_stats, upsert_stats
 
