@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import byte_bpe, html_text, kd_shards, ngram_join, packing, quality, suffix_dedup, url_filter, vector_graph, word_tokens
+from bourse.llm import (
+    byte_bpe, html_text, kd_shards, ngram_join, packing, personal_data, quality, suffix_dedup, token_alignment, url_filter,
+    vector_graph, word_tokens,
+)
 from bourse.sources.tables import read_table
 
 
@@ -86,3 +89,13 @@ def remove_repeated_text(spark: SparkSession, base: str) -> DataFrame:
     return whole.join(cut, "doc_id", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("_kept", "_whole").alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers stand for the same text in every document."""
+    return token_alignment.link_tokens(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def find_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    return personal_data.find_personal_data(read_table(spark, base, "documents"))
