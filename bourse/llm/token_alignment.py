@@ -11,8 +11,9 @@ byte. A pair of windows with the same ids is aligned once.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bourse.llm.byte_bpe import byte_characters, word_chunks
+from bourse.llm.byte_bpe import SPLIT_PATTERN, byte_characters
 from bourse.llm.scratch import stored
-from bourse.llm.word_tokens import known_chunks, load_tokenizer, share_file, small_batches
+from bourse.llm.word_tokens import load_tokenizer, share_file, small_batches
 
 #: Windows a worker remembers before it starts anew; bounds its memory, not the result.
-REMEMBERED_WINDOWS = 400_000
+REMEMBERED_WINDOWS = 500_000
 #: Id pairs up to which their counts are broadcast; beyond, the join shuffles.
 BROADCAST_PAIRS = 2_000_000
 PAIR_SHIFT = 1 << 32
+#: Links from which on a group's repeated ids are counted, so that a long run without shared ends stays small.
+LONG_GROUP = 100
 
 TOKENS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
@@ -38,12 +41,23 @@ def byte_level_tokens(tokenizer) -> list[bytes]:
     """The bytes of every token, by id, of a byte-level model of the ``tokenizers`` library."""
     values = {c: b for b, c in enumerate(byte_characters())}
     tokens = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
+    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
         if all(c in values for c in token):
             tokens[i] = bytes(values[c] for c in token)
     return tokens
 
 
+def byte_level_encoding(tokens: list[bytes]):
+    """The same tokenizer for ``tiktoken``, which is several times faster on running text.
+
+    In such a model, tokens have their ids in the order in which their merges were learnt.
+    """
+    import tiktoken
+
+    ranks = {token: i for i, token in enumerate(tokens) if token}
+    return tiktoken.Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def piece_tokens(pieces) -> list[bytes]:
     """The bytes of every piece, by id, of a ``sentencepiece`` model."""
     return [bytes([int(pieces.id_to_piece(i)[1:-1], 16)]) if pieces.is_byte(i)
@@ -65,58 +79,66 @@ class Side:
 
 
 class Alignments:
-    """Windows that were aligned before, by their ids."""
+    """Aligns texts window by window, and remembers windows by their ids."""
 
     def __init__(self, a: Side, b: Side):
         self.a, self.b = a, b
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.texts: list[str] = []
-        self.groups: list[int] = []
-        self.pairs: list[np.ndarray] = []
-        self.links: list[np.ndarray] = []
-
-    def add(self, key: tuple[bytes, bytes]) -> int:
-        """Align a window: walk along both sides, and close a group wherever both have the same length."""
-        a, b = (np.frombuffer(ids, "<u4") for ids in key)
-        ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
-        shared = np.intersect1d(ends_a, ends_b)
-        cuts = [np.searchsorted(ends, shared, "right").tolist() for ends in (ends_a, ends_b)]
-        texts, links, first_a, first_b = [], Counter(), 0, 0
-        for last_a, last_b in zip(*cuts, strict=True):
-            own_a, own_b = a[first_a:last_a].tolist(), b[first_b:last_b].tolist()
+        self.lengths = a.lengths.tolist(), b.lengths.tolist()
+        #: The ids of a window's tokens -> its groups as text, its linked id pairs, and those of long groups with their numbers.
+        self.known: dict[tuple[bytes, bytes], tuple[str, bytes, Counter | None]] = {}
+
+    def window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes, Counter | None]:
+        """Walk along both sides, and close a group wherever both have the same length."""
+        a, b = array("I", key[0]).tolist(), array("I", key[1]).tolist()
+        lengths_a, lengths_b = self.lengths
+        texts, pairs, many, i, j = [], [], None, 0, 0
+        while i < len(a):
+            first_a, first_b, x, y = i, j, a[i], b[j]
+            ahead = lengths_a[x] - lengths_b[y]
+            i, j = i + 1, j + 1
+            if not ahead:
+                texts.append(f"{x}|{y}")
+                pairs.append(x * PAIR_SHIFT + y)
+                continue
+            while ahead:
+                if ahead < 0:
+                    ahead += lengths_a[a[i]]
+                    i += 1
+                else:
+                    ahead -= lengths_b[b[j]]
+                    j += 1
+            own_a, own_b = a[first_a:i], b[first_b:j]
             texts.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            counts = Counter(own_b)  # so that a long run without shared ends stays small
-            for x, n in Counter(own_a).items():
-                for y, m in counts.items():
-                    links[x * PAIR_SHIFT + y] += n * m
-            first_a, first_b = last_a, last_b
-        self.known[key] = number = len(self.texts)
-        self.texts.append(";".join(texts))
-        self.groups.append(len(texts))
-        self.pairs.append(np.array(list(links), np.int64))
-        self.links.append(np.array(list(links.values()), np.int64))
-        return number
+            if len(own_a) * len(own_b) <= LONG_GROUP:
+                pairs += [x * PAIR_SHIFT + y for x in own_a for y in own_b]
+            else:
+                many, times = many or Counter(), Counter(own_b)
+                for x, n in Counter(own_a).items():
+                    many.update({x * PAIR_SHIFT + y: n * m for y, m in times.items()})
+        found = self.known[key] = ";".join(texts), array("q", pairs).tobytes(), many
+        return found
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray, np.ndarray]:
         """Number of groups, their digest, and the text's id pairs with their numbers of links."""
         if len(self.known) > REMEMBERED_WINDOWS:
-            self.clear()
+            self.known.clear()
         (places_a, bytes_a), (places_b, bytes_b) = self.a.word_starts(a), self.b.word_starts(b)
         _, both_a, both_b = np.intersect1d(bytes_a, bytes_b, assume_unique=True, return_indices=True)
         cuts_a, cuts_b = ([0, *(4 * p).tolist(), 4 * n] for p, n in ((places_a[both_a], len(a)), (places_b[both_b], len(b))))
         raw_a, raw_b = a.tobytes(), b.tobytes()
-        keys = [(raw_a[i:j], raw_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False)]
-        windows = [self.known[key] if key in self.known else self.add(key) for key in keys]
-        digest = hashlib.sha256(";".join(map(self.texts.__getitem__, windows)).encode()).hexdigest()
-        times = Counter(windows)
-        pairs = np.concatenate([self.pairs[w] for w in times])
-        links = np.concatenate([self.links[w] * n for w, n in times.items()])
-        order = np.argsort(pairs, kind="stable")
-        pairs, first = np.unique(pairs[order], return_index=True)
-        return sum(self.groups[w] * n for w, n in times.items()), digest, pairs, np.add.reduceat(links[order], first)
+        known, windows = self.known, []
+        for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False):
+            key = raw_a[i:j], raw_b[k:m]
+            windows.append(known.get(key) or self.window(key))
+        texts, pairs, many = zip(*windows, strict=True)
+        groups = ";".join(texts)
+        pairs, links = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
+        if any(many):
+            total = Counter(dict(zip(pairs.tolist(), links.tolist(), strict=True)))
+            for some in filter(None, many):
+                total.update(some)
+            pairs, links = np.array(list(total), np.int64), np.array(list(total.values()), np.int64)
+        return groups.count(";") + 1, hashlib.sha256(groups.encode()).hexdigest(), pairs, links
 
 
 def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) -> DataFrame:
@@ -130,16 +152,12 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
     """
     names = [share_file(docs, path) for path in (byte_level_path, pieces_path)]
 
-    def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-        tokenizer = load_tokenizer(path)
-        return lambda chunks: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
-        known = known_chunks(names[0], encoder)
         pieces = SentencePieceProcessor(model_file=SparkFiles.get(names[1]))
         a_side, b_side = Side(byte_level_tokens(load_tokenizer(SparkFiles.get(names[0])))), Side(piece_tokens(pieces))
+        encoding = byte_level_encoding(a_side.tokens)
         alignments = Alignments(a_side, b_side)
         for batch in small_batches(batches):
             rows, pairs, links = [], [], []
@@ -150,7 +168,7 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
                 if not text:
                     continue
                 whole = " " + text
-                a, b = np.frombuffer(known.joined(word_chunks(whole)), "<u4"), np.array(pieces.encode(text), "<u4")
+                a, b = np.array(encoding.encode_ordinary(whole), "<u4"), np.array(pieces.encode(text), "<u4")
                 if any(b"".join(map(side.tokens.__getitem__, ids.tolist())) != whole.encode() for side, ids in ((a_side, a), (b_side, b))):
                     continue
                 n_groups, digest, pairs[-1], links[-1] = alignments.align(a, b)
