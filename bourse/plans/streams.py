@@ -149,12 +149,13 @@ def live_quote_stats_from_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wallclock_quote_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Host-clock statistics of the decoded message feed: each offset once, one
-    row per symbol per trigger, stamped with the minute the trigger ran."""
+    """Host-clock statistics of the decoded message feed, one row per symbol per trigger, stamped with the
+    minute the trigger ran. The feed is first archived, which leaves each message once, however late it comes."""
     from bourse.streaming.wallclock import wallclock_stats_stream
     use_utc(spark)
-    decoded = jobs.decode_stream(jobs.once_per_message(_messages(spark, base)))
-    good = decoded.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+    archive = fresh_dir(spark, "archive")
+    jobs.tick_archive_job(_messages(spark, base), archive, fresh_dir(spark, "ckpt"))
+    good = read_file_stream(spark, archive).select(*TICK_COLUMNS)
     sink, ckpt = fresh_dir(spark, "wallclock"), fresh_dir(spark, "ckpt")
     w = (wallclock_stats_stream(good).writeStream.format("parquet")
          .option("checkpointLocation", ckpt).option("path", sink).outputMode("append"))

@@ -4,8 +4,8 @@ replayed batch overwrites its own output) and can be stopped and restarted
 at any point without losing or repeating rows.
 
 A message is identified by its partition and offset. Jobs that store messages
-look up in the stored table which ones it already has, so neither a late
-partition nor a late copy is lost or stored twice.
+keep with the table which offsets it has taken, so neither a late partition nor
+a late copy is lost or stored twice.
 """
 
 from __future__ import annotations
@@ -35,15 +35,6 @@ def run(writer, trigger: dict | None = None, timeout: float | None = None):
     return q
 
 
-def once_per_message(messages: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Drop redelivered messages of a stream without keeping every offset.
-
-    Messages that are read over ``delay`` later than others received after them
-    are dropped, so it must exceed the longest time a partition can lag.
-    """
-    return messages.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def decode_stream(messages: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """``seq, symbol, price, ts, reason`` and the message itself, for each message."""
     d = decoded_fields("value", tz)
@@ -59,11 +50,10 @@ def _store_messages(decoded: DataFrame, ticks_dir: str | None, quarantine_dir: s
         batch.persist()
         try:
             if ticks_dir:
-                good = batch.where(F.col("reason").isNull()).select(*TICK_COLUMNS, *MESSAGE_KEY)
-                append_once(good, exchange_date("ts", tz), ticks_dir, batch_id)
+                append_once(batch, F.col("reason").isNull(), [*TICK_COLUMNS, *MESSAGE_KEY], exchange_date("ts", tz), ticks_dir, batch_id)
             if quarantine_dir:
-                bad = batch.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason", "received_at")
-                append_once(bad, exchange_date("received_at", tz), quarantine_dir, batch_id)
+                append_once(batch, F.col("reason").isNotNull(), [*MESSAGE_KEY, "value", "reason", "received_at"],
+                            exchange_date("received_at", tz), quarantine_dir, batch_id)
         finally:
             batch.unpersist()
 

@@ -232,6 +232,22 @@ def test_archive_keeps_every_message_of_a_lagging_partition(spark, scratch):
     assert bad == Counter((p, i) for p in (0, 1) for i in range(0, 60, 10))
 
 
+def test_archive_remembers_offsets_as_ranges(spark, scratch):
+    from bourse.streaming.sinks import TAKEN
+
+    base = dt.datetime(2026, 3, 10, 14, 0)
+    rows = [(i, i % 2, None, "AA\t1.5\t2026-3-10 10:00:00" if i % 5 else "bad", base) for i in range(200) if i not in (50, 51)]
+    gap = [(i, i % 2, None, "AA\t1.5\t2026-3-10 10:00:00", base) for i in (50, 51, 52)]  # the last one is a copy
+    archive, ckpt, feed = (os.path.join(scratch, d) for d in ("a", "c", "in"))
+    for part in (rows, gap):
+        # Made-up messages; halving the offsets makes them gapless in each partition.
+        land(spark, [(i // 2, *rest) for i, *rest in part], feed, 1, MESSAGE_SCHEMA)
+        jobs.tick_archive_job(read_tick_stream(spark, feed), archive, ckpt)
+    taken = sorted((r["msg_partition"], r["first"], r["last"]) for r in spark.read.parquet(f"{archive}/{TAKEN}").collect())
+    assert taken == [(0, 0, 24), (0, 25, 25), (0, 26, 99), (1, 0, 24), (1, 25, 25), (1, 26, 99)]
+    assert spark.read.parquet(archive).count() == sum(i % 5 > 0 for i, *_ in rows) + 2
+
+
 def test_archive_keeps_its_rows_when_the_job_starts_anew(spark, scratch):
     # Made-up messages, ten for each of two checkpoints at the same path.
     base = dt.datetime(2026, 3, 10, 14, 0)
@@ -334,17 +350,29 @@ def test_seeds_count_until_trading_hours_first_begin(spark, scratch):
     assert ("BB", start + brute.MINUTE) in want
 
 
-def test_upsert_prunes_by_date(spark, scratch):
+def test_upsert_writes_its_own_rows_and_compacts_full_dates(spark, scratch):
     from bourse.sources.stats_table import TABLE_SCHEMA, read_stats, upsert_stats
 
     day = dt.datetime(2026, 3, 10, 14, 0)
     schema = "write_id bigint, symbol string, time timestamp, open double, min double, max double, close double, mean double, per double"
-    first = [(k, "AA", day + dt.timedelta(days=k), 1.0, 1.0, 1.0, 1.0, 1.0, 0.0) for k in range(4)]
-    upsert_stats(spark, spark.createDataFrame(first, schema), scratch + "/t")
-    kept = {p for p in os.listdir(scratch + "/t/date=2026-03-12")}
-    upsert_stats(spark, spark.createDataFrame([(9, "AA", day, 1.0, 1.0, 1.0, 2.0, 1.0, 1.0)], schema), scratch + "/t")
-    assert {p for p in os.listdir(scratch + "/t/date=2026-03-12")} == kept
-    assert [r["close"] for r in read_stats(spark, scratch + "/t").orderBy("time").collect()] == [2.0, 1.0, 1.0, 1.0]
+
+    def write(k, time, close, **options):
+        row = (k, "AA", time, 1.0, 1.0, 1.0, close, 1.0, 0.0)
+        upsert_stats(spark, spark.createDataFrame([row], schema), scratch + "/t", **options)
+
+    def files(date):
+        return {f for f in os.listdir(f"{scratch}/t/date={date}") if f.endswith(".parquet")}
+
+    for k in range(3):
+        write(k, day + dt.timedelta(days=k), 1.0)
+    before = files("2026-03-10"), files("2026-03-11")
+    write(9, day, 2.0)
+    write(5, day, 3.0)  # an older write that comes late
+    assert files("2026-03-11") == before[1] and files("2026-03-10") > before[0] and len(files("2026-03-10")) == 3
+    assert [r["close"] for r in read_stats(spark, scratch + "/t").orderBy("time").collect()] == [2.0, 1.0, 1.0]
+    write(10, day + dt.timedelta(minutes=1), 4.0, most_files=3)
+    assert len(files("2026-03-10")) == 1 and files("2026-03-11") == before[1]
+    assert [r["close"] for r in read_stats(spark, scratch + "/t").orderBy("time").collect()] == [2.0, 4.0, 1.0, 1.0]
     plan = spark.read.schema(TABLE_SCHEMA).parquet(scratch + "/t").where(F.col("date").isin([day.date()]))
     assert re.search(r"PartitionFilters: \[[^\]]*date", plan._jdf.queryExecution().toString())
 
