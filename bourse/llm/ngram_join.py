@@ -12,6 +12,7 @@ take part once.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +24,15 @@ from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from bourse.llm.components import components
-from bourse.llm.scratch import stored
+from bourse.llm.scratch import passing_tables, stored
 from bourse.llm.shingles import ShingleHasher, mixed, text_slices
 
 #: Fragments for each one that a similar set may spoil; more allow the small ones to be left out.
 FRAGMENTS_PER_SPOILT = 1.25
 #: Sets of one key that are compared in one task; more are split into blocks.
 BLOCK_SETS = 4096
-#: Tasks that compare what is left between components.
-TASKS = 512
+#: Fewest tasks that compare what is left between components, and rows from which on there are more.
+TASKS, TASK_ROWS = 128, 5000
 #: Pairs between two components that are compared before all others.
 FIRST_PAIRS = 4
 #: Fragments in which overlaps are counted.
@@ -93,15 +94,39 @@ def folded(bits: np.ndarray, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
 
 
+def differing_bits(parities: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many parity bits the sets at the places ``a`` and ``b`` differ; the longer one of two is folded."""
+    sizes = np.array([len(p) for p in parities])
+    common = np.minimum(sizes[a], sizes[b])
+    counts = np.empty(len(a), np.int64)
+    for size in np.unique(common).tolist():
+        which = np.flatnonzero(common == size)
+        used, at = np.unique(np.concatenate([a[which], b[which]]), return_inverse=True)
+        bits = np.stack([folded(parities[k], size) for k in used.tolist()]).view(np.uint64)
+        step = max(1, (1 << 24) // size)
+        for low in range(0, len(which), step):
+            one, other = at[:len(which)][low:low + step], at[len(which):][low:low + step]
+            counts[which[low:low + step]] = np.bitwise_count(bits[one] ^ bits[other]).sum(axis=1, dtype=np.int64)
+    return counts
+
+
 @F.pandas_udf(LongType())
-def differing_bits(a: pd.Series, b: pd.Series) -> pd.Series:
+def differing_bits_of(a: pd.Series, b: pd.Series) -> pd.Series:
     """In how many parity bits two sets differ."""
-    counts = []
-    for one, other in zip(a, b, strict=True):
-        one, other = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
-        size = min(len(one), len(other))
-        counts.append(int(np.bitwise_count(folded(one, size) ^ folded(other, size)).sum()))
-    return pd.Series(counts, dtype="int64")
+    parities = [np.frombuffer(bits, np.uint8) for bits in [*a, *b]]
+    places = np.arange(len(a))
+    return pd.Series(differing_bits(parities, places, places + len(a)), dtype="int64")
+
+
+def few_between(found: np.ndarray, most: int | None) -> np.ndarray:
+    """At most ``most`` rows (a, b, component of a, component of b) for each two components."""
+    order = np.lexsort((found[:, 1], found[:, 0], found[:, 3], found[:, 2]))
+    found = found[order]
+    if most is None or not len(found):
+        return found
+    first = np.concatenate([[True], (found[1:, 2:] != found[:-1, 2:]).any(axis=1)])
+    starts = np.flatnonzero(first)
+    return found[np.arange(len(found)) - starts[np.cumsum(first) - 1] < most]
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -170,29 +195,30 @@ def fragment_sets(docs: DataFrame, words: int) -> DataFrame:
         run, "set_id long, fragment int, shingles array<bigint>")
 
 
-def pairs_across(apart: DataFrame, percent: int) -> DataFrame:
+def pairs_across(apart: DataFrame, percent: int, most: int | None) -> DataFrame:
     """Pairs (a, b) of sets that share a key, but not a component, and may be similar by sizes and parity bits.
 
-    ``apart`` has the columns key, set_id, component, n_shingles and bits0 to bits3. The sets of a key are
-    compared in blocks, and only what the bits don't rule out leaves a task. A key with
+    ``apart`` is a stored table with the columns key, set_id, component, n_shingles, bits0 to bits3 and parity. The
+    sets of a key are compared in blocks, first by the folded and then by all parity bits, and only what they don't
+    rule out leaves a task: with ``most``, no more than so many pairs for each two components. A key with
     more than BLOCK_SETS sets is spread over a task for every two blocks.
     """
+    tasks = max(TASKS, math.ceil(apart.count() / TASK_ROWS))
     blocks = F.ceil(F.count("*").over(Window.partitionBy("key")) / BLOCK_SETS).cast("int")
     own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
     spread = apart.withColumn("_blocks", blocks).withColumn("_own", own).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     group = F.xxhash64("key", F.least("_own", "_other"), F.greatest("_own", "_other"))
-    rows = spread.select(group.alias("_group"), *apart.columns[1:]).withColumn("_task", F.pmod("_group", F.lit(TASKS)))
+    rows = spread.select(group.alias("_group"), *apart.columns[1:]).withColumn("_task", F.pmod("_group", F.lit(tasks)))
 
     def compare(table: pa.Table) -> pa.Table:
-        column = {name: table[name].to_numpy() for name in table.column_names}
-        order = np.argsort(column["_group"], kind="stable")
-        column = {name: values[order] for name, values in column.items()}
+        table = table.sort_by("_group")
+        column = {name: table[name].to_numpy() for name in table.column_names if name != "parity"}
+        parities = [np.frombuffer(bits, np.uint8) for bits in table["parity"].to_pylist()]
         bits = np.stack([column[f"bits{k}"] for k in range(4)], axis=1).view(np.uint64)
-        edges = np.flatnonzero(np.diff(column["_group"], prepend=0, append=0)) if len(order) else np.zeros(0, int)
-        edges = np.unique(np.concatenate([[0], edges, [len(order)]]))
-        found = [np.zeros((0, 2), np.int64)]
-        for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        edges = [0, *(np.flatnonzero(np.diff(column["_group"])) + 1).tolist(), len(parities)]
+        found = [np.zeros((0, 4), np.int64)]
+        for low, high in itertools.pairwise(edges):
             size, component = column["n_shingles"][low:high], column["component"][low:high]
             for row in range(low, high, 256):
                 part = slice(row, min(high, row + 256))
@@ -200,9 +226,12 @@ def pairs_across(apart: DataFrame, percent: int) -> DataFrame:
                 flipped = np.bitwise_count(bits[part, None] ^ bits[None, low:high]).sum(axis=2, dtype=np.int64)
                 fits = ((column["component"][part, None] < component) & (flipped * (100 + percent) <= (mine + size) * (100 - percent))
                         & (np.minimum(mine, size) * 100 >= np.maximum(mine, size) * percent))
-                x, y = np.nonzero(fits)
-                found.append(np.stack([column["set_id"][row + x], column["set_id"][low + y]], axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+                a, b = np.nonzero(fits)
+                a, b = row + a, low + b
+                close = differing_bits(parities, a, b) * (100 + percent) <= (column["n_shingles"][a] + column["n_shingles"][b]) * (100 - percent)
+                a, b = a[close], b[close]
+                found.append(few_between(np.stack([column[name][k] for name in ("set_id", "component") for k in (a, b)], axis=1), most))
+        pairs = np.unique(np.sort(few_between(np.unique(np.concatenate(found), axis=0), most)[:, :2], axis=1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return rows.groupBy("_task").applyInArrow(compare, "a long, b long").distinct()
@@ -212,7 +241,7 @@ def not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of set ids whose parity bits, in full, allow them to be similar."""
     seen = sets.select("set_id", "n_shingles", "parity")
     both = pairs.join(seen.toDF("a", "_size_a", "_bits_a"), "a").join(seen.toDF("b", "_size_b", "_bits_b"), "b")
-    return both.where(differing_bits("_bits_a", "_bits_b") * (100 + percent)
+    return both.where(differing_bits_of("_bits_a", "_bits_b") * (100 + percent)
                       <= (F.col("_size_a") + F.col("_size_b")) * (100 - percent)).select("a", "b")
 
 
@@ -247,6 +276,12 @@ def most_agreeing(placed: DataFrame, turn: int) -> DataFrame:
     return best.select(F.least("set_id", "_other").alias("a"), F.greatest("set_id", "_other").alias("b")).distinct()
 
 
+def with_components(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The keys of sets with the component that each set has by the links found so far."""
+    return stored(shared.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
+                  .withColumn("component", F.coalesce("component", "set_id")), "placed-keys")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -261,8 +296,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keys, as long as this joins components. Then all that still share a key across components
     are compared, so no link that matters is missed, but a large group of copies
     isn't compared in all pairs.
+
+    The result is stored, and the tables that led to it are removed.
     """
-    docs = docs.select("doc_id", "text")
+    with passing_tables(docs.sparkSession):
+        return stored(grouped_documents(docs.select("doc_id", "text"), words, percent), "near-duplicates", lasting=True)
+
+
+def grouped_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The work of :func:`near_duplicates`."""
     every = stored(shingle_sets(docs, words), "shingle-sets")
     firsts = every.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = stored(every.join(firsts, ["set_id", "doc_id"]), "distinct-sets")
@@ -280,28 +322,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         new = stored(similar_pairs(pairs, sets, parts, percent), "similar")
         found = new.count()
         links = new if links is None else stored(links.unionByName(new).distinct(), "similar")
-        placed = stored(shared.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
-                        .withColumn("component", F.coalesce("component", "set_id")), "placed-keys")
+        placed = with_components(shared, links)
         if found * 10 <= links.count():  # the rest is quicker to compare at once
             break
-    # What is left: sets that share a key but not a component.
-    apart = stored(placed.withColumn("_least", F.min("component").over(of_key)).withColumn("_most", F.max("component").over(of_key))
-                   .where("_least <> _most").select("key", "set_id", "component")
-                   .join(sets.select("set_id", "n_shingles", "bits0", "bits1", "bits2", "bits3"), "set_id")
-                   .select("key", "set_id", "component", "n_shingles", "bits0", "bits1", "bits2", "bits3"), "open-keys")
-    across = stored(not_ruled_out(pairs_across(apart, percent).join(tried, ["a", "b"], "left_anti"), sets, percent), "pairs")
-    # Two components need one link, so a few pairs between them come first and the others only if those fail.
+    # What is left: sets that share a key but not a component. Two components need one link, so a few
+    # pairs between them come first, and the others only if those fail.
     for most in (FIRST_PAIRS, None):
-        now = stored(components(links), "components")
-        of_a, of_b = now.toDF("a", "_in_a"), now.toDF("b", "_in_b")
-        still = (across.join(of_a, "a", "left").join(of_b, "b", "left")
-                 .select("a", "b", F.coalesce("_in_a", "a").alias("_in_a"), F.coalesce("_in_b", "b").alias("_in_b")).where("_in_a <> _in_b"))
+        apart = stored(placed.withColumn("_least", F.min("component").over(of_key)).withColumn("_most", F.max("component").over(of_key))
+                       .where("_least <> _most").select("key", "set_id", "component")
+                       .join(sets.select("set_id", "n_shingles", "bits0", "bits1", "bits2", "bits3", "parity"), "set_id")
+                       .select("key", "set_id", "component", "n_shingles", "bits0", "bits1", "bits2", "bits3", "parity"), "open-keys")
+        pairs = stored(pairs_across(apart, percent, most).join(tried, ["a", "b"], "left_anti"), "pairs")
+        links = stored(links.unionByName(similar_pairs(pairs, sets, parts, percent)), "similar")
         if most:
-            nth = F.row_number().over(Window.partitionBy(F.least("_in_a", "_in_b"), F.greatest("_in_a", "_in_b")).orderBy(F.xxhash64("a", "b")))
-            still = still.withColumn("_nth", nth).where(F.col("_nth") <= most)
-        chosen = stored(still.select("a", "b"), "pairs")
-        links = stored(links.unionByName(similar_pairs(chosen, sets, parts, percent)), "similar")
-        across = across.join(chosen, ["a", "b"], "left_anti")
+            tried, placed = tried.unionByName(pairs), with_components(shared, links)
 
     ids = sets.select("set_id", "doc_id")
     by_doc = (links.join(ids.toDF("a", "_doc_a"), "a").join(ids.toDF("b", "_doc_b"), "b")

@@ -3,21 +3,42 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bourse.session import checkpoint_root
 
+#: The tables of each block of :func:`passing_tables` that hasn't ended.
+_PASSING: list[list[str]] = []
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+
+def stored(df: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to a new Parquet table in the shared folder and read it back.
 
     This cuts the lineage, so that a lost executor costs a read and not a
     recomputation, and lets several later steps share one evaluation. The
     table stays until the folder's retention removes it, because the
-    returned DataFrame reads it lazily.
+    returned DataFrame reads it lazily. Within :func:`passing_tables`,
+    only a ``lasting`` one stays.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if _PASSING and not lasting:
+        _PASSING[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are stored within the block when it ends."""
+    made: list[str] = []
+    _PASSING.append(made)
+    try:
+        yield
+    finally:
+        _PASSING.pop()
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

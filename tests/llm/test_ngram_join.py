@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -25,6 +26,24 @@ def test_groups_equal_brute_force(documents, words, percent):
     assert got == brute.near_duplicates(texts, words, percent)
 
 
+def test_large_family_of_long_near_copies(documents):
+    rnd = random.Random(9)
+    # Made-up texts of over 1,000 shingles; two families that share a third of their text, with many copies on the border.
+    common = [rnd.choice("abcdefghijklmnop") * rnd.randint(1, 9) for _ in range(500)]
+    bases = [" ".join(common + [rnd.choice("abcdefghijklmnop") * rnd.randint(1, 9) for _ in range(900)]) for _ in range(2)]
+    texts = [edited(base, rnd.choice([0.002, 0.01, 0.02, 0.03]), rnd) for base in bases for _ in range(40)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(documents(texts), 5, 80).collect()}
+    assert got == brute.near_duplicates(texts, 5, 80)
+
+
+def test_only_the_result_stays_on_disk(spark, documents):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(folder))
+    groups = near_duplicates(documents(["a b c d e f g"] * 3))
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["near-duplicates"]
+    assert groups.count() == 3
+
+
 def test_no_documents(documents):
     assert near_duplicates(documents([])).collect() == []
 
