@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from bourse.llm.html_text import extract_text, main_text
 from bourse.llm.url_filter import UNWANTED_HOST_WORDS, judge_urls, label_by_host_words, train
 
@@ -17,6 +19,21 @@ def test_article_without_what_surrounds_it():
     assert main_text(AROUND.replace("BODY", f"<div class='post has-sidebar'>{ARTICLE}</div><div class=comments><p>No, never. Ever.</p></div>")) == WANT
 
 
+PARAGRAPH = "<p>A paragraph of the article, with commas, words and more. It ends here.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>T</title><meta name=x>{PARAGRAPH * 2}",
+    f"<head><title>T</title></head><body><form id=page><nav>Menu</nav><div>{PARAGRAPH * 2}</div><label>Mail</label><input></form>",
+    f"<body><article>{PARAGRAPH}{PARAGRAPH.replace('<p>', '<p class=share-price>')}</article>",
+    f"<body><article>{PARAGRAPH}<section id=notice-period>{PARAGRAPH}</section></article>",
+    f"<body><article>{PARAGRAPH}<!-- {PARAGRAPH}</article>",
+    f"<body><article>{PARAGRAPH}<div class=share-links-2024><a>Post</a><a>Mail</a></div><div class=share-via><a>Post</a></div>{PARAGRAPH}<form><p>Subscribe, now.</p></form></article>",
+])
+def test_unusual_markup_keeps_the_article(page):
+    assert main_text(page) == "\n\n".join(["A paragraph of the article, with commas, words and more. It ends here."] * 2)
+
+
 def test_odd_pages(spark):
     pages = [None, "", " ", "<p></p>", "plain, text.", "<p>cut &am", "<div>" * 2000 + "deep, text.", "<article><p>" + "long, text. " * 50000]
     rows = spark.createDataFrame([(k, None, html, "x") for k, html in enumerate(pages)], "page_id long, url string, html string, text string")
