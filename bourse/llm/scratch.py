@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourse.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: The tables of each block of :func:`passing_tables` that hasn't ended.
 _PASSING: list[list[str]] = []
 
@@ -21,13 +23,20 @@ def stored(df: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     recomputation, and lets several later steps share one evaluation. The
     table stays until the folder's retention removes it, because the
     returned DataFrame reads it lazily. Within :func:`passing_tables`,
-    only a ``lasting`` one stays.
+    only a ``lasting`` one stays, or lasts as long as the block around that.
+    Shuffle files of the write are removed at once, since nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    if _PASSING and not lasting:
-        _PASSING[-1].append(path)
-    df.write.parquet(path)
+    blocks = _PASSING[:-1] if lasting else _PASSING
+    if blocks:
+        blocks[-1].append(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

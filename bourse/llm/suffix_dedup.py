@@ -28,9 +28,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from bourse.llm.scratch import stored
+from bourse.llm.scratch import passing_tables, stored
 from bourse.llm.shingles import BASE, mixed, powers, text_slices
 
 LENGTH = 50
@@ -124,6 +123,15 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text", "shared").mapInArrow(run, "anchor long, doc_id long, at long, stretch binary")
 
 
+def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """doc_id and ``shared``, its anchors that other documents have too; a list is at most as long as its document."""
+    with passing_tables(docs.sparkSession):
+        every = stored(anchors(docs, length), "anchors")
+        common = every.groupBy("anchor").agg(F.min("doc_id").alias("_least"), F.max("doc_id").alias("_most")).where("_least < _most")
+        common = stored(common.select("anchor"), "common-anchors")
+        return stored(every.join(common, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")), "shared-anchors", lasting=True)
+
+
 def names(*places: np.ndarray) -> np.ndarray:
     """Order-preserving names, from 1, of tuples given place by place; equal tuples share a name."""
     key = places[0].astype(np.int64)
@@ -198,42 +206,23 @@ def first_documents(stretches: list[bytes], doc_ids: np.ndarray, length: int) ->
 
 
 def runs_by_string(stretches: DataFrame, length: int) -> DataFrame:
-    """What sorting finds (id, low, high, least), by grouping every string of the ``stretches``.
+    """What sorting finds (anchor, id, low, high, least), by grouping every string of the ``stretches``.
 
     No task has to hold an anchor's stretches, but each is shuffled as up to ``length`` strings.
     """
     places = F.sequence(F.lit(0), F.octet_length("stretch") - length)
-    strings = stretches.select("id", "first", "last", "stretch", F.explode(places).alias("place")).select(
-        "id", "first", "last", "place", F.substring("stretch", F.col("place") + 1, F.lit(length)).alias("string"))
+    strings = stretches.select("anchor", "id", "first", "last", "stretch", F.explode(places).alias("place")).select(
+        "anchor", "id", "first", "last", "place", F.substring("stretch", F.col("place") + 1, F.lit(length)).alias("string"))
     repeated = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("last").alias("_most")).where("least < _most")
     # A stretch has at most ``length`` strings, so any two of them touch, and those with the same document make one run.
-    return (strings.join(repeated, "string").where("least < last").groupBy("id", "least")
+    return (strings.join(repeated, "string").where("least < last").groupBy("anchor", "id", "least")
             .agg(F.min("place").cast("long").alias("low"), (F.max("place") + length).cast("long").alias("high"))
-            .select("id", "low", "high", "least"))
+            .select("anchor", "id", "low", "high", "least"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
-    """The texts that share anchors with others, and the spans to remove.
-
-    ``docs`` has doc_id and binary text. Spans have the columns doc_id, start and end and may overlap.
-    """
-    of_anchor = Window.partitionBy("anchor")
-    shared = (anchors(docs, length).withColumn("_least", F.min("doc_id").over(of_anchor))
-              .withColumn("_most", F.max("doc_id").over(of_anchor)).where("_least < _most")
-              .groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))  # as long as the document
-    texts = stored(docs.join(shared, "doc_id"), "shared-texts")
-    found = stored(repeated_stretches(texts, length).withColumn("id", F.xxhash64("stretch")), "stretches")
-    different = (found.groupBy("anchor", "stretch", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                 .withColumn("_variants", F.count("*").over(of_anchor))
-                 .withColumn("_bytes", F.sum(F.octet_length("stretch")).over(of_anchor)))
-    different = stored(different, "different-stretches")
-    # An anchor that always stands in the same stretch has nothing to be sorted against.
-    alone = different.where("_variants = 1 and first < last").select(
-        "id", F.lit(0).cast("long").alias("low"), F.octet_length("stretch").cast("long").alias("high"), F.col("first").alias("least"))
-    varied = different.where("_variants > 1").drop("_variants")
-    large = varied.where(F.col("_bytes") > PART_BYTES).drop("_bytes")
-    varied = varied.where(F.col("_bytes") <= PART_BYTES).drop("_bytes")
-    size = varied.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
+def sorted_runs(stretches: DataFrame, length: int) -> DataFrame:
+    """For each run of strings in the ``stretches`` that an earlier document has: anchor, id, low, high, least."""
+    size = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
     parts = math.ceil(size / PART_BYTES) or 1
 
     def sort_part(table: pa.Table) -> pa.Table:
@@ -244,11 +233,42 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Da
         run = np.flatnonzero(begins)
         end = np.append(run[1:], len(owner)) - 1
         run, end = run[useful[run]], end[useful[run]]
-        return pa.table({"id": table["id"].to_numpy()[owner[run]], "low": place[run], "high": place[end] + length, "least": least[run]})
+        return pa.table({"anchor": table["anchor"].to_numpy()[owner[run]], "id": table["id"].to_numpy()[owner[run]],
+                         "low": place[run], "high": place[end] + length, "least": least[run]})
 
-    runs = (varied.withColumn("part", F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(parts))).groupBy("part")
-            .applyInArrow(sort_part, "id long, low long, high long, least long"))
-    spans = found.select("id", "doc_id", "at").join(stored(runs.unionByName(alone).unionByName(runs_by_string(large, length)), "repeated"), "id").where("least < doc_id").select(
+    return (stretches.withColumn("part", F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(parts))).groupBy("part")
+            .applyInArrow(sort_part, "anchor long, id long, low long, high long, least long"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
+    """The texts that share anchors with others, and the spans to remove.
+
+    ``docs`` has doc_id and binary text. Spans have the columns doc_id, start and end and may overlap.
+    """
+    with passing_tables(docs.sparkSession):
+        shared = shared_anchors(docs, length)
+        texts = stored(docs.join(shared, "doc_id"), "shared-texts", lasting=True)
+        # Hashes of the anchor and the stretch, 128 bits, stand for the bytes wherever these aren't compared.
+        found = stored(repeated_stretches(texts, length).select(
+            "anchor", F.xxhash64("stretch").alias("id"), "doc_id", "at", F.octet_length("stretch").alias("size")), "stretches", lasting=True)
+        different = found.groupBy("anchor", "id").agg(
+            F.min(F.struct("doc_id", "at")).alias("_at"), F.max("doc_id").alias("last"), F.first("size").alias("size"))
+        different = stored(different.select("anchor", "id", F.col("_at.doc_id").alias("first"), "_at.at", "last", "size"), "different-stretches")
+        counts = different.groupBy("anchor").agg(F.count("*").alias("_variants"), F.sum("size").alias("_bytes"))
+        # An anchor that always stands in the same stretch has nothing to be sorted against.
+        counted = different.join(counts, "anchor")
+        alone = counted.where("_variants = 1 and first < last").select(
+            "anchor", "id", F.lit(0).cast("long").alias("low"), F.col("size").cast("long").alias("high"), F.col("first").alias("least"))
+        # Only the others' bytes are fetched, once for each variant, from the first document that has it.
+        wanted = counted.where("_variants > 1").groupBy(F.col("first").alias("doc_id")).agg(
+            F.collect_list(F.struct("anchor", "id", "last", "at", "size", "_bytes")).alias("_wanted"))
+        varied = stored(texts.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("first"), "text", F.explode("_wanted").alias("_one")).select(
+            "first", "_one.anchor", "_one.id", "_one.last", "_one._bytes",
+            F.substring("text", (F.col("_one.at") + 1).cast("int"), F.col("_one.size")).alias("stretch")), "varied-stretches")
+        runs = sorted_runs(varied.where(F.col("_bytes") <= PART_BYTES), length).unionByName(alone).unionByName(
+            runs_by_string(varied.where(F.col("_bytes") > PART_BYTES), length))
+        repeated = stored(runs, "repeated", lasting=True)
+    spans = found.select("anchor", "id", "doc_id", "at").join(repeated, ["anchor", "id"]).where("least < doc_id").select(
         "doc_id", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"))
     return texts.select("doc_id", "text"), spans
 
