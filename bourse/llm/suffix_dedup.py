@@ -36,7 +36,7 @@ LENGTH = 50
 #: Bytes of an anchor: long enough to be rare by chance, short enough to need few in a string of 50 bytes.
 ANCHOR = 24
 #: Bytes of stretches that are sorted together, on average, and those of a single anchor at most.
-PART_BYTES = 1_500_000
+PART_BYTES = 500_000
 
 _BYTES = np.random.default_rng(50).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -262,9 +262,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Da
         # Only the others' bytes are fetched, once for each variant, from the first document that has it.
         wanted = counted.where("_variants > 1").groupBy(F.col("first").alias("doc_id")).agg(
             F.collect_list(F.struct("anchor", "id", "last", "at", "size", "_bytes")).alias("_wanted"))
-        varied = stored(texts.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("first"), "text", F.explode("_wanted").alias("_one")).select(
-            "first", "_one.anchor", "_one.id", "_one.last", "_one._bytes",
-            F.substring("text", (F.col("_one.at") + 1).cast("int"), F.col("_one.size")).alias("stretch")), "varied-stretches")
+        variants = F.transform("_wanted", lambda w: F.struct(
+            w["anchor"].alias("anchor"), w["id"].alias("id"), w["last"].alias("last"), w["_bytes"].alias("_bytes"),
+            F.substring("text", (w["at"] + 1).cast("int"), w["size"]).alias("stretch")))
+        varied = stored(texts.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("first"), variants.alias("_all"))
+                        .select("first", F.inline("_all")), "varied-stretches")
         runs = sorted_runs(varied.where(F.col("_bytes") <= PART_BYTES), length).unionByName(alone).unionByName(
             runs_by_string(varied.where(F.col("_bytes") > PART_BYTES), length))
         repeated = stored(runs, "repeated", lasting=True)
