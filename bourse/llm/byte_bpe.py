@@ -119,8 +119,9 @@ def encode(docs: DataFrame, ranks_path: str, starts: bool = False) -> DataFrame:
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that the column ``ids`` stands for, to every row.
 
-    Null ids give null bytes. ``decode(decoded, 'UTF-8')`` is the text.
+    A column of that name is replaced. Null ids give null bytes. ``decode(decoded, 'UTF-8')`` is the text.
     """
+    encoded = encoded.drop("decoded")
     name = share_file(encoded, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

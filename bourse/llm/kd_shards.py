@@ -56,11 +56,11 @@ def kd_shards(rows: DataFrame, dimensions: list[str], shards: int | None = None,
 
     ``rows`` needs a unique ``doc_id``, a positive ``size`` in bytes and the
     ``dimensions``, integer coordinates from 0 to BINS - 1; other columns are
-    carried along. There are ``shards`` leaves, or as many as bring each near
+    carried along, but columns called shard or slot are replaced. There are ``shards`` leaves, or as many as bring each near
     ``target_bytes``. Fewer rows than leaves leave some shards empty, and no
     rows give no result.
     """
-    rows = stored(rows, "kd-rows")
+    rows = stored(rows.drop("shard", "slot"), "kd-rows")
     if shards is None:
         total = rows.agg(F.sum("size")).first()[0] or 0
         shards = max(1, round(total / target_bytes))

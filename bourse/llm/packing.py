@@ -146,9 +146,10 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
     Needs the columns doc_id, piece and length; every other column is
-    carried along. The lengths of the pieces in a sequence sum to at most
+    carried along, but sequence_id and offset are replaced. The lengths of the pieces in a sequence sum to at most
     ``capacity``, and offsets leave no gaps. No pieces give an empty result.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     rows = stored(pieces, "pieces")
     # One row per length, so at most ``capacity`` rows, whatever the number of pieces.
     histogram = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}

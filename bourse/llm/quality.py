@@ -172,11 +172,13 @@ def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray,
     return model.coefficients.toArray(), float(model.intercept)
 
 
-def score(docs: DataFrame, weights: np.ndarray, constant: float) -> DataFrame:
-    """Add ``quality``, from 0 (poor) to 1 (good), to every document.
+def score(docs: DataFrame, weights: np.ndarray, constant: float, name: str = "quality") -> DataFrame:
+    """Add the column ``name``, a quality from 0 (poor) to 1 (good), to every document.
 
-    A null, empty or blank text has the quality 0. Other columns are carried along.
+    A null, empty or blank text has the quality 0. Other columns are carried along;
+    one called ``name`` is replaced.
     """
+    docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(1)
@@ -187,13 +189,15 @@ def score(docs: DataFrame, weights: np.ndarray, constant: float) -> DataFrame:
                 total = np.diff(np.concatenate([[0.0], np.cumsum(weights[features])])[first])
                 words = np.diff(first) // 2
                 found.append(np.where(words > 0, 1 / (1 + np.exp(-np.clip(constant + total / np.maximum(words, 1), -30, 30))), 0.0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], [*batch.schema.names, "quality"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], [*batch.schema.names, name])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{schema}, quality double")
+    return docs.mapInArrow(run, f"{schema}, `{name}` double")
 
 
 def good_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents whose quality is at least ``threshold``, with their own columns."""
-    scored = score(docs, *train(docs))
-    return scored.where(F.col("quality") >= threshold).select(*docs.columns)
+    name = "_quality"
+    while name in map(str.lower, docs.columns):
+        name = "_" + name
+    return score(docs, *train(docs), name).where(F.col(name) >= threshold).select(*docs.columns)
