@@ -240,39 +240,49 @@ def sorted_runs(stretches: DataFrame, length: int) -> DataFrame:
             .applyInArrow(sort_part, "anchor long, id long, low long, high long, least long"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
-    """The texts that share anchors with others, and the spans to remove.
+def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
+    """The stretches whose anchor several documents have: anchor, id, doc_id, at and size.
 
-    ``docs`` has doc_id and binary text. Spans have the columns doc_id, start and end and may overlap.
+    The hashes of the anchor and the stretch, 128 bits, stand for the bytes wherever these aren't compared.
     """
     with passing_tables(docs.sparkSession):
-        shared = shared_anchors(docs, length)
-        texts = stored(docs.join(shared, "doc_id"), "shared-texts", lasting=True)
-        # Hashes of the anchor and the stretch, 128 bits, stand for the bytes wherever these aren't compared.
-        found = stored(repeated_stretches(texts, length).select(
-            "anchor", F.xxhash64("stretch").alias("id"), "doc_id", "at", F.octet_length("stretch").alias("size")), "stretches", lasting=True)
+        found = repeated_stretches(docs.join(shared_anchors(docs, length), "doc_id"), length)
+        return stored(found.select("anchor", F.xxhash64("stretch").alias("id"), "doc_id", "at", F.octet_length("stretch").alias("size")),
+                      "stretches", lasting=True)
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The spans to remove from each document: doc_id and ``spans``, a list of start and end; they may overlap.
+
+    ``docs`` has doc_id and binary text. It is read several times and never copied, so it should be a stored table.
+    """
+    with passing_tables(docs.sparkSession):
+        found = shared_stretches(docs, length)
         different = found.groupBy("anchor", "id").agg(
             F.min(F.struct("doc_id", "at")).alias("_at"), F.max("doc_id").alias("last"), F.first("size").alias("size"))
         different = stored(different.select("anchor", "id", F.col("_at.doc_id").alias("first"), "_at.at", "last", "size"), "different-stretches")
-        counts = different.groupBy("anchor").agg(F.count("*").alias("_variants"), F.sum("size").alias("_bytes"))
+        by_anchor = different.groupBy("anchor").agg(
+            F.count("*").alias("_variants"), F.sum("size").alias("_bytes"), F.min("id").alias("id"), F.min("first").alias("first"),
+            F.max("last").alias("last"))
         # An anchor that always stands in the same stretch has nothing to be sorted against.
-        counted = different.join(counts, "anchor")
-        alone = counted.where("_variants = 1 and first < last").select(
-            "anchor", "id", F.lit(0).cast("long").alias("low"), F.col("size").cast("long").alias("high"), F.col("first").alias("least"))
+        alone = by_anchor.where("_variants = 1 and first < last").select(
+            "anchor", "id", F.lit(0).cast("long").alias("low"), F.col("_bytes").alias("high"), F.col("first").alias("least"))
         # Only the others' bytes are fetched, once for each variant, from the first document that has it.
-        wanted = counted.where("_variants > 1").groupBy(F.col("first").alias("doc_id")).agg(
+        several = by_anchor.where("_variants > 1").select("anchor", "_bytes")
+        wanted = different.join(several, "anchor").groupBy(F.col("first").alias("doc_id")).agg(
             F.collect_list(F.struct("anchor", "id", "last", "at", "size", "_bytes")).alias("_wanted"))
         variants = F.transform("_wanted", lambda w: F.struct(
             w["anchor"].alias("anchor"), w["id"].alias("id"), w["last"].alias("last"), w["_bytes"].alias("_bytes"),
             F.substring("text", (w["at"] + 1).cast("int"), w["size"]).alias("stretch")))
-        varied = stored(texts.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("first"), variants.alias("_all"))
+        varied = stored(docs.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("first"), variants.alias("_all"))
                         .select("first", F.inline("_all")), "varied-stretches")
         runs = sorted_runs(varied.where(F.col("_bytes") <= PART_BYTES), length).unionByName(alone).unionByName(
             runs_by_string(varied.where(F.col("_bytes") > PART_BYTES), length))
-        repeated = stored(runs, "repeated", lasting=True)
-    spans = found.select("anchor", "id", "doc_id", "at").join(repeated, ["anchor", "id"]).where("least < doc_id").select(
-        "doc_id", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"))
-    return texts.select("doc_id", "text"), spans
+        repeated = stored(runs, "repeated")
+        spans = found.select("anchor", "id", "doc_id", "at").join(repeated, ["anchor", "id"]).where("least < doc_id").select(
+            "doc_id", F.struct((F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end")).alias("span"))
+        # A list is at most as long as its document.
+        return stored(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans", lasting=True)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
@@ -285,7 +295,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
     valid text. doc_id must be unique.
     """
     docs = docs.where(F.octet_length("text") >= length).select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    texts, spans = repeated_spans(docs, length)
+    spans = repeated_spans(docs, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -303,6 +313,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
                                               pa.array(runs, pa.int64())], ["doc_id", "kept", "n_removed", "n_spans"])
 
-    of_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))  # as long as the document
-    return texts.join(of_doc, "doc_id").select("doc_id", "text", "_spans.start", "_spans.end").mapInArrow(
+    return docs.join(spans, "doc_id").select("doc_id", "text", "spans.start", "spans.end").mapInArrow(
         cut, "doc_id long, kept binary, n_removed long, n_spans long")

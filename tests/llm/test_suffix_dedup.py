@@ -60,3 +60,18 @@ def test_suffix_order():
         rank = suffix_ranks(text, length)
         prefixes = [tuple(text[k:k + length]) for k in np.argsort(rank[:150], kind="stable")]
         assert prefixes == sorted(prefixes)
+
+
+def test_stores_no_copy_of_the_texts(documents, monkeypatch):
+    tables = []
+    store = suffix_dedup.stored
+
+    def listed(df, purpose, lasting=False):
+        tables.append(df.columns)
+        return store(df, purpose, lasting)
+
+    monkeypatch.setattr(suffix_dedup, "stored", listed)
+    passage = "the same passage of more than fifty bytes stands in both texts"
+    rows = without_repeats(documents(["a " + passage, "b " + passage + " c"]), 50).collect()
+    assert [(r["doc_id"], bytes(r["kept"])) for r in rows] == [(1, b"b c")]
+    assert tables and not any("text" in columns for columns in tables)
