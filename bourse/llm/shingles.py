@@ -9,8 +9,8 @@ import pyarrow as pa
 
 #: Bytes between words: space, tab, line feed, vertical tab, form feed and carriage return.
 SEPARATORS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-#: Text hashed at a time; a longer text is one slice of its own.
-SLICE_BYTES = 1 << 20
+#: Text hashed at a time, so little that the arrays made from it stay in a core's cache; a longer text is one slice of its own.
+SLICE_BYTES = 1 << 17
 
 _random = np.random.default_rng(20240229)
 _ODD = np.uint64(1)
