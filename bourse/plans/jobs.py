@@ -39,7 +39,11 @@ def daily_growth_job(spark: SparkSession, bar_dir: str, report_dir: str, quarant
     replacing earlier reports of the same symbols. Returns the report as read
     back from ``report_dir``."""
     use_utc(spark)
-    bars = bar_files.read_daily_bars(spark, bar_dir)
+    # Opening many small files is slow, so they are read once for the report and the quarantine.
+    table = fresh_dir(spark, "daily-bars")
+    found = bar_files.read_daily_bars(spark, bar_dir)
+    found.write.mode("overwrite").parquet(table)
+    bars = spark.read.schema(found.schema).parquet(table)
     conflicts = growth_ops.conflicting_bars(bars)
     _overwrite(conflicts.withColumn("reason", F.lit("conflicting_key")), quarantine_dir)
     report = growth_ops.growth_report(bars, max_abs)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bourse.operators.statistics import change_trace, latest_quote_per_symbol, price_trace, quote_board
 from bourse.plans.jobs import build_growth_report, daily_growth_job, merge_growth_report
 from bourse.operators.growth import GREEN, RED, growth_report
+from bourse.sources import bar_files
 from bourse.sources.bar_files import (
     read_daily_bars, read_growth_report, read_intraday_bars, read_tokens,
 )
@@ -90,6 +91,20 @@ def test_incremental_report_equals_rebuild(spark, scratch):
     assert merged == key(growth_report(bars)) == again
 
 
+def test_growth_job_reads_each_bar_file_once(spark, scratch, monkeypatch):
+    write(os.path.join(scratch, "in"), "daily_AAA.csv", DAILY_A)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(symbol):
+        read.add(1)
+        return True
+
+    monkeypatch.setattr(bar_files, "read_daily_bars", lambda *a: read_daily_bars(*a).where(counted.asNondeterministic()("symbol")))
+    report = daily_growth_job(spark, *[os.path.join(scratch, d) for d in ("in", "report", "q")])
+    assert report.count() == 3 == read.value
+
+
 def test_encode_ticks_rejects_incomplete(spark):
     rows = [("AAPL", 191.83, dt.datetime(2026, 3, 9, 13, 35), 1), ("AAPL", 5.0, dt.datetime(2026, 3, 9, 13, 35, 7), 2),
             ("AAPL", 0.8612, dt.datetime(2026, 1, 9, 14, 0), 3), ("AAPL", 1e-05, dt.datetime(2026, 1, 9, 14, 0), 4),
