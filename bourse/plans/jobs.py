@@ -23,6 +23,10 @@ from bourse.sources import bar_files
 from bourse.sources.messages import encode_ticks, write_messages
 from bourse.sources.stats_table import create_stats_table, read_stats, upsert_stats
 
+BAR_SCHEMA = "symbol string, time date, open double, high double, low double, close double, volume bigint"
+BAR_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume"]
+BAR_FILES_PER_MONTH = 8
+
 
 def _overwrite(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
     w = df.write.mode("overwrite")
@@ -92,27 +96,38 @@ def restate_late_stats_job(spark: SparkSession, ticks: DataFrame, watchlist: Dat
     return report
 
 
+def _store_bars(bars: DataFrame, path: str) -> None:
+    """Replace the months of a bar store that ``bars`` hold; a month is dealt over several files."""
+    part = F.pmod(F.xxhash64("symbol"), F.lit(BAR_FILES_PER_MONTH))
+    _overwrite(bars.repartition("month", part), path, ["month"])
+
+
+def _with_month(bars: DataFrame) -> DataFrame:
+    return bars.select(*BAR_COLUMNS, F.coalesce(F.date_format("time", "yyyy-MM"), F.lit("none")).alias("month"))
+
+
 def merge_growth_report(spark: SparkSession, new_bars: DataFrame, report_dir: str,
                         bars_dir: str, max_abs: float | None = 1.0) -> DataFrame:
     """Merge newly arrived daily bars into a saved report.
 
     ``bars_dir`` keeps the distinct bar rows each report was built from,
-    partitioned by symbol, so later days find their base. Only symbols with new
-    bars are recomputed and rewritten; the result equals a full rebuild, and a
-    rerun with the same bars changes nothing (exact repeats count once).
+    partitioned by month, so later days find their base. Only months with new
+    bars are rewritten there, and only the reports of symbols with new bars are
+    recomputed; the result equals a full rebuild, and a rerun with the same bars
+    changes nothing (exact repeats count once).
     """
     use_utc(spark)
-    cols = ["symbol", "time", "open", "high", "low", "close", "volume"]
-    new = new_bars.select(*cols)
-    touched = new.select("symbol").distinct()
-    old = spark.read.schema(new.schema).parquet(bars_dir).select(*cols).join(touched, "symbol", "left_semi")
-    rows = old.unionByName(new).distinct()
+    new = _with_month(new_bars)
+    months = [r["month"] for r in new.select("month").distinct().collect()]
+    # The schema is stated: read from folder names, a month could become a date.
+    store = spark.read.schema(f"{BAR_SCHEMA}, month string")
     stage = fresh_dir(spark, "bars-stage")
-    rows.repartition("symbol").write.mode("overwrite").partitionBy("symbol").parquet(stage)
-    # The schema is stated: read from folder names, the symbol 0700 would become 700.
-    staged = spark.read.schema(new.schema).parquet(stage).select(*cols)
-    _overwrite(staged.repartition("symbol"), bars_dir, ["symbol"])
-    report = growth_ops.growth_report(staged, max_abs)
+    held = store.parquet(bars_dir).where(F.col("month").isin(months))
+    held.unionByName(new).distinct().write.mode("overwrite").parquet(stage)
+    _store_bars(store.parquet(stage), bars_dir)
+    touched = new.select("symbol").distinct()
+    bars = store.parquet(bars_dir).select(*BAR_COLUMNS).join(touched, "symbol", "left_semi")
+    report = growth_ops.growth_report(bars, max_abs)
     bar_files.write_growth_report(report, report_dir)
     return bar_files.read_growth_report(spark, report_dir)
 
@@ -121,9 +136,8 @@ def build_growth_report(spark: SparkSession, bars: DataFrame, report_dir: str, b
                         max_abs: float | None = 1.0) -> DataFrame:
     """First build of a report that :func:`merge_growth_report` can extend."""
     use_utc(spark)
-    cols = ["symbol", "time", "open", "high", "low", "close", "volume"]
-    rows = bars.select(*cols).distinct()
-    _overwrite(rows.repartition("symbol"), bars_dir, ["symbol"])
+    rows = _with_month(bars).distinct()
+    _store_bars(rows, bars_dir)
     report = growth_ops.growth_report(rows, max_abs)
     bar_files.write_growth_report(report, report_dir)
     return bar_files.read_growth_report(spark, report_dir)

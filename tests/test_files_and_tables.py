@@ -105,6 +105,20 @@ def test_growth_job_reads_each_bar_file_once(spark, scratch, monkeypatch):
     assert report.count() == 3 == read.value
 
 
+def test_merge_rewrites_only_months_with_new_bars(spark, scratch):
+    schema = "symbol string, time date, open double, high double, low double, close double, volume bigint"
+    rows = [(f"S{i}", dt.date(2021, month, 1), 1.0, 1.0, 1.0, 1.0 + i, 1) for i in range(30) for month in (1, 2, 3)]
+    bars = spark.createDataFrame(rows, schema)
+    report, store = os.path.join(scratch, "r"), os.path.join(scratch, "s")
+    build_growth_report(spark, bars.where("time < '2021-03-01'"), report, store)
+    months = {"month=2021-01", "month=2021-02"}
+    assert {d for d in os.listdir(store) if "=" in d} == months
+    held = {m: set(os.listdir(os.path.join(store, m))) for m in months}
+    merge_growth_report(spark, bars.where("time >= '2021-03-01'"), report, store)
+    assert {m: set(os.listdir(os.path.join(store, m))) for m in months} == held
+    assert spark.read.parquet(store).count() == 90
+
+
 def test_encode_ticks_rejects_incomplete(spark):
     rows = [("AAPL", 191.83, dt.datetime(2026, 3, 9, 13, 35), 1), ("AAPL", 5.0, dt.datetime(2026, 3, 9, 13, 35, 7), 2),
             ("AAPL", 0.8612, dt.datetime(2026, 1, 9, 14, 0), 3), ("AAPL", 1e-05, dt.datetime(2026, 1, 9, 14, 0), 4),
