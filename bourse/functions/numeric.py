@@ -36,17 +36,22 @@ def exact_mean(total, n, digits: int = 2, scale: int = 8) -> Column:
     Working on integers avoids both binary-float error and the rounding a
     decimal division applies at its own scale:
     ``round(S/n) = sign(S) * floor((2*|S|*10^d + n) / (2n))`` on the unscaled
-    sum.
+    sum. Sums that leave room for this in a long are computed as longs, which takes
+    a fraction of the time of decimals.
     """
+    step = 10 ** scale
+    fits = (F.abs(_col(total)) < F.lit(2 ** 62 // (2 * 10 ** digits * step))) & (_col(n) < F.lit(2 ** 60 // (2 * step)))
+    short = (_col(total) * F.lit(step)).cast("long")
+    count = _col(n).cast("long")
+    cents = F.call_function("div", F.abs(short) * F.lit(2 * 10 ** digits) + count * F.lit(step), count * F.lit(2 * step))
     unscaled = (_col(total) * F.lit(10 ** scale)).cast("decimal(38,0)")
     a = F.abs(unscaled)
     nn = _col(n).cast("decimal(20,0)")
-    step = 10 ** scale
     num = a * F.lit(2 * 10 ** digits) + nn * F.lit(step)
     den = nn * F.lit(2 * step)
     # (num - num % den) is a multiple of den, so this division is exact.
     units = ((num - num % den) / den).cast("long")
-    signed = F.when(unscaled < 0, -units).otherwise(units)
+    signed = F.when(fits, F.when(short < 0, -cents).otherwise(cents)).otherwise(F.when(unscaled < 0, -units).otherwise(units))
     return signed.cast("double") / F.lit(float(10 ** digits))
 
 

@@ -28,7 +28,7 @@ from bourse.functions.clock import (
     MICROS_PER_MINUTE, SESSION_CLOSE, SESSION_OPEN, exchange_wall, hhmm_micros, in_session,
     minute_end, time_of_day_micros, wall_to_instant,
 )
-from bourse.functions.ticks import finish_summary, mean_sql, partial_aggs
+from bourse.functions.ticks import SUM_SCALE, finish_summary, mean_sql, partial_aggs
 from bourse.operators.ticks import priced
 from bourse.session import EXCHANGE_TZ, fresh_dir
 
@@ -77,16 +77,27 @@ def sliding_from_partials(partials: DataFrame, length: int = 20, step: int = 1,
     of_block = Window.partitionBy("symbol", "block")
     # Each minute up to the next partial ends a window too, as long as this partial lies in it.
     following = F.coalesce(F.lead("m").over(of_block.orderBy("m")) - 1, F.col("m") + length - 1)
+    parts = parts.withColumn("next_open", F.lead("open").over(of_block.orderBy("m")))
     ends = parts.withColumn("following", F.least(following, F.col("m") + length - 1)).select(
         "*", F.explode(F.sequence("m", "following")).alias("T"))
     first = F.col("T") == F.col("m")
-    ends = ends.select("symbol", "block", "T", *[F.when(first, F.col(c)).alias(c) for c in ("open", "close", "min", "max", "total", "n")])
-    held = of_block.orderBy("T").rangeBetween(-(length - 1), 0)
+    ends = ends.select("symbol", "block", "T", *[F.when(first, F.col(c)).alias(c) for c in ("open", "next_open", "close", "min", "max", "total", "n")])
+    # A sliding frame is read anew for each row, and only the extremes need one. The rest
+    # follows from running values up to the window's end and up to its beginning.
+    by_end = of_block.orderBy("T")
+    held = by_end.rangeBetween(-(length - 1), 0)
+    so_far = by_end.rangeBetween(Window.unboundedPreceding, 0)
+    before = by_end.rangeBetween(Window.unboundedPreceding, -length)
+
+    def within(c, kind):
+        return F.sum(c).over(so_far).cast(kind) - F.coalesce(F.sum(c).over(before), F.lit(0)).cast(kind)
+
     # Partials follow each other in time, so the first open and the last close count.
     merged = ends.select(
-        "symbol", "block", "T", F.first("open", ignorenulls=True).over(held).alias("open"),
-        F.last("close", ignorenulls=True).over(held).alias("close"), F.min("min").over(held).alias("min"),
-        F.max("max").over(held).alias("max"), F.sum("total").over(held).alias("total"), F.sum("n").over(held).alias("n"))
+        "symbol", "block", "T",
+        F.coalesce(F.last("next_open", ignorenulls=True).over(before), F.first("open", ignorenulls=True).over(so_far)).alias("open"),
+        F.last("close", ignorenulls=True).over(so_far).alias("close"), F.min("min").over(held).alias("min"),
+        F.max("max").over(held).alias("max"), within("total", f"decimal(37,{SUM_SCALE})").alias("total"), within("n", "long").alias("n"))
     merged = merged.where((F.floor(F.col("T") / block) == F.col("block")) & (F.col("T") % step == 0)).withColumn("time", minutes_to_instant("T"))
     if keep is not None:
         merged = merged.where(keep(F.col("time")))

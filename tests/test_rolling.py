@@ -54,3 +54,9 @@ def test_trading_hours_over_dst_change(spark):
     rows = random_ticks(3, dt.datetime(2026, 3, 7, 12, 0), 36, 200)
     out = rolling_stats_session(spark.createDataFrame(rows, TICK_SCHEMA))
     check(out, rolling(rows, session=True))
+
+
+def test_only_extremes_read_their_window_anew(spark):
+    ticks = spark.createDataFrame([("A", 1.5, dt.datetime(2026, 3, 9, 15, 0), 1)], "symbol string, price double, ts timestamp, seq long")
+    plan = rolling_stats(ticks)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RangeFrame, -19") == 2
