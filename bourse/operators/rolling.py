@@ -163,19 +163,9 @@ def session_stats_from_partials(parts: DataFrame, L: int = 20, until=None, open_
     anchor_day = (F.when(tod > F.lit(close_us - L * MICROS_PER_MINUTE), local_day)
                   .when(tod < F.lit(open_us), F.date_sub(local_day, 1)))
     tagged = parts.withColumn("anchor_day", anchor_day).where(F.col("anchor_day").isNotNull())
-    groups = tagged.groupBy("symbol", "anchor_day").agg(F.min("m").alias("first_m"))
-    anchor = at_clock("anchor_day", close, tz)
-    reopen = at_clock(F.date_add("anchor_day", 1), open_, tz)
-    one_min = F.expr("INTERVAL 1 MINUTE")
-    start = F.greatest(anchor + one_min, F.col("first_m"))
-    stop = F.least(reopen - one_min, until_col)
-    grid = groups.select("symbol", "anchor_day", start.alias("g0"), stop.alias("g1")).where(
-        F.col("g0") <= F.col("g1"))
-    grid = grid.select("symbol", "anchor_day",
-                       F.explode(F.sequence("g0", "g1", one_min)).alias("T"))
     # Running aggregate over the night's partials only (few rows per group)...
-    w = (Window.partitionBy("symbol", "anchor_day").orderBy("T")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    of_night = Window.partitionBy("symbol", "anchor_day").orderBy("m")
+    w = of_night.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if price_ties:
         o = F.min(F.struct(F.col("open_key").alias("k"), F.col("open").alias("p"))).over(w)
         c = F.max(F.struct(F.col("close_key").alias("k"), F.col("close").alias("p"))).over(w)
@@ -183,24 +173,18 @@ def session_stats_from_partials(parts: DataFrame, L: int = 20, until=None, open_
     else:
         ends = [F.min_by("open", "open_key").over(w).alias("open"),
                 F.max_by("close", "close_key").over(w).alias("close")]
-    cumulative = tagged.withColumnRenamed("m", "T").select(
-        "symbol", "anchor_day", "T", *ends,
+    running = tagged.select(
+        "symbol", "anchor_day", unix_minutes("m").alias("m"), F.lead(unix_minutes("m")).over(of_night).alias("next_m"), *ends,
         F.min("min").over(w).alias("min"), F.max("max").over(w).alias("max"),
         F.sum("total").over(w).alias("total"), F.sum("n").over(w).alias("n"))
-    # Finish the summary where the running state changes, not on every grid minute.
-    state = F.struct(*finish_summary())
-    cum_rows = cumulative.select("symbol", "anchor_day", "T", F.lit(0).alias("is_grid"),
-                                 state.alias("s"))
-    # ...then each grid minute takes the latest running state at or before it.
-    grid_rows = grid.select("symbol", "anchor_day", "T", F.lit(1).alias("is_grid"),
-                            F.lit(None).cast(cum_rows.schema["s"].dataType).alias("s"))
-    w2 = (Window.partitionBy("symbol", "anchor_day").orderBy("T", "is_grid")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = cum_rows.unionByName(grid_rows)
-    carried = both.select("symbol", "T", "is_grid", F.last("s", ignorenulls=True).over(w2).alias("s"))
-    running = carried.where(F.col("is_grid") == 1).select("symbol", "T", "is_grid", "s.*")
-    outside = running.select("symbol", F.col("T").alias("time"),
-                             "open", "min", "max", "close", "mean", "per")
+    # ...whose summary then holds for every minute of the night until the next partial.
+    anchor = unix_minutes(at_clock("anchor_day", close, tz))
+    reopen = unix_minutes(at_clock(F.date_add("anchor_day", 1), open_, tz))
+    start = F.greatest(F.col("m"), anchor + 1)
+    stop = F.least(F.col("next_m") - 1, reopen - 1, unix_minutes(until_col))  # the last partial has no next one
+    spans = running.select("symbol", start.alias("start"), stop.alias("stop"), *finish_summary()).where(F.col("start") <= F.col("stop"))
+    outside = spans.withColumn("T", F.explode(F.sequence("start", "stop"))).select(
+        "symbol", minutes_to_instant("T").alias("time"), "open", "min", "max", "close", "mean", "per")
     return inside.unionByName(outside)
 
 

@@ -60,3 +60,9 @@ def test_only_extremes_read_their_window_anew(spark):
     ticks = spark.createDataFrame([("A", 1.5, dt.datetime(2026, 3, 9, 15, 0), 1)], "symbol string, price double, ts timestamp, seq long")
     plan = rolling_stats(ticks)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RangeFrame, -19") == 2
+
+
+def test_minutes_of_a_night_are_not_sorted_again(spark):
+    ticks = spark.createDataFrame([("A", 1.5, dt.datetime(2026, 3, 9, 22, 0), 1)], "symbol string, price double, ts timestamp, seq long")
+    plan = rolling_stats_session(ticks)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Union") == 1
