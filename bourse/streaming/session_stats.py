@@ -9,8 +9,9 @@ also in minutes without new ticks; event-time timers see to that.
 Ticks fold into one-minute partials first, in a streaming aggregation that
 combines them before the shuffle. What reaches the task of a symbol is a row a
 minute, however many ticks it had. That task keeps the partials of the last
-``length`` minutes and one for the night before them. The state store must be
-RocksDB, which :func:`use_rocksdb` sets.
+``length`` minutes and one for the night before them. It gives one row for each
+run of minutes with the same set, most of all in quiet nights, and Spark repeats
+that for every minute. The state store must be RocksDB, which :func:`use_rocksdb` sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ HOUR_US = 3_600_000_000
 OUT_COLUMNS = ["symbol", "time_us", "open", "min", "max", "close", "mean", "per"]
 OUTPUT_SCHEMA = ("symbol string, time_us bigint, open double, min double, max double, "
                  "close double, mean double, per double")
+RUN_COLUMNS = ["time_us", "last_us", *OUT_COLUMNS[2:]]
+RUN_SCHEMA = OUTPUT_SCHEMA.replace("time_us bigint", "time_us bigint, last_us bigint")
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -69,8 +72,9 @@ class ExchangeClock:
         return self._offsets[hour]
 
     def offsets(self, instants: np.ndarray) -> np.ndarray:
-        hours, where = np.unique(instants // HOUR_US, return_inverse=True)
-        return np.array([self.offset(h) for h in hours.tolist()], np.int64)[where]
+        hours = instants // HOUR_US
+        first = int(hours.min())
+        return np.array([self.offset(h) for h in range(first, int(hours.max()) + 1)], np.int64)[hours - first]
 
     def in_session(self, t_us: int) -> bool:
         return self.open_us <= (t_us + self.offset(t_us // HOUR_US)) % MICROS_PER_DAY <= self.close_us
@@ -103,39 +107,32 @@ def exact_means(total: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def window_rows(parts: dict[int, list], ends: np.ndarray, lower: np.ndarray) -> pd.DataFrame:
-    """Statistics of each window end whose set holds a tick.
+    """Statistics of the window ends whose set holds a tick.
 
-    ``parts`` maps the end of a minute to its partial. Every set is a run of
-    minutes, so its sums are differences of running sums.
+    ``parts`` maps the end of a minute to its partial, and ``ends`` are successive
+    minutes. Those with the same set share a row, from ``time_us`` to ``last_us``.
+    Every set is a run of partials, so its sums are differences of running sums.
     """
     minutes = sorted(m for m in parts if m <= ends[-1])
     if not minutes:
-        return pd.DataFrame(columns=OUT_COLUMNS[1:])
-    base = minutes[0] // MINUTE_US
-    size = ends[-1] // MINUTE_US - base + 1
-    at = np.array(minutes) // MINUTE_US - base
+        return pd.DataFrame(columns=RUN_COLUMNS)
+    at = np.array(minutes) // MINUTE_US
+    begin, end = np.searchsorted(at, lower // MINUTE_US + 1), np.searchsorted(at, ends // MINUTE_US, side="right")
+    new = np.flatnonzero((np.diff(begin, prepend=-1) != 0) | (np.diff(end, prepend=-1) != 0))
+    last = np.append(new[1:], len(ends)) - 1
+    held = begin[new] < end[new]
+    new, last = new[held], last[held]
+    begin, end = begin[new], end[new]
     _, open_, _, close, low, high, total, n = zip(*[parts[m] for m in minutes], strict=True)
-
-    def spread(values, dtype, empty):
-        column = np.full(size, empty, dtype)
-        column[at] = np.array(values, dtype)
-        return column
-
-    held = spread(np.arange(len(at)), np.int64, -1)
-    last_held = np.maximum.accumulate(held)  # the last partial up to each minute
-    begin = np.maximum(lower // MINUTE_US + 1 - base, 0)
-    end = ends // MINUTE_US - base
-    first_held = np.searchsorted(at, begin)
-    keep = (end >= 0) & (first_held <= last_held[end])
-    ends, begin, end, first_held = ends[keep], begin[keep], end[keep], first_held[keep]
-    sums = [np.concatenate([np.zeros(1, d), np.cumsum(spread(v, d, 0))]) for v, d in ((total, object), (n, np.int64))]
-    sums = [s[end + 1] - s[begin] for s in sums]
-    opened, closed = np.array(open_, float)[first_held], np.array(close, float)[last_held[end]]
+    sums = [np.concatenate([np.zeros(1, d), np.cumsum(np.array(v, d))]) for v, d in ((total, object), (n, np.int64))]
+    sums = [s[end] - s[begin] for s in sums]
+    opened, closed = np.array(open_, float)[begin], np.array(close, float)[end - 1]
     with np.errstate(divide="ignore", invalid="ignore"):
         per = np.where(opened != 0, (closed / opened - 1.0) * 100.0, None)
     return pd.DataFrame({
-        "time_us": ends, "open": opened, "min": extreme_between(spread(low, float, np.inf), begin, end, np.minimum),
-        "max": extreme_between(spread(high, float, -np.inf), begin, end, np.maximum), "close": closed,
+        "time_us": ends[new], "last_us": ends[last], "open": opened,
+        "min": extreme_between(np.array(low, float), begin, end - 1, np.minimum),
+        "max": extreme_between(np.array(high, float), begin, end - 1, np.maximum), "close": closed,
         "mean": exact_means(*sums), "per": per})
 
 
@@ -245,7 +242,8 @@ def session_stats_stream(ticks: DataFrame, length: int = 20, lateness: str | Non
     ship_package(ticks.sparkSession)
     start_us = None if start is None else int(start.timestamp()) * 1_000_000
     rows = tick_partials(t).groupBy("symbol").transformWithStateInPandas(
-        SessionStatistics(length, open_, close, tz, start_us), OUTPUT_SCHEMA, "append", "eventTime",
+        SessionStatistics(length, open_, close, tz, start_us), RUN_SCHEMA, "append", "eventTime",
         None if seeds is None else tick_partials(seeds.where(F.col("price").isNotNull())).groupBy("symbol"))
-    return rows.select("symbol", F.timestamp_micros("time_us").alias("time"),
-                       "open", "min", "max", "close", "mean", "per")
+    every_minute = F.explode(F.sequence("time_us", "last_us", F.lit(MINUTE_US)))
+    return (rows.withColumn("time_us", every_minute)
+            .select("symbol", F.timestamp_micros("time_us").alias("time"), "open", "min", "max", "close", "mean", "per"))

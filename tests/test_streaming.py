@@ -7,12 +7,13 @@ import re
 import shutil
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from bourse.operators.decode import good_ticks
 from bourse.operators.rolling import rolling_stats, rolling_stats_session
 from bourse.streaming import jobs
-from bourse.streaming.session_stats import session_stats_stream
+from bourse.streaming.session_stats import MINUTE_US, ExchangeClock, session_stats_stream, window_rows
 from bourse.streaming.sources import read_file_stream, read_tick_stream
 from tests import brute
 
@@ -78,6 +79,16 @@ def test_stream_session_equals_batch_after_restart(spark, scratch):
     assert len(after_close) > 100
 
 
+def test_minutes_with_the_same_ticks_share_a_row():
+    close = int(dt.datetime(2026, 3, 10, 20, 0, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000  # 16:00 New York
+    parts = {close + k * MINUTE_US: [k, price, k, price, price, price, int(price * 10 ** 8), 1] for k, price in ((-5, 10.0), (30, 12.0))}
+    ends = close + np.arange(-10, 600) * MINUTE_US
+    rows = window_rows(parts, ends, ExchangeClock("09:30", "16:00", "America/New_York").lower(ends, 20 * MINUTE_US))
+    spans = [((first - close) // MINUTE_US, (last - close) // MINUTE_US) for first, last in zip(rows["time_us"], rows["last_us"], strict=True)]
+    assert spans == [(-5, 29), (30, 599)]
+    assert rows["mean"].tolist() == [10.0, 11.0] and rows["max"].tolist() == [10.0, 12.0]
+
+
 def test_decode_stream_once_per_offset_after_restart(spark, scratch):
     schema = "msg_offset bigint, msg_partition int, msg_key string, value string, received_at timestamp"
     base = dt.datetime(2026, 3, 10, 14, 0)
