@@ -9,10 +9,14 @@ the ``_metadata`` column, so no per-file loop runs on the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bourse.sources.stats_table import table_exists
+
 DAILY_FILE = r"^daily_(.+)\.csv$"
 INTRADAY_FILE = r"^intraday_([0-9]+)min_(.+)\.csv$"
 
@@ -71,7 +75,6 @@ def read_tokens(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 
 def _literal_regex(sep: str) -> str:
-    import re
     return re.escape(sep)
 
 
@@ -89,8 +92,16 @@ def write_growth_report(report: DataFrame, path: str) -> None:
 def read_growth_report(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
     """Saved reports, typed; with ``symbol`` only that symbol's, in time order.
     A symbol without a report gives no rows."""
-    df = spark.read.schema(REPORT_CSV_SCHEMA).option("header", True).csv(path)
+    reader = spark.read.schema(REPORT_CSV_SCHEMA).option("header", True)
     if symbol is None:
-        return df.select("symbol", "time", "growth", "close", "color")
+        return reader.csv(path).select("symbol", "time", "growth", "close", "color")
+    # Only the symbol's own folder is listed, however many reports there are.
+    folder = f"{path.rstrip('/')}/symbol={_folder_value(symbol)}"
+    df = reader.option("basePath", path).csv(folder) if table_exists(spark, folder) else reader.csv(path)
     return (df.where(F.col("symbol") == F.lit(symbol))
             .select("time", "growth", "close", "color").orderBy("time"))
+
+
+def _folder_value(value: str) -> str:
+    """``value`` as it stands in the name of a partition's folder."""
+    return re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)

@@ -76,6 +76,17 @@ def test_growth_job_writes_and_replaces_reports(spark, scratch):
     assert read_growth_report(spark, report, "NOPE").count() == 0
 
 
+def test_chart_reads_only_the_reports_of_its_symbol(spark, scratch):
+    odd = "C=D/E [%] F"
+    rows = [(s, dt.date(2021, 1, day), 0.5, float(day), GREEN) for s in ("AAA", odd, "ZZ") for day in (5, 4)]
+    bar_files.write_growth_report(
+        spark.createDataFrame(rows, "symbol string, time date, growth double, close double, color string"), scratch + "/report")
+    for symbol in ("AAA", odd):
+        chart = read_growth_report(spark, scratch + "/report", symbol)
+        assert [tuple(r) for r in chart.collect()] == [(dt.date(2021, 1, day), 0.5, float(day), GREEN) for day in (4, 5)]
+        assert len(chart.inputFiles()) == 1
+
+
 def test_incremental_report_equals_rebuild(spark, scratch):
     schema = "symbol string, time date, open double, high double, low double, close double, volume bigint"
     days = [dt.date(2021, 1, 4) + dt.timedelta(days=i) for i in range(12)]
