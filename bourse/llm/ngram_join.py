@@ -4,8 +4,8 @@ Shingles are ordered by their hashes, and this global order is cut into
 fragments. Two sets that are similar enough differ in at most d shingles, so
 among more than d fragments they agree entirely on at least one. Sets are
 therefore brought together by hashes of whole fragments, which, unlike single
-shingles, are rarely common to unrelated texts. For each pair found that way
-the overlap is counted fragment by fragment and summed. Sets that are equal
+shingles, are rarely common to unrelated texts. Sets that meet are compared
+exactly, unless other links have joined them already. Sets that are equal
 take part once.
 """
 
@@ -16,11 +16,9 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from bourse.llm.components import components
@@ -29,14 +27,12 @@ from bourse.llm.shingles import ShingleHasher, mixed, text_slices
 
 #: Fragments for each one that a similar set may spoil; more allow the small ones to be left out.
 FRAGMENTS_PER_SPOILT = 1.25
-#: Sets of one key that are compared in one task; more are split into blocks.
-BLOCK_SETS = 4096
-#: Fewest tasks that compare what is left between components, and rows from which on there are more.
-TASKS, TASK_ROWS = 128, 5000
-#: Pairs between two components that are compared before all others.
-FIRST_PAIRS = 4
-#: Fragments in which overlaps are counted.
-COUNTED_FRAGMENTS = 4
+#: Shingles of one key's sets that are compared in one task; more are split into blocks. A set counts for SET_WEIGHT at least.
+BLOCK_SHINGLES, SET_WEIGHT = 1 << 21, 512
+#: Fewest tasks that compare sets, and shingles from which on there are more.
+TASKS, TASK_SHINGLES = 128, 1 << 21
+#: Pairs that a task compares at a time, which bounds its memory.
+COMPARED_PAIRS = 1 << 18
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -110,45 +106,30 @@ def differing_bits(parities: list[np.ndarray], a: np.ndarray, b: np.ndarray) ->
     return counts
 
 
-@F.pandas_udf(LongType())
-def differing_bits_of(a: pd.Series, b: pd.Series) -> pd.Series:
-    """In how many parity bits two sets differ."""
-    parities = [np.frombuffer(bits, np.uint8) for bits in [*a, *b]]
-    places = np.arange(len(a))
-    return pd.Series(differing_bits(parities, places, places + len(a)), dtype="int64")
-
-
-def few_between(found: np.ndarray, most: int | None) -> np.ndarray:
-    """At most ``most`` rows (a, b, component of a, component of b) for each two components."""
-    order = np.lexsort((found[:, 1], found[:, 0], found[:, 3], found[:, 2]))
-    found = found[order]
-    if most is None or not len(found):
-        return found
-    first = np.concatenate([[True], (found[1:, 2:] != found[:-1, 2:]).any(axis=1)])
-    starts = np.flatnonzero(first)
-    return found[np.arange(len(found)) - starts[np.cumsum(first) - 1] < most]
+def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of shingles have a Jaccard similarity of at least ``percent`` hundredths."""
+    both = np.sort(np.concatenate([a, b]))
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared * 100 >= (len(both) - shared) * percent
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, the number of distinct shingles, a hash of the set and its parity bits, whole and folded to 256."""
+    """doc_id, the number of distinct shingles and a hash of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(words)
         for batch in batches:
-            sizes, ids, bits = [], [], []
+            sizes, ids = [], []
             for _, data, at in text_slices(batch.column(1)):
                 for found in hasher.sets(data, at):
                     sizes.append(len(found))
                     ids.append(mixed(found + np.uint64(1)).sum(dtype=np.uint64))
-                    bits.append(parity_bits(found))
-            flat = np.array([folded(b, 32).view(np.int64) for b in bits], np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)),
-                 *(pa.array(np.ascontiguousarray(flat[:, k])) for k in range(4)), pa.array([b.tobytes() for b in bits], pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "bits0", "bits1", "bits2", "bits3", "parity"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64))],
+                ["doc_id", "n_shingles", "set_id"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, bits0 long, bits1 long, bits2 long, bits3 long, parity binary")
+        run, "doc_id long, n_shingles long, set_id long")
 
 
 def keyed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -169,117 +150,87 @@ def keyed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "key long, set_id long")
 
 
-def fragment_sets(docs: DataFrame, words: int) -> DataFrame:
-    """A row (set_id, fragment, shingles) for every part of every document's set."""
+def whole_sets(docs: DataFrame, words: int) -> DataFrame:
+    """set_id and the sorted shingles of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(words)
-        edges = np.arange(1, COUNTED_FRAGMENTS, dtype=np.uint64) << np.uint64(62)
         for batch in batches:
             for first, data, at in text_slices(batch.column(1)):
-                owners, numbers, parts = [], [], []
-                for k, found in enumerate(hasher.sets(data, at), first):
-                    for number, part in enumerate(np.split(found, np.searchsorted(found, edges))):
-                        if len(part):
-                            owners.append(batch.column(0)[k].as_py())
-                            numbers.append(number)
-                            parts.append(part)
-                ends = np.cumsum([0, *map(len, parts)])
-                values = np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64)
+                found = list(hasher.sets(data, at))
+                ends = np.cumsum([0, *map(len, found)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owners, pa.int64()), pa.array(numbers, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
-                    ["set_id", "fragment", "shingles"])
+                    [batch.column(0).slice(first, len(found)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))],
+                    ["set_id", "shingles"])
 
-    return docs.select("set_id", F.col("text").cast("string")).mapInArrow(
-        run, "set_id long, fragment int, shingles array<bigint>")
+    return docs.select("set_id", F.col("text").cast("string")).mapInArrow(run, "set_id long, shingles array<bigint>")
 
 
-def pairs_across(apart: DataFrame, percent: int, most: int | None) -> DataFrame:
-    """Pairs (a, b) of sets that share a key, but not a component, and may be similar by sizes and parity bits.
-
-    ``apart`` is a stored table with the columns key, set_id, component, n_shingles, bits0 to bits3 and parity. The
-    sets of a key are compared in blocks, first by the folded and then by all parity bits, and only what they don't
-    rule out leaves a task: with ``most``, no more than so many pairs for each two components. A key with
-    more than BLOCK_SETS sets is spread over a task for every two blocks.
-    """
-    tasks = max(TASKS, math.ceil(apart.count() / TASK_ROWS))
-    blocks = F.ceil(F.count("*").over(Window.partitionBy("key")) / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
-    spread = apart.withColumn("_blocks", blocks).withColumn("_own", own).withColumn(
-        "_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    group = F.xxhash64("key", F.least("_own", "_other"), F.greatest("_own", "_other"))
-    rows = spread.select(group.alias("_group"), *apart.columns[1:]).withColumn("_task", F.pmod("_group", F.lit(tasks)))
+def joint_keys(shared: DataFrame) -> DataFrame:
+    """key and set_id of the sets that share a key with others, with few keys for each set.
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_group")
-        column = {name: table[name].to_numpy() for name in table.column_names if name != "parity"}
-        parities = [np.frombuffer(bits, np.uint8) for bits in table["parity"].to_pylist()]
-        bits = np.stack([column[f"bits{k}"] for k in range(4)], axis=1).view(np.uint64)
-        edges = [0, *(np.flatnonzero(np.diff(column["_group"])) + 1).tolist(), len(parities)]
-        found = [np.zeros((0, 4), np.int64)]
-        for low, high in itertools.pairwise(edges):
-            size, component = column["n_shingles"][low:high], column["component"][low:high]
-            for row in range(low, high, 256):
-                part = slice(row, min(high, row + 256))
-                mine = column["n_shingles"][part, None]
-                flipped = np.bitwise_count(bits[part, None] ^ bits[None, low:high]).sum(axis=2, dtype=np.int64)
-                fits = ((column["component"][part, None] < component) & (flipped * (100 + percent) <= (mine + size) * (100 - percent))
-                        & (np.minimum(mine, size) * 100 >= np.maximum(mine, size) * percent))
-                a, b = np.nonzero(fits)
-                a, b = row + a, low + b
-                close = differing_bits(parities, a, b) * (100 + percent) <= (column["n_shingles"][a] + column["n_shingles"][b]) * (100 - percent)
-                a, b = a[close], b[close]
-                found.append(few_between(np.stack([column[name][k] for name in ("set_id", "component") for k in (a, b)], axis=1), most))
-        pairs = np.unique(np.sort(few_between(np.unique(np.concatenate(found), axis=0), most)[:, :2], axis=1), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return rows.groupBy("_task").applyInArrow(compare, "a long, b long").distinct()
-
-
-def not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of set ids whose parity bits, in full, allow them to be similar."""
-    seen = sets.select("set_id", "n_shingles", "parity")
-    both = pairs.join(seen.toDF("a", "_size_a", "_bits_a"), "a").join(seen.toDF("b", "_size_b", "_bits_b"), "b")
-    return both.where(differing_bits_of("_bits_a", "_bits_b") * (100 + percent)
-                      <= (F.col("_size_a") + F.col("_size_b")) * (100 - percent)).select("a", "b")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of set ids whose similarity is at least ``percent``.
-
-    The overlap is counted in each fragment and summed per pair.
+    Similar sets share most of their keys, and would meet once for each. So all keys whose sets have
+    the same one first, in an order by hashes, become one: sets that shared a key still do.
     """
-    left = parts.select(F.col("set_id").alias("a"), "fragment", F.col("shingles").alias("_of_a"))
-    right = parts.select(F.col("set_id").alias("b"), "fragment", F.col("shingles").alias("_of_b"))
-    overlap = F.size(F.array_intersect("_of_a", "_of_b"))
-    shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
-              .select("a", "b", overlap.alias("_shared")).groupBy("a", "b").agg(F.sum("_shared").alias("_shared")))
-    sizes = sets.select("set_id", "n_shingles")
-    both = shared.join(sizes.toDF("a", "_size_a"), "a").join(sizes.toDF("b", "_size_b"), "b")
-    return both.where(F.col("_shared") * 100 >= (F.col("_size_a") + F.col("_size_b") - F.col("_shared")) * percent).select("a", "b")
+    of_key = Window.partitionBy("key")
+    order = F.xxhash64("set_id")
+    return (shared.withColumn("_first", F.min(order).over(of_key)).withColumn("_last", F.max(order).over(of_key))
+            .where("_first <> _last").select(F.col("_first").alias("key"), "set_id").distinct())
 
 
-def most_agreeing(placed: DataFrame, turn: int) -> DataFrame:
-    """For each set one pair with a set of another component, that with which it shares most keys.
+def links_between(keyed: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets, enough to join all that similar sets with a common key join.
 
-    Components are put in another order at each ``turn``, and only those at the two ends are
-    considered, so that a key gives each of its sets one candidate, however many there are.
+    ``keyed`` is a stored table with the columns key, set_id and n_shingles, and ``whole`` has the shingles. The sets of
+    a key are compared in blocks, first by parity bits and then by their shingles. A task leaves out sets that its
+    links have joined already, so it returns fewer links than it has sets, however many of them are similar. A key
+    with more than BLOCK_SHINGLES is spread over a task for every two blocks.
     """
-    of_key = Window.partitionBy("key")
-    mine = F.struct(F.xxhash64("component", F.lit(turn)).alias("_order"), F.xxhash64("set_id", F.lit(turn)).alias("_next"), "component", "set_id")
-    ends = placed.withColumn("_low", F.min(mine).over(of_key)).withColumn("_high", F.max(mine).over(of_key))
-    other = F.when(F.col("_low.component") != F.col("component"), F.col("_low.set_id")).when(
-        F.col("_high.component") != F.col("component"), F.col("_high.set_id"))
-    counted = ends.select("set_id", other.alias("_other")).where("_other is not null").groupBy("set_id", "_other").count()
-    best = counted.groupBy("set_id").agg(F.max(F.struct("count", "_other"))["_other"].alias("_other"))
-    return best.select(F.least("set_id", "_other").alias("a"), F.greatest("set_id", "_other").alias("b")).distinct()
-
+    weight = F.sum(F.greatest("n_shingles", F.lit(SET_WEIGHT)))
+    tasks = max(TASKS, math.ceil((keyed.agg(weight).first()[0] or 0) / TASK_SHINGLES))
+    blocks = F.ceil(weight.over(Window.partitionBy("key")) / BLOCK_SHINGLES).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
+    spread = keyed.withColumn("_blocks", blocks).withColumn("_own", own).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    group = F.xxhash64("key", F.least("_own", "_other"), F.greatest("_own", "_other"))
+    rows = spread.select(group.alias("_group"), "set_id").join(whole, "set_id").withColumn("_task", F.pmod("_group", F.lit(tasks)))
 
-def with_components(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The keys of sets with the component that each set has by the links found so far."""
-    return stored(shared.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
-                  .withColumn("component", F.coalesce("component", "set_id")), "placed-keys")
+    def compare(table: pa.Table) -> pa.Table:
+        order = np.argsort(table["_group"].to_numpy(), kind="stable")
+        groups = table["_group"].to_numpy()[order]
+        ids, number = np.unique(table["set_id"].to_numpy()[order], return_inverse=True)
+        lists = table["shingles"].combine_chunks()
+        at, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+        sets = [values[at[k]:at[k + 1]] for k in order.tolist()]
+        size = np.diff(at)[order].astype(np.int64)
+        parities = [parity_bits(found) for found in sets]
+        bits = np.stack([folded(parity, 32) for parity in parities]).view(np.uint64)
+        joined = np.arange(len(ids))  # for each set the one that stands for all it is linked with
+        links = []
+        for low, high in itertools.pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sets)]):
+            step = max(1, COMPARED_PAIRS // (high - low))
+            for row in range(low, high, step):
+                now = joined[number[row:high]]
+                if (now == now[0]).all():
+                    break
+                part, rest = slice(row, min(high, row + step)), slice(row, high)
+                mine, other = size[part, None], size[rest]
+                flipped = np.bitwise_count(bits[part, None] ^ bits[rest]).sum(axis=2, dtype=np.int64)
+                fits = ((now[:part.stop - row, None] != now) & (flipped * (100 + percent) <= (mine + other) * (100 - percent))
+                        & (np.minimum(mine, other) * 100 >= np.maximum(mine, other) * percent))
+                a, b = np.nonzero(np.triu(fits))
+                a, b = row + a, row + b
+                close = differing_bits(parities, a, b) * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+                for x, y in zip(a[close].tolist(), b[close].tolist(), strict=True):
+                    one, two = joined[number[x]], joined[number[y]]
+                    if one != two and are_similar(sets[x], sets[y], percent):
+                        joined[joined == two] = one
+                        links.append((ids[number[x]], ids[number[y]]))
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return rows.groupBy("_task").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -292,10 +243,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts have none and link with nothing. doc_id must be unique; further columns
     are ignored.
 
-    Sets are first compared with one other each, that with which they share most
-    keys, as long as this joins components. Then all that still share a key across components
-    are compared, so no link that matters is missed, but a large group of copies
-    isn't compared in all pairs.
+    All sets that share a key are compared unless links have joined them already, so
+    no link that matters is missed, but a large group of copies isn't listed in all pairs.
 
     The result is stored, and the tables that led to it are removed.
     """
@@ -312,30 +261,10 @@ def grouped_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shared = stored(keyed_sets(docs, words, percent).withColumn("_least", F.min("set_id").over(of_key))
                     .withColumn("_most", F.max("set_id").over(of_key)).where("_least <> _most")
                     .select("key", "set_id").distinct(), "shared-keys")
-    members = shared.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
-    parts = stored(fragment_sets(docs.join(members, "doc_id"), words), "fragments")
-
-    links, placed, tried = None, shared.withColumn("component", F.col("set_id")), None
-    for turn in itertools.count():
-        pairs = stored(not_ruled_out(most_agreeing(placed, turn), sets, percent), "pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        new = stored(similar_pairs(pairs, sets, parts, percent), "similar")
-        found = new.count()
-        links = new if links is None else stored(links.unionByName(new).distinct(), "similar")
-        placed = with_components(shared, links)
-        if found * 10 <= links.count():  # the rest is quicker to compare at once
-            break
-    # What is left: sets that share a key but not a component. Two components need one link, so a few
-    # pairs between them come first, and the others only if those fail.
-    for most in (FIRST_PAIRS, None):
-        apart = stored(placed.withColumn("_least", F.min("component").over(of_key)).withColumn("_most", F.max("component").over(of_key))
-                       .where("_least <> _most").select("key", "set_id", "component")
-                       .join(sets.select("set_id", "n_shingles", "bits0", "bits1", "bits2", "bits3", "parity"), "set_id")
-                       .select("key", "set_id", "component", "n_shingles", "bits0", "bits1", "bits2", "bits3", "parity"), "open-keys")
-        pairs = stored(pairs_across(apart, percent, most).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = stored(links.unionByName(similar_pairs(pairs, sets, parts, percent)), "similar")
-        if most:
-            tried, placed = tried.unionByName(pairs), with_components(shared, links)
+    keyed = stored(joint_keys(shared).join(sets.select("set_id", "n_shingles"), "set_id"), "joint-keys")
+    members = keyed.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
+    whole = whole_sets(docs.join(members, "doc_id"), words)
+    links = stored(links_between(keyed, whole, percent), "similar")
 
     ids = sets.select("set_id", "doc_id")
     by_doc = (links.join(ids.toDF("a", "_doc_a"), "a").join(ids.toDF("b", "_doc_b"), "b")

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from bourse.llm import ngram_join
 from bourse.llm.components import components
 from bourse.llm.ngram_join import agreement_keys, near_duplicates
 from tests.llm import brute
@@ -36,6 +37,20 @@ def test_large_family_of_long_near_copies(documents):
     assert got == brute.near_duplicates(texts, 5, 80)
 
 
+def test_many_near_copies_make_few_rows(documents):
+    rnd = random.Random(4)
+    # Made-up near copies of one text, nearly all of them similar to each other.
+    base = " ".join(rnd.choice("abcdefghijklmnop") * rnd.randint(1, 9) for _ in range(300))
+    docs = documents([edited(base, 0.01, rnd) for _ in range(150)])
+    shared = ngram_join.keyed_sets(docs, 5, 80).distinct()
+    sets = ngram_join.shingle_sets(docs, 5)
+    keyed = ngram_join.joint_keys(shared).join(sets.select("set_id", "n_shingles").distinct(), "set_id").localCheckpoint()
+    whole = ngram_join.whole_sets(docs.join(sets, "doc_id"), 5).dropDuplicates(["set_id"])
+    links = ngram_join.links_between(keyed, whole, 80)
+    assert keyed.count() < shared.count() / 4
+    assert 149 <= links.count() < keyed.count()
+
+
 def test_only_the_result_stays_on_disk(spark, documents):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(os.listdir(folder))
