@@ -51,6 +51,16 @@ def test_many_near_copies_make_few_rows(documents):
     assert 149 <= links.count() < keyed.count()
 
 
+def test_sets_of_a_key_are_compared_in_blocks(documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 10 * ngram_join.SET_WEIGHT)
+    monkeypatch.setattr(ngram_join, "COMPARED_PAIRS", 16)
+    rnd = random.Random(7)
+    base = " ".join(rnd.choice("abcdefghijklmnop") * rnd.randint(1, 9) for _ in range(120))
+    texts = [edited(base, rnd.choice([0.005, 0.02, 0.04]), rnd) for _ in range(60)]  # made-up near copies
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(documents(texts), 5, 80).collect()}
+    assert got == brute.near_duplicates(texts, 5, 80)
+
+
 def test_only_the_result_stays_on_disk(spark, documents):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(os.listdir(folder))
