@@ -143,6 +143,14 @@ def names(*places: np.ndarray) -> np.ndarray:
     return np.unique(key, return_inverse=True)[1] + 1
 
 
+def places_in(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many of the sorted ``keys`` are smaller than each value; searched in order, which keeps to the cache."""
+    order = np.argsort(values)
+    found = np.empty(len(values), np.int64)
+    found[order] = np.searchsorted(keys, values[order])
+    return found
+
+
 def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
     """A rank for every suffix of ``text`` that orders suffixes by their first ``length`` signs or more.
 
@@ -165,12 +173,12 @@ def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
     short = [t[k] * top + rank[k + 1] for k in (zero, one)]
     double = names(np.concatenate([t[zero], t[two]]), np.concatenate([t[zero + 1], t[two + 1]]))
     long = [double[:len(zero)] * top + rank[zero + 2], double[len(zero):] * top + rank[two + 2]]
-    own, sampled = np.sort(short[0]), np.sort(rank[sample])
+    own = np.sort(short[0])
+    smaller = np.cumsum(np.bincount(rank[sample], minlength=top + 1))  # sampled suffixes up to each rank
     result = np.empty(size, np.int64)
-    result[zero] = np.searchsorted(own, short[0]) + np.searchsorted(np.sort(short[1]), short[0]) + np.searchsorted(
-        np.sort(long[1]), long[0])
-    result[one] = np.searchsorted(sampled, rank[one]) + np.searchsorted(own, short[1])
-    result[two] = np.searchsorted(sampled, rank[two]) + np.searchsorted(np.sort(long[0]), long[1])
+    result[zero] = places_in(own, short[0]) + places_in(np.sort(short[1]), short[0]) + places_in(np.sort(long[1]), long[0])
+    result[one] = smaller[rank[one] - 1] + places_in(own, short[1])
+    result[two] = smaller[rank[two] - 1] + places_in(np.sort(long[0]), long[1])
     return result[:n] + 1
 
 
@@ -206,7 +214,7 @@ def first_documents(stretches: list[bytes], doc_ids: np.ndarray, length: int) ->
 
 
 def runs_by_string(stretches: DataFrame, length: int) -> DataFrame:
-    """What sorting finds (anchor, id, low, high, least), by grouping every string of the ``stretches``.
+    """What sorting finds (anchor, id, least, runs), by grouping every string of the ``stretches``.
 
     No task has to hold an anchor's stretches, but each is shuffled as up to ``length`` strings.
     """
@@ -217,11 +225,15 @@ def runs_by_string(stretches: DataFrame, length: int) -> DataFrame:
     # A stretch has at most ``length`` strings, so any two of them touch, and those with the same document make one run.
     return (strings.join(repeated, "string").where("least < last").groupBy("anchor", "id", "least")
             .agg(F.min("place").cast("long").alias("low"), (F.max("place") + length).cast("long").alias("high"))
-            .select("anchor", "id", "low", "high", "least"))
+            .groupBy("anchor", "id").agg(F.min("least").alias("_first"), F.collect_list(F.struct("low", "high", "least")).alias("runs"))
+            .withColumnRenamed("_first", "least"))
 
 
 def sorted_runs(stretches: DataFrame, length: int) -> DataFrame:
-    """For each run of strings in the ``stretches`` that an earlier document has: anchor, id, low, high, least."""
+    """The runs of strings that an earlier document has, for each of the ``stretches`` with any: anchor, id, least, runs.
+
+    A run has low, high and its smallest document, least; that of the row is the smallest of all its runs.
+    """
     size = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
     parts = math.ceil(size / PART_BYTES) or 1
 
@@ -233,11 +245,14 @@ def sorted_runs(stretches: DataFrame, length: int) -> DataFrame:
         run = np.flatnonzero(begins)
         end = np.append(run[1:], len(owner)) - 1
         run, end = run[useful[run]], end[useful[run]]
-        return pa.table({"anchor": table["anchor"].to_numpy()[owner[run]], "id": table["id"].to_numpy()[owner[run]],
-                         "low": place[run], "high": place[end] + length, "least": least[run]})
+        which, at = np.unique(owner[run], return_index=True)
+        runs = pa.StructArray.from_arrays([pa.array(place[run]), pa.array(place[end] + length), pa.array(least[run])], ["low", "high", "least"])
+        return pa.table({"anchor": table["anchor"].to_numpy()[which], "id": table["id"].to_numpy()[which],
+                         "least": np.minimum.reduceat(least[run], at) if len(at) else at,
+                         "runs": pa.ListArray.from_arrays(pa.array(np.append(at, len(run)), pa.int32()), runs)})
 
     return (stretches.withColumn("part", F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(parts))).groupBy("part")
-            .applyInArrow(sort_part, "anchor long, id long, low long, high long, least long"))
+            .applyInArrow(sort_part, "anchor long, id long, least long, runs array<struct<low:bigint,high:bigint,least:bigint>>"))
 
 
 def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
@@ -266,7 +281,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             F.max("last").alias("last"))
         # An anchor that always stands in the same stretch has nothing to be sorted against.
         alone = by_anchor.where("_variants = 1 and first < last").select(
-            "anchor", "id", F.lit(0).cast("long").alias("low"), F.col("_bytes").alias("high"), F.col("first").alias("least"))
+            "anchor", "id", F.col("first").alias("least"), F.array(F.struct(
+                F.lit(0).cast("long").alias("low"), F.col("_bytes").alias("high"), F.col("first").alias("least"))).alias("runs"))
         # Only the others' bytes are fetched, once for each variant, from the first document that has it.
         several = by_anchor.where("_variants > 1").select("anchor", "_bytes")
         wanted = different.join(several, "anchor").groupBy(F.col("first").alias("doc_id")).agg(
@@ -279,10 +295,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         runs = sorted_runs(varied.where(F.col("_bytes") <= PART_BYTES), length).unionByName(alone).unionByName(
             runs_by_string(varied.where(F.col("_bytes") > PART_BYTES), length))
         repeated = stored(runs, "repeated")
+        # One row for each stretch, so that a passage in many documents isn't joined to each of its runs apart.
+        earlier = F.filter("runs", lambda run: run["least"] < F.col("doc_id"))
         spans = found.select("anchor", "id", "doc_id", "at").join(repeated, ["anchor", "id"]).where("least < doc_id").select(
-            "doc_id", F.struct((F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end")).alias("span"))
+            "doc_id", F.transform(earlier, lambda run: F.struct(
+                (F.col("at") + run["low"]).alias("start"), (F.col("at") + run["high"]).alias("end"))).alias("spans"))
         # A list is at most as long as its document.
-        return stored(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans", lasting=True)
+        return stored(spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeated-spans", lasting=True)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:

@@ -62,6 +62,12 @@ def test_suffix_order():
         assert prefixes == sorted(prefixes)
 
 
+def test_places_of_repeated_values():
+    rnd = np.random.default_rng(6)
+    keys, values = np.sort(rnd.integers(0, 50, 200)), rnd.integers(-2, 53, 300)
+    assert suffix_dedup.places_in(keys, values).tolist() == [int((keys < v).sum()) for v in values]
+
+
 def test_stores_no_copy_of_the_texts(documents, monkeypatch):
     tables = []
     store = suffix_dedup.stored
